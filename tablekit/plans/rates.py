@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit.functions.dates import format_compact, parse_iso_day
-from tablekit.functions.numbers import round_even, safe_log, to_decimal
+from tablekit.functions.numbers import to_decimal
+from tablekit.operators.growth import successive_ratio
 from tablekit.operators.clean import LabeledColumn, fill_missing, rename, select_labeled
 from tablekit.operators.merge import (
     apply_updates,
@@ -232,17 +233,9 @@ def rate_growth(rates: DataFrame) -> DataFrame:
     The window is keyed by country and each country holds at most a few rows per
     calendar day, so a partition is bounded by the length of the series.
     """
-    w = Window.partitionBy("Country").orderBy(F.col("RateDate").asc(), F.col("Value").asc_nulls_first())
-    prev_value = F.lag("Value").over(w)
-    prev_date = F.lag("RateDate").over(w)
-    with_prev = rates.select("Country", "RateDate", "Value", prev_date.alias("prev_date"),
-                             prev_value.alias("_prev"), F.row_number().over(w).alias("_pos"))
-    ratio = F.when(F.col("_prev") != 0, F.col("Value").cast("double") / F.col("_prev").cast("double"))
-    return (with_prev.where(F.col("_pos") > 1)
-            .withColumn("ratio", ratio)
-            .select("Country", "RateDate", "Value", "prev_date", "ratio",
-                    round_even(F.col("ratio"), 4).alias("ratio_4"),
-                    safe_log(F.col("ratio")).alias("log_ratio")))
+    order = [F.col("RateDate").asc(), F.col("Value").asc_nulls_first()]
+    return successive_ratio(rates, "Value", ["Country"], order, carry=["RateDate", "Value"],
+                            previous=[("RateDate", "prev_date")])
 
 
 def country_rate_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}") if v != 0 else 0.0
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v else "nan"
     if isinstance(v, dt.datetime):
