@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tablekit.functions.dates import year_of_iso_day
 from tablekit.functions.numbers import to_int
 from tablekit.operators.clean import cohort, drop_incomplete
-from tablekit.operators.ml import TreeClassifierJob, accuracy, fit_or_load, split, string_indexer
+from tablekit.operators.ml import TreeClassifierJob, accuracy, fit_or_load, hash_split_flag, split, string_indexer
 from tablekit.session import fresh_path
 from tablekit.sources.files import write_csv
 from tablekit.sources.tables import read_named
@@ -51,10 +51,16 @@ def with_year(inspections: DataFrame) -> DataFrame:
     return inspections.withColumn("year", year_of_iso_day(F.col("first_use_date")))
 
 
-def cohort_features(inspections: DataFrame, make: str = DEFAULT_MAKE, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Typed, complete features of the first pass/fail inspections of one make and model, one row per test."""
+def cohort_features(inspections: DataFrame, make: str = DEFAULT_MAKE, model: str = DEFAULT_MODEL,
+                    distinct: bool = True) -> DataFrame:
+    """Typed, complete features of the first pass/fail inspections of one make and model, one row per test.
+
+    The cohort filter runs before the per-test deduplication, so only cohort
+    rows are shuffled. ``distinct=False`` keeps repeated exports (for streams,
+    which deduplicate where they are read).
+    """
     chosen = cohort(inspections, {"test_type": "NT", "test_result": ["F", "P"], "make": make, "model": model})
-    typed = distinct_tests(chosen).select(
+    typed = (distinct_tests(chosen) if distinct else chosen).select(
         "test_id", "test_result",
         to_int(F.col("test_mileage")).alias("test_mileage"),
         "fuel_type",
@@ -218,8 +224,6 @@ def distinct_vehicles_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
 def inspection_train_test_split(spark: SparkSession, data_dir: str, seed: int = 42,
                                 test_share: float = 0.3) -> DataFrame:
     """Held-out flag per cohort test, decided by seed and test_id alone."""
-    from tablekit.operators.ml import hash_split_flag
-
     features = cohort_features(read_named(spark, data_dir, "inspections"))
     return features.select("test_id", hash_split_flag(F.col("test_id"), test_share, seed).alias("is_test"))
 

@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablekit.functions.dates import format_compact, parse_iso_day
+from tablekit.functions.dates import parse_iso_day
 from tablekit.functions.numbers import to_decimal
-from tablekit.operators.growth import successive_ratio
 from tablekit.operators.clean import LabeledColumn, fill_missing, rename, select_labeled
+from tablekit.operators.growth import successive_ratio
 from tablekit.operators.merge import (
     apply_updates,
     classify_changes,
