@@ -27,7 +27,7 @@ from tablekit.functions.numbers import to_int
 from tablekit.operators.clean import cohort, drop_incomplete
 from tablekit.operators.ml import TreeClassifierJob, accuracy, fit_or_load, hash_split_flag, split, string_indexer
 from tablekit.session import fresh_path
-from tablekit.sources.files import write_csv
+from tablekit.sources.files import NULL_MARKER, write_csv
 from tablekit.sources.tables import read_named
 
 log = logging.getLogger(__name__)
@@ -70,10 +70,15 @@ def cohort_features(inspections: DataFrame, make: str = DEFAULT_MAKE, model: str
     return drop_incomplete(typed, FEATURES)
 
 
-def read_inspection_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV export with its header, every column as text, whitespace and empty text kept."""
-    return (spark.read.schema(INSPECTION_CSV_SCHEMA)
-            .option("header", True).option("enforceSchema", False)
+def read_inspection_csv(spark: SparkSession, path: str, null_value: str | None = NULL_MARKER) -> DataFrame:
+    """Read the CSV export with its header, every column as text, whitespace and empty text kept.
+
+    ``null_value`` is the export's NULL marker, so empty text is not mistaken for NULL.
+    """
+    reader = spark.read.schema(INSPECTION_CSV_SCHEMA)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return (reader.option("header", True).option("enforceSchema", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 

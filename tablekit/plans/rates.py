@@ -36,6 +36,7 @@ from tablekit.operators.merge import (
 )
 from tablekit.operators.ranking import global_row_number, head
 from tablekit.session import fresh_path
+from tablekit.sources.files import NULL_MARKER, scan_csv_folder
 from tablekit.sources.snapshots import read_history, read_snapshot, write_snapshot
 from tablekit.sources.tables import read_named
 
@@ -461,3 +462,23 @@ SELECT 0 AS snapshot_id, RateDate, Country, Value FROM daily_rates
 UNION ALL
 SELECT 1 AS snapshot_id, RateDate, Country, Value FROM (""" + RATE_FEED_UPSERT_SQL + """)
 """
+
+
+# --------------------------------------------------------------------------- folder of delivered CSV files
+
+RATE_FILE_COLUMNS = ["line_no", "Date", "Country", "Value"]
+
+
+def scan_rate_folder(spark: SparkSession, root: str, day: str = "1982-01-01",
+                     null_value: str | None = NULL_MARKER) -> DataFrame:
+    """Lines of one day from every delivered rate CSV file under ``root``, with the file each came from.
+
+    Files live under ``source_file=<name>/loaded_at=<epoch microseconds>/`` and
+    may order their columns differently; columns are bound by header name. The
+    day is compared as text, so other spellings of the same day never match.
+    """
+    lines = scan_csv_folder(spark, root, RATE_FILE_COLUMNS, where=F.col("Date") == F.lit(day), null_value=null_value)
+    source = F.regexp_extract("file_path", r"/source_file=([^/]*)/", 1)
+    loaded = F.regexp_extract("file_path", r"/loaded_at=(-?[0-9]+)/", 1).cast("long")
+    return lines.select(F.url_decode(source).alias("source_file"), F.col("line_no").cast("int").alias("line_no"),
+                        F.timestamp_micros(loaded).alias("loaded_at"), "Date", "Country", "Value")

@@ -23,11 +23,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> None:
+# Marker written for NULL so that empty text and NULL stay apart in CSV files.
+NULL_MARKER = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
+              null_value: str | None = None) -> None:
     """Overwrite a CSV export. ``single_file`` shuffles to one partition just for the write,
-    so the work before it stays parallel; use it only for bounded outputs."""
+    so the work before it stays parallel; use it only for bounded outputs. With
+    ``null_value`` NULL is written as that marker (empty text stays ``""``)."""
     out = df.repartition(1) if single_file else df
-    (out.write.mode("overwrite").option("header", header)
+    writer = out.write.mode("overwrite")
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    (writer.option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -52,7 +61,7 @@ def csv_layouts(spark: SparkSession, root: str, columns: Sequence[str], glob: st
 
 
 def scan_csv_folder(spark: SparkSession, root: str, columns: Sequence[str], where: Column | None = None,
-                    glob: str = "*.csv") -> DataFrame:
+                    glob: str = "*.csv", null_value: str | None = None) -> DataFrame:
     """Read every CSV file under ``root`` binding columns by header name, with the file of origin.
 
     Files are grouped by header layout and each group is read with a schema in
@@ -73,7 +82,8 @@ def scan_csv_folder(spark: SparkSession, root: str, columns: Sequence[str], wher
     frames = []
     for header, paths in sorted(per_layout.items()):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in header.split(",")])
-        df = (read_csv(spark, paths, schema, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        extra = {"nullValue": null_value} if null_value is not None else {}
+        df = (read_csv(spark, paths, schema, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **extra)
               .withColumn("file_path", F.col("_metadata.file_path"))
               .withColumn("file_name", F.col("_metadata.file_name")))
         frames.append(df.select(*columns, "file_path", "file_name"))

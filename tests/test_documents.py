@@ -3,7 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from tablekit.functions.text import words
 from tablekit.plans import documents as docs
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from tablekit.functions.globs import glob_to_regex
 from tablekit.operators import search
 from tablekit.plans import files

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_rows
+from rowcompare import assert_same_rows, duck_rows
 from tablekit.plans import inspections as insp
 
 QUERIES = [

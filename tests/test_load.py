@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from tablekit.plans import load
 
 QUERIES = [

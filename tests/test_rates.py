@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from tablekit.plans import rates
 
 QUERIES = [

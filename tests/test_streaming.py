@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 from tablekit.plans import rates, usage
 from tablekit.streaming import streams
 
