@@ -292,6 +292,14 @@ def inspection_gbt_train_score(spark: SparkSession, data_dir: str, make: str = D
     return run.predictions
 
 
+def inspection_model_accuracy(spark: SparkSession, data_dir: str, make: str = DEFAULT_MAKE,
+                              model: str = DEFAULT_MODEL) -> DataFrame:
+    """Held-out accuracy and error of the pass/fail boosted trees for one make and model."""
+    features = cohort_features(read_named(spark, data_dir, "inspections"), make, model)
+    run = train_inspection_model(features, fresh_path(spark, "inspection-model"))
+    return run.report()
+
+
 def model_round_trip(spark: SparkSession, data_dir: str, reuse: bool = False,
                      model_path: str | None = None) -> DataFrame:
     """Predictions of the fitted model and of the same model saved and loaded back, per held-out test."""

@@ -95,6 +95,11 @@ def capacity_accuracy(scored: DataFrame) -> DataFrame:
     return accuracy(scored, "size", "predicted_size")
 
 
+def capacity_forest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and error of the capacity forest (70/30 split by reading_id)."""
+    return capacity_accuracy(capacity_forest_train_score(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- SQL statements of the results
 
 _DISTINCT = "SELECT DISTINCT ON (reading_id) * FROM load_readings"

@@ -119,6 +119,12 @@ def rate_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_rates(stored, feed)
 
 
+def rate_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the loaded table were inserted, updated or kept: the load's report."""
+    loaded = rate_feed_upsert(spark, data_dir)
+    return loaded.groupBy("action").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def rate_feed_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winning incoming keys split into inserts (new keys) and updates (keys already stored)."""
     stored, feed = _tables(spark, data_dir)
@@ -353,6 +359,10 @@ WHERE NOT EXISTS (SELECT 1 FROM daily_rates s
                   WHERE s.RateDate = w.RateDate AND s.Country IS NOT DISTINCT FROM w.Country)
 """
 
+RATE_LOAD_SUMMARY_SQL = "WITH loaded AS (" + RATE_FEED_UPSERT_SQL + """)
+SELECT action, count(*) AS n_rows FROM loaded GROUP BY action
+"""
+
 RATE_FEED_CHANGE_SPLIT_SQL = "WITH " + _CLEAN_CTE + """
 SELECT w.RateDate, w.Country, w.Value,
        CASE WHEN EXISTS (SELECT 1 FROM daily_rates s

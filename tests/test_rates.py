@@ -28,3 +28,28 @@ QUERIES = [
 def test_rate_jobs_match_sql(spark, small_dir, odd_dir, job, sql, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+def test_load_summary_matches_sql(spark, small_dir):
+    assert_same_rows(rates.rate_load_summary(spark, small_dir), small_dir, rates.RATE_LOAD_SUMMARY_SQL)
+
+
+def test_hand_made_upsert(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    day = dt.date(2020, 1, 1)
+    t = dt.datetime(2021, 1, 1)
+    stored = spark.createDataFrame([(day, "A", Decimal(1)), (day, "B", None), (day, "C", Decimal(3))],
+                                   "RateDate date, Country string, Value decimal(18,6)")
+    # made-up feed lines for the test
+    feed = spark.createDataFrame([
+        ("f.csv", 2, "2020-01-01", "A", "1", t), ("f.csv", 3, "2020-01-01", "B", "2", t),
+        ("f.csv", 4, "2020-01-01", "D", None, t), ("f.csv", 5, "2020-02-31", "E", "1", t),
+        ("f.csv", 6, "2020-01-01", None, "NA", t),
+    ], "source_file string, line_no int, Date string, Country string, Value string, loaded_at timestamp")
+    got = sorted((r.Country or "", str(r.Value), r.action) for r in rates.load_rates(stored, feed).collect())
+    assert got == [("", "0.000000", "insert"), ("A", "1.000000", "update"), ("B", "2.000000", "update"),
+                   ("C", "3.000000", "keep"), ("D", "0.000000", "insert")]
+    again = rates.load_rates(rates.load_rates(stored, feed, action=None), feed)
+    assert sorted((r.Country or "", str(r.Value)) for r in again.collect()) == [(c, v) for c, v, _ in got]
