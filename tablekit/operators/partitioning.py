@@ -1,0 +1,19 @@
+"""Keep CPU-heavy row work spread over all task slots."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, per_slot: int = 4) -> DataFrame:
+    """Round-robin ``df`` over ``per_slot`` partitions per task slot when it has fewer than one per slot.
+
+    A small table stored in a few large row groups scans as a few partitions,
+    which leaves most slots idle for regex-heavy work on long texts. Large
+    inputs already scan as many more splits than slots and are left as they
+    are, so they pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots * per_slot)
+    return df

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.functions.globs import glob_match
+from tablekit.functions.globs import glob_match, required_literal
 from tablekit.functions.text import lines, words
 from tablekit.operators.distinct import apply_per_distinct
+from tablekit.operators.partitioning import spread
 from tablekit.sources.tables import read_named
 
 
@@ -39,7 +40,7 @@ def text_word_stats(texts: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_named(spark, data_dir, "documents")
+    return spread(read_named(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,14 @@ def frequent_words_approx(spark: SparkSession, data_dir: str, support: float = 0
 
 
 def document_line_search(spark: SparkSession, data_dir: str, pattern: str = "*hello*") -> DataFrame:
-    """Lines of documents matching a glob, with their line numbers from 1."""
+    """Lines of documents matching a glob, with their line numbers from 1.
+
+    Only texts containing the pattern's required literal are split into lines.
+    """
     docs = _docs(spark, data_dir)
+    literal = required_literal(pattern)
+    if literal:
+        docs = docs.where(F.instr(F.col("text"), literal) > 0)
     exploded = docs.select("doc_id", F.posexplode(lines(F.col("text"))).alias("_pos", "line"))
     found = exploded.where(glob_match(F.col("line"), pattern))
     return found.select("doc_id", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")

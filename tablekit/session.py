@@ -29,15 +29,19 @@ def build_session(master: str | None = None, app_name: str = "tablekit", conf: d
     return builder.getOrCreate()
 
 
+WORK_DIR_KEY = "spark.tablekit.workDir"
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh folder of its own, since a machine-local folder would not
-    be visible to executors on other hosts.
+    one gets a fresh folder of its own (registered as the context's checkpoint
+    folder), since a machine-local folder would not be visible to executors on
+    other hosts.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
@@ -45,8 +49,8 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tablekit-")
-    spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
+    spark.conf.set(WORK_DIR_KEY, local)
     return local
 
 

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -18,8 +17,6 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tablekit-test-"))
     yield session
     session.stop()
 

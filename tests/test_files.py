@@ -92,3 +92,21 @@ def test_glob_cases_on_spark(spark):
     df = spark.createDataFrame([("ab",), ("xab",), ("AB",), ("ab\n",)], "v string")
     got = [r.v for r in df.where(F.col("v").rlike(glob_to_regex("ab"))).collect()]
     assert got == ["ab"]
+
+
+def test_required_literal():
+    from tablekit.functions.globs import required_literal
+
+    assert required_literal("*hello*") == "hello"
+    assert required_literal("a*bcd?e[xy]fg") == "bcd"
+    assert required_literal("*") == ""
+    assert required_literal("x[ab") == "x[ab"
+
+
+@settings(max_examples=100, deadline=None)
+@given(pattern=st.text(alphabet="ab[]!*?", max_size=6), value=st.text(alphabet="ab[]!", max_size=8))
+def test_required_literal_is_necessary(pattern, value):
+    from tablekit.functions.globs import required_literal
+
+    if fnmatch.fnmatchcase(value, pattern):
+        assert required_literal(pattern) in value
