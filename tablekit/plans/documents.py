@@ -50,7 +50,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_text_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, total and distinct words, counted once per distinct text and shared."""
-    docs = _docs(spark, data_dir).select("doc_id", "text")
+    docs = read_named(spark, data_dir, "documents").select("doc_id", "text")
     stats = apply_per_distinct(docs, "text", text_word_stats, ["n_words", "n_distinct_words"])
     return stats.select("doc_id", "n_words", "n_distinct_words")
 

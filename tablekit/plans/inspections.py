@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, VectorAssembler, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
@@ -151,12 +152,19 @@ def train_inspection_model(features: DataFrame, model_path: str, reuse: bool = F
                            seed: int = 42) -> InspectionModelRun:
     """Split by test_id, fit (or load) the boosted-tree pipeline, score held-out tests, optionally export them.
 
+    The training rows are persisted while the indexers and the trees make
+    their passes over them (recomputed from their source if an executor is lost).
+
     The export is one headerless CSV file: only the final write runs in a
     single task, the scoring before it stays parallel.
     """
     job = classifier_job()
     train, test = split(features, "test_id", test_share, seed)
+    if not reuse:
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_or_load(lambda: job.fit(train, FEATURES), model_path, reuse)
+    if not reuse:
+        train.unpersist()
     predictions = model.transform(test).select("test_id", "predictedTestResult", "test_result", *FEATURES)
     if export_path:
         write_csv(predictions.drop("test_id"), export_path, header=False, single_file=True)

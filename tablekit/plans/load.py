@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +64,14 @@ def signal_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_capacity_forest(train: DataFrame, trees: int = 100, depth: int = 12, seed: int = 42):
-    """Fit a forest of ``trees`` trees predicting size from (hour, demand)."""
-    return forest_pipeline(["hour", "demand"], "size", trees, depth, seed).fit(train)
+    """Fit a forest of ``trees`` trees predicting size from (hour, demand).
+
+    Only the three columns the forest needs are persisted during the fit.
+    """
+    rows = train.select("hour", "demand", "size").persist(StorageLevel.MEMORY_AND_DISK)
+    model = forest_pipeline(["hour", "demand"], "size", trees, depth, seed).fit(rows)
+    rows.unpersist()
+    return model
 
 
 def score_capacity(model, rows: DataFrame) -> DataFrame:
