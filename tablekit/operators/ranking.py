@@ -34,3 +34,28 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
 def head(df: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order (a distributed top-n, no full sort)."""
     return df.orderBy(*order).limit(n)
+
+
+def running_total_before(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str,
+                         name: str = "total_before", ranges: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over the rows before each row of its ``by`` group, in ``order``.
+
+    A window keyed by ``by`` alone would put a whole group into one task, so a
+    group holding a third of the rows would land on one executor. Instead the
+    rows are range-partitioned on (by, order): a group may span several ranges.
+    Sums are taken inside each range, and each (range, group) gets the total of
+    the same group in earlier ranges. That carry table has at most one row per
+    range and group, and its window is keyed by group over at most one row per
+    range. ``order`` must make rows unique within a group. ``ranges`` defaults
+    to the shuffle partition count and is kept as given (not coalesced).
+    """
+    keys = [*by, *order]
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(ranges, *keys).withColumn("_range", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    totals = ranged.groupBy("_range", *by).agg(F.sum(value).alias("_range_total"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("_range", *by, F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_carry"))
+    joined = local.join(carry, ["_range", *by])
+    return joined.withColumn(name, F.col("_carry") + F.col("_local")).drop("_range", "_local", "_carry")

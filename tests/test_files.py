@@ -110,3 +110,15 @@ def test_required_literal_is_necessary(pattern, value):
 
     if fnmatch.fnmatchcase(value, pattern):
         assert required_literal(pattern) in value
+
+
+def test_running_total_spans_ranges(spark):
+    from tablekit.operators.ranking import running_total_before
+
+    # one hot group spread over many ranges, plus a small one
+    rows = [("hot", i, 1) for i in range(500)] + [("cold", i, 2) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, k int, v int").repartition(7)
+    out = {(r.g, r.k): r.total_before for r in running_total_before(df, ["g"], ["k"], "v", ranges=6).collect()}
+    assert out[("hot", 0)] == 0 and out[("hot", 499)] == 499
+    assert [out[("cold", i)] for i in range(3)] == [0, 2, 4]
+    assert len(out) == 503
