@@ -42,9 +42,14 @@ CLUSTER_BY = ["year", "make", "model"]
 DEFAULT_MAKE, DEFAULT_MODEL = "VELLORA", "STRIDE"
 
 
-def distinct_tests(inspections: DataFrame) -> DataFrame:
-    """One row per test_id (a test exported twice gives identical rows)."""
-    return inspections.dropDuplicates(["test_id"])
+def distinct_tests(inspections: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per test_id, keeping ``columns`` (all by default).
+
+    A test exported twice gives identical rows, so a plain ``distinct`` over the
+    needed columns is a per-test deduplication: a hash aggregation on those
+    columns only, instead of keeping the first of every column.
+    """
+    return (inspections.select(*columns) if columns else inspections).distinct()
 
 
 def with_year(inspections: DataFrame) -> DataFrame:
@@ -61,7 +66,8 @@ def cohort_features(inspections: DataFrame, make: str = DEFAULT_MAKE, model: str
     which deduplicate where they are read).
     """
     chosen = cohort(inspections, {"test_type": "NT", "test_result": ["F", "P"], "make": make, "model": model})
-    typed = (distinct_tests(chosen) if distinct else chosen).select(
+    needed = ["test_id", "test_result", "test_mileage", "fuel_type", "first_use_date", "cylinder_capacity"]
+    typed = (distinct_tests(chosen, needed) if distinct else chosen).select(
         "test_id", "test_result",
         to_int(F.col("test_mileage")).alias("test_mileage"),
         "fuel_type",
@@ -99,15 +105,11 @@ def inspection_problems(inspections: DataFrame) -> DataFrame:
     """One row per (test_id, reason) for every problem of a test; tests without problems are absent.
 
     Reasons: 'repeated', 'bad_mileage', 'bad_first_use_date', 'bad_cylinder', 'missing_fuel_type'.
-    One aggregation per test_id finds repeats and keeps the row for the checks.
+    Copies of a test are identical rows, so one count grouped by the test and
+    its checked columns finds repeats and keeps the values to check.
     """
-    per = inspections.groupBy("test_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.first("test_mileage").alias("test_mileage"),
-        F.first("first_use_date").alias("first_use_date"),
-        F.first("cylinder_capacity").alias("cylinder_capacity"),
-        F.first("fuel_type").alias("fuel_type"),
-    )
+    checked = ["test_id", "test_mileage", "first_use_date", "cylinder_capacity", "fuel_type"]
+    per = inspections.groupBy(*checked).agg(F.count(F.lit(1)).alias("_rows"))
     checks = [
         ("repeated", F.col("_rows") > 1),
         ("bad_mileage", to_int(F.col("test_mileage")).isNull()),
@@ -187,7 +189,8 @@ def inspection_cohort_features(spark: SparkSession, data_dir: str, make: str = D
 
 def inspection_numeric_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mileage, engine size and first-use year of every test, NULL where the text is unusable."""
-    tests = distinct_tests(read_named(spark, data_dir, "inspections"))
+    tests = distinct_tests(read_named(spark, data_dir, "inspections"),
+                           ["test_id", "test_mileage", "cylinder_capacity", "first_use_date"])
     return tests.select("test_id", to_int(F.col("test_mileage")).alias("mileage"),
                         to_int(F.col("cylinder_capacity")).alias("cylinder"),
                         year_of_iso_day(F.col("first_use_date")).alias("year"))
@@ -204,7 +207,8 @@ def vehicle_test_history(spark: SparkSession, data_dir: str) -> DataFrame:
     One aggregation per vehicle with a partial step, so the placeholder vehicle
     id that holds many rows is reduced before the shuffle.
     """
-    tests = distinct_tests(read_named(spark, data_dir, "inspections"))
+    tests = distinct_tests(read_named(spark, data_dir, "inspections"),
+                           ["vehicle_id", "test_id", "test_date", "test_result"])
     latest = F.max(F.struct("test_date", F.col("test_id").try_cast("long"), "test_result"))
     out = tests.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("n_tests"),
@@ -220,7 +224,7 @@ def vehicle_test_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rate of first pass/fail inspections per make, model and first-use year."""
     chosen = cohort(read_named(spark, data_dir, "inspections"), {"test_type": "NT", "test_result": ["F", "P"]})
-    tests = with_year(distinct_tests(chosen))
+    tests = with_year(distinct_tests(chosen, ["test_id", "make", "model", "first_use_date", "test_result"]))
     out = tests.groupBy("make", "model", "year").agg(
         F.count(F.lit(1)).alias("n_tests"),
         F.count_if(F.col("test_result") == "F").alias("n_fail"),

@@ -29,8 +29,9 @@ def hour_of_day(ts: str) -> Column:
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per reading_id (repeated deliveries of a reading are identical)."""
-    return readings.dropDuplicates(["reading_id"])
+    """One row per reading_id: repeated deliveries of a reading are identical rows, so a
+    plain ``distinct`` (a hash aggregation) removes them."""
+    return readings.distinct()
 
 
 def label_capacity(readings: DataFrame) -> DataFrame:
@@ -53,13 +54,13 @@ def capacity_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_magnitude(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
     """Absolute signal rounded half to even at ``digits`` places, per distinct reading."""
-    readings = distinct_readings(read_named(spark, data_dir, "load_readings"))
+    readings = distinct_readings(read_named(spark, data_dir, "load_readings").select("reading_id", "signal"))
     return readings.select("reading_id", magnitude(F.col("signal"), digits).alias("magnitude"))
 
 
 def signal_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histogram, 30 equal-width bins, of the load signal of distinct readings."""
-    readings = distinct_readings(read_named(spark, data_dir, "load_readings"))
+    readings = distinct_readings(read_named(spark, data_dir, "load_readings").select("reading_id", "signal"))
     return density_histogram(readings, "signal", 30)
 
 
