@@ -44,14 +44,84 @@ def epoch_sink(root: str) -> Callable[[str, DataFrame, int], None]:
     return write
 
 
-def read_epochs(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """All epochs written under ``<root>/<name>`` (empty with ``schema`` when none yet)."""
-    path = f"{root.rstrip('/')}/{name}"
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str, complete_only: bool = False) -> list[int]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if not complete_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def read_epochs(spark: SparkSession, root: str, name: str, schema: str, after: int | None = None) -> DataFrame:
+    """Completely written epochs under ``<root>/<name>`` (only those after ``after``).
+
+    An epoch counts once its ``_SUCCESS`` marker exists; the partition filter
+    prunes the others. Empty with ``schema`` when there is none.
+    """
+    path = f"{root.rstrip('/')}/{name}"
+    epochs = [e for e in _numbered_dirs(spark, path, "epoch=", complete_only=True) if after is None or e > after]
+    if not epochs:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("epoch")
+    df = spark.read.parquet(path).where(F.col("epoch").isin(epochs))
+    return df.drop("epoch").select(*_columns(schema))
+
+
+def _columns(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
+def _base_and_epochs(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """Rows of the latest complete compacted base plus the epochs after it."""
+    base_dir = f"{root.rstrip('/')}/{name}_compacted"
+    bases = _numbered_dirs(spark, base_dir, "upto=", complete_only=True)
+    rows = read_epochs(spark, root, name, schema, after=bases[-1] if bases else None)
+    if bases:
+        base = spark.read.parquet(f"{base_dir}/upto={bases[-1]}").select(*_columns(schema))
+        rows = base.unionByName(rows)
+    return rows
+
+
+def read_merged(spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str],
+                values: list[str]) -> DataFrame:
+    """The latest row per key over the compacted base (if any) and every later epoch."""
+    return latest_per_key(_base_and_epochs(spark, root, name, schema), keys, order, values)
+
+
+def compact(spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str]) -> int | None:
+    """Merge the base and the epochs written so far into a new base ``<name>_compacted/upto=<epoch>``.
+
+    The base keeps every column of ``schema``, one row per key. Readers switch
+    to it only once its ``_SUCCESS`` marker exists and then read just the later
+    epochs, so a stream may keep writing meanwhile. Nothing is deleted. Returns
+    the last epoch included (None when there is none).
+    """
+    path = f"{root.rstrip('/')}/{name}"
+    base_dir = f"{path}_compacted"
+    bases = _numbered_dirs(spark, base_dir, "upto=", complete_only=True)
+    epochs = [e for e in _numbered_dirs(spark, path, "epoch=", complete_only=True) if not bases or e > bases[-1]]
+    if not epochs:
+        return bases[-1] if bases else None
+    upto = epochs[-1]
+    columns = _columns(schema)
+    rows = spark.read.parquet(path).where(F.col("epoch").isin(epochs)).select(*columns)
+    if bases:
+        rows = spark.read.parquet(f"{base_dir}/upto={bases[-1]}").select(*columns).unionByName(rows)
+    values = [c for c in columns if c not in keys]
+    latest_per_key(rows, keys, order, values).select(*columns).write.mode("overwrite").parquet(
+        f"{base_dir}/upto={upto}")
+    return upto
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -88,8 +158,8 @@ def start_rate_feed_stream(feed: DataFrame, sink_root: str, checkpoint: str, ava
 def current_rates(stored: DataFrame, sink_root: str) -> DataFrame:
     """The stored table with every key's winner over all processed batches applied."""
     spark = stored.sparkSession
-    winners = read_epochs(spark, sink_root, "winners", RATE_WINNER_SCHEMA)
-    best = latest_per_key(winners, rate_plan.KEYS, rate_plan.WINNER_ORDER, ["Value"])
+    best = read_merged(spark, sink_root, "winners", RATE_WINNER_SCHEMA, rate_plan.KEYS, rate_plan.WINNER_ORDER,
+                       ["Value"])
     return upsert(stored.select(*rate_plan.KEYS, "Value"), best, rate_plan.KEYS, ["Value"], action=None)
 
 
@@ -124,8 +194,8 @@ def start_usage_stream(reports: DataFrame, sink_root: str, checkpoint: str, avai
 
 def current_cost_totals(spark: SparkSession, sink_root: str) -> DataFrame:
     """Per-account totals from the latest report of every account and day seen so far."""
-    latest = read_epochs(spark, sink_root, "latest", USAGE_LATEST_SCHEMA)
-    current = latest_per_key(latest, usage_plan.DAY_KEY, ["reported_at"], ["rows", "size_kb"])
+    current = read_merged(spark, sink_root, "latest", USAGE_LATEST_SCHEMA, usage_plan.DAY_KEY, ["reported_at"],
+                          ["rows", "size_kb"])
     return usage_plan.cost_totals(usage_plan.daily_cost(current), ["account_id"])
 
 
@@ -142,6 +212,7 @@ def usage_stream_cost_totals(spark: SparkSession, data_dir: str, sink_root: str
 # --------------------------------------------------------------------------- load readings → hourly load
 
 HOURLY_SCHEMA = "service_id bigint, window_start timestamp, n_readings bigint, total_demand double"
+HOURLY_SCHEMA_WITH_EPOCH = HOURLY_SCHEMA + ", _epoch bigint"
 
 
 def start_hourly_load_stream(readings: DataFrame, sink_root: str, checkpoint: str, dedupe_delay: str = "2 days",
@@ -170,8 +241,8 @@ def start_hourly_load_stream(readings: DataFrame, sink_root: str, checkpoint: st
 
 def current_hourly_load(spark: SparkSession, sink_root: str) -> DataFrame:
     """The newest state of every (service, hour) written so far."""
-    hours = read_epochs(spark, sink_root, "hours", HOURLY_SCHEMA + ", _epoch bigint")
-    return latest_per_key(hours, ["service_id", "window_start"], ["_epoch"], ["n_readings", "total_demand"])
+    return read_merged(spark, sink_root, "hours", HOURLY_SCHEMA_WITH_EPOCH, ["service_id", "window_start"],
+                       ["_epoch"], ["n_readings", "total_demand"])
 
 
 def service_hourly_load(spark: SparkSession, data_dir: str, sink_root: str | None = None,

@@ -53,3 +53,18 @@ def test_inspection_stream_scores_each_test_once(spark, small_dir, tmp_path):
     rows = got.collect()
     assert len(rows) == len(expected) and {r.test_id for r in rows} == expected
     assert all(r.predictedTestResult in ("F", "P") for r in rows)
+
+
+def test_compaction_keeps_the_merged_result(spark, small_dir, tmp_path):
+    # the feed split into several files only so that the stream sees several batches
+    src = _fresh(tmp_path, "feed")
+    spark.read.parquet(f"{small_dir}/rate_feed.parquet").repartition(4, "source_file").write.parquet(src)
+    sink = _fresh(tmp_path, "sink")
+    stream = streams.stream_parquet(spark, src, max_files_per_trigger=2)
+    streams.run_until_caught_up(streams.start_rate_feed_stream(stream, sink, f"{sink}/_ck"))
+    upto = streams.compact(spark, sink, "winners", streams.RATE_WINNER_SCHEMA, rates.KEYS, rates.WINNER_ORDER)
+    assert upto is not None and os.path.exists(f"{sink}/winners_compacted/upto={upto}/_SUCCESS")
+    stored = spark.read.parquet(f"{small_dir}/daily_rates.parquet")
+    sql = "SELECT RateDate, Country, Value FROM (" + rates.RATE_FEED_UPSERT_SQL + ")"
+    assert_same_rows(streams.current_rates(stored, sink), small_dir, sql)
+    assert streams.compact(spark, sink, "winners", streams.RATE_WINNER_SCHEMA, rates.KEYS, rates.WINNER_ORDER) == upto
