@@ -1,7 +1,5 @@
 import os
 
-import pytest
-
 from rowcompare import assert_same_rows
 from tablekit.plans import rates, usage
 from tablekit.streaming import streams
