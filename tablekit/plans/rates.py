@@ -190,6 +190,29 @@ def rate_feed_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("n_updates", F.lit(0)).alias("n_updates"))
 
 
+def delivery_numbers(feed: DataFrame) -> DataFrame:
+    """(source_file, loaded_at, load_seq): deliveries numbered 1, 2, ... in (loaded_at, source_file) order."""
+    deliveries = feed.select(*DELIVERY).distinct()
+    numbered = global_row_number(deliveries, ["loaded_at", "source_file"], "load_seq")
+    return numbered.withColumn("load_seq", F.col("load_seq").cast("int"))
+
+
+def rate_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key, the value each delivery set (its last line for the key), in load order, beside the
+    value the previous delivery set and whether it changed.
+
+    The history window is keyed by rate key and holds one row per delivery of
+    that key, so its size is bounded by how often one day's rate is redelivered.
+    """
+    feed = read_named(spark, data_dir, "rate_feed")
+    per_delivery = latest_per_key(clean_rate_lines(feed), [*DELIVERY, *KEYS], ["line_no"], ["Value"])
+    history = per_delivery.join(delivery_numbers(feed), DELIVERY)
+    w = Window.partitionBy(*KEYS).orderBy("load_seq")
+    previous = F.lag("Value").over(w)
+    return history.select(*KEYS, "load_seq", "source_file", "loaded_at", "Value", previous.alias("previous_value"),
+                          (previous.isNull() | (previous != F.col("Value"))).alias("changed"))
+
+
 def rates_head_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five clean lines in delivery order."""
     clean = clean_rate_lines(read_named(spark, data_dir, "rate_feed"))
@@ -412,6 +435,19 @@ SELECT s.load_seq, s.source_file, s.loaded_at, s.n_lines, s.n_rejected,
 FROM seq s LEFT JOIN counts c ON s.load_seq = c.load_seq
 """
 
+RATE_CHANGE_HISTORY_SQL = "WITH " + _CLEAN_CTE + """,
+seq AS (SELECT source_file, loaded_at,
+               CAST(row_number() OVER (ORDER BY loaded_at, source_file) AS INTEGER) AS load_seq
+        FROM (SELECT DISTINCT source_file, loaded_at FROM rate_feed)),
+per_delivery AS (
+    SELECT source_file, loaded_at, RateDate, Country, Value FROM clean
+    QUALIFY row_number() OVER (PARTITION BY source_file, loaded_at, RateDate, Country ORDER BY line_no DESC) = 1),
+h AS (SELECT p.RateDate, p.Country, s.load_seq, p.source_file, p.loaded_at, p.Value,
+             lag(p.Value) OVER (PARTITION BY p.RateDate, p.Country ORDER BY s.load_seq) AS previous_value
+      FROM per_delivery p JOIN seq s ON p.source_file = s.source_file AND p.loaded_at = s.loaded_at)
+SELECT *, previous_value IS NULL OR previous_value <> Value AS changed FROM h
+"""
+
 RATES_HEAD_PREVIEW_SQL = "WITH " + _CLEAN_CTE + """
 SELECT source_file, line_no, loaded_at, RateDate, Country, Value FROM clean
 ORDER BY loaded_at, source_file, line_no LIMIT 5

@@ -11,6 +11,7 @@ QUERIES = [
     (rates.rate_feed_duplicate_keys, rates.RATE_FEED_DUPLICATE_KEYS_SQL),
     (rates.rate_feed_file_audit, rates.RATE_FEED_FILE_AUDIT_SQL),
     (rates.rate_feed_daily_loads, rates.RATE_FEED_DAILY_LOADS_SQL),
+    (rates.rate_change_history, rates.RATE_CHANGE_HISTORY_SQL),
     (rates.rates_head_preview, rates.RATES_HEAD_PREVIEW_SQL),
     (rates.rates_left_join_suffixed, rates.RATES_LEFT_JOIN_SUFFIXED_SQL),
     (rates.rates_append_inserts, rates.RATES_APPEND_INSERTS_SQL),
