@@ -83,10 +83,16 @@ def apply_updates(stored: DataFrame, winners: DataFrame, keys: Sequence[str], va
 
 
 def new_keys(winners: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``winners`` whose key is absent from ``stored`` (a null-safe anti join)."""
-    s = stored.select(*[F.col(k).alias(f"_key_{k}") for k in keys])
-    on = _null_safe_on(winners, s, keys, [f"_key_{k}" for k in keys])
-    return winners.join(s, on, "left_anti")
+    """Rows of ``winners`` whose key is absent from ``stored``.
+
+    Written as a left join with the distinct stored keys and a presence marker
+    rather than an anti join: Catalyst would push an anti join below the
+    aggregation that produced ``winners`` and shuffle every raw row for it,
+    while this keeps the join on one pre-aggregated row per key on both sides.
+    """
+    present = stored.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct().withColumn("_present", F.lit(True))
+    on = _null_safe_on(winners, present, keys, [f"_key_{k}" for k in keys])
+    return winners.join(present, on, "left").where(F.col("_present").isNull()).select(*winners.columns)
 
 
 def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str], values: Sequence[str],
