@@ -9,6 +9,7 @@ its demand predict the size class.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tablekit.operators.histogram import density_histogram, density_histogram_sq
 from tablekit.operators.ml import accuracy, forest_pipeline, split
 from tablekit.sources.tables import read_named
 
+log = logging.getLogger(__name__)
+
 MICROS_PER_HOUR = 3_600_000_000
 FRESH_CUT = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -87,7 +90,10 @@ def capacity_forest_train_score(spark: SparkSession, data_dir: str, test_share:
     rows = _labelled(spark, data_dir).where(F.col("signal").isNotNull())
     train, test = split(rows, "reading_id", test_share, seed)
     model = train_capacity_forest(train)
-    return score_capacity(model, test)
+    scored = score_capacity(model, test)
+    report = capacity_accuracy(scored).first()
+    log.info("capacity forest held-out accuracy %s over %s readings", report["accuracy"], report["n"])
+    return scored
 
 
 def capacity_fresh_score(spark: SparkSession, data_dir: str, cut: dt.datetime = FRESH_CUT) -> DataFrame:

@@ -45,13 +45,6 @@ WINNER_ORDER = ["loaded_at", "source_file", "line_no"]
 DELIVERY = ["source_file", "loaded_at"]
 VALUE_TYPE = T.DecimalType(18, 6)
 
-# Declared layout of a delivered rate CSV file: every field is read as text.
-RATE_CSV_SCHEMA = T.StructType([
-    T.StructField("Date", T.StringType()),
-    T.StructField("Country", T.StringType()),
-    T.StructField("Value", T.StringType()),
-])
-
 
 # --------------------------------------------------------------------------- cleaning
 
