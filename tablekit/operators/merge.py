@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]) -> Column:
@@ -20,12 +21,34 @@ def _null_safe_on(left: DataFrame, right: DataFrame, left_keys: Sequence[str], r
     return reduce(lambda a, b: a & b, tests)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _fixed_width(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.DecimalType):
+        return data_type.precision <= 18
+    return isinstance(data_type, _FIXED_WIDTH)
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                   order_is_total: bool = False) -> DataFrame:
     """One row per key: the values of the row that is greatest by ``order`` (lexicographic).
 
-    This is one hash aggregation with a partial step before the shuffle, so a
-    hot key is reduced on the map side instead of in one task.
+    One aggregation with a partial step before the shuffle, so a hot key is
+    reduced on the map side instead of in one task. It keeps the maximum of one
+    struct, which Spark runs as a sort aggregation. When the caller knows the
+    order is total (``order_is_total``: a single order column that is never
+    NULL, rows tied on it being copies) and every column is fixed-width, it
+    takes ``max_by`` per value instead, which runs as a hash aggregation.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if order_is_total and len(order) == 1 and all(_fixed_width(types[c]) for c in [*order, *values]):
+        picks = [F.max_by(F.col(v), F.col(order[0])).alias(v) for v in values if v != order[0]]
+        if order[0] in values:
+            picks.append(F.max(order[0]).alias(order[0]))
+        out = df.groupBy(*keys).agg(*picks)
+        return out.select(*keys, *values)
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"_v_{v}") for v in values]))
     out = df.groupBy(*keys).agg(best.alias("_best"))
     return out.select(*keys, *[F.col(f"_best._v_{v}").alias(v) for v in values])

@@ -198,7 +198,8 @@ def rate_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     that key, so its size is bounded by how often one day's rate is redelivered.
     """
     feed = read_named(spark, data_dir, "rate_feed")
-    per_delivery = latest_per_key(clean_rate_lines(feed), [*DELIVERY, *KEYS], ["line_no"], ["Value"])
+    per_delivery = latest_per_key(clean_rate_lines(feed), [*DELIVERY, *KEYS], ["line_no"], ["Value"],
+                                  order_is_total=True)
     history = per_delivery.join(delivery_numbers(feed), DELIVERY)
     w = Window.partitionBy(*KEYS).orderBy("load_seq")
     previous = F.lag("Value").over(w)

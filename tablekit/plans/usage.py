@@ -31,16 +31,24 @@ MICROS_PER_HOUR = 3_600_000_000
 def merge_reports(reports: DataFrame) -> DataFrame:
     """One current row per (account_id, usage_day): the latest report and the number of distinct reports.
 
-    One aggregation with a partial step: a latest-by-struct maximum and a distinct count.
+    One aggregation with partial steps: the figures of the latest ``reported_at``
+    (never NULL; reports equal in it are copies) and the count of distinct report times.
     """
-    best = F.max(F.struct("reported_at", "rows", "size_kb")).alias("_b")
-    merged = reports.groupBy(*DAY_KEY).agg(best, F.countDistinct("reported_at").alias("n_reports"))
-    return merged.select(*DAY_KEY, "_b.rows", "_b.size_kb", "_b.reported_at", "n_reports")
+    merged = reports.groupBy(*DAY_KEY).agg(
+        F.max_by("rows", "reported_at").alias("rows"),
+        F.max_by("size_kb", "reported_at").alias("size_kb"),
+        F.max("reported_at").alias("reported_at"),
+        F.countDistinct("reported_at").alias("n_reports"),
+    )
+    return merged.select(*DAY_KEY, "rows", "size_kb", "reported_at", "n_reports")
 
 
 def current_reports(reports: DataFrame) -> DataFrame:
-    """The latest report per account and day (rows, size_kb)."""
-    return latest_per_key(reports, DAY_KEY, ["reported_at"], ["rows", "size_kb"])
+    """The latest report per account and day (rows, size_kb).
+
+    ``reported_at`` is never NULL and reports equal in it are copies, so this is a hash aggregation.
+    """
+    return latest_per_key(reports, DAY_KEY, ["reported_at"], ["rows", "size_kb"], order_is_total=True)
 
 
 def daily_cost(current: DataFrame, price_per_gb: float = PRICE_PER_GB) -> DataFrame:

@@ -94,9 +94,9 @@ def _base_and_epochs(spark: SparkSession, root: str, name: str, schema: str) ->
 
 
 def read_merged(spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str],
-                values: list[str]) -> DataFrame:
+                values: list[str], order_is_total: bool = False) -> DataFrame:
     """The latest row per key over the compacted base (if any) and every later epoch."""
-    return latest_per_key(_base_and_epochs(spark, root, name, schema), keys, order, values)
+    return latest_per_key(_base_and_epochs(spark, root, name, schema), keys, order, values, order_is_total)
 
 
 def compact(spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str]) -> int | None:
@@ -185,7 +185,7 @@ def start_usage_stream(reports: DataFrame, sink_root: str, checkpoint: str, avai
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
         write("latest", latest_per_key(batch, usage_plan.DAY_KEY, ["reported_at"],
-                                       ["reported_at", "rows", "size_kb"]), epoch_id)
+                                       ["reported_at", "rows", "size_kb"], order_is_total=True), epoch_id)
 
     writer = reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -195,7 +195,7 @@ def start_usage_stream(reports: DataFrame, sink_root: str, checkpoint: str, avai
 def current_cost_totals(spark: SparkSession, sink_root: str) -> DataFrame:
     """Per-account totals from the latest report of every account and day seen so far."""
     current = read_merged(spark, sink_root, "latest", USAGE_LATEST_SCHEMA, usage_plan.DAY_KEY, ["reported_at"],
-                          ["rows", "size_kb"])
+                          ["rows", "size_kb"], order_is_total=True)
     return usage_plan.cost_totals(usage_plan.daily_cost(current), ["account_id"])
 
 
@@ -242,7 +242,7 @@ def start_hourly_load_stream(readings: DataFrame, sink_root: str, checkpoint: st
 def current_hourly_load(spark: SparkSession, sink_root: str) -> DataFrame:
     """The newest state of every (service, hour) written so far."""
     return read_merged(spark, sink_root, "hours", HOURLY_SCHEMA_WITH_EPOCH, ["service_id", "window_start"],
-                       ["_epoch"], ["n_readings", "total_demand"])
+                       ["_epoch"], ["n_readings", "total_demand"], order_is_total=True)
 
 
 def service_hourly_load(spark: SparkSession, data_dir: str, sink_root: str | None = None,

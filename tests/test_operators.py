@@ -66,3 +66,12 @@ def test_global_row_number_is_consecutive(spark):
     out = global_row_number(df, ["x"], "n").collect()
     assert sorted(r.n for r in out) == list(range(1, 1001))
     assert all(r.n == r.x + 1 for r in out)
+
+
+def test_latest_per_key_fast_path_agrees(spark):
+    df = spark.createDataFrame([("k", 1, 1.0, None), ("k", 3, None, 2.0), ("k", 3, None, 2.0), ("j", 2, 5.0, 6.0)],
+                               "key string, t int, a double, b double")
+    slow = sorted(map(tuple, latest_per_key(df, ["key"], ["t"], ["t", "a", "b"]).collect()))
+    fast = latest_per_key(df, ["key"], ["t"], ["t", "a", "b"], order_is_total=True)
+    assert sorted(map(tuple, fast.collect())) == slow == [("j", 2, 5.0, 6.0), ("k", 3, None, 2.0)]
+    assert "HashAggregate" in fast._jdf.queryExecution().executedPlan().toString()
