@@ -31,6 +31,11 @@ def hour_of_day(ts: str) -> Column:
     return F.pmod(F.expr(f"unix_micros({ts}) div {MICROS_PER_HOUR}"), F.lit(24)).cast("int")
 
 
+def hour_start(ts: str) -> Column:
+    """Start of the UTC clock hour holding a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.expr(f"unix_micros({ts}) div {MICROS_PER_HOUR} * {MICROS_PER_HOUR}"))
+
+
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """One row per reading_id: repeated deliveries of a reading are identical rows, so a
     plain ``distinct`` (a hash aggregation) removes them."""

@@ -225,7 +225,7 @@ def start_hourly_load_stream(readings: DataFrame, sink_root: str, checkpoint: st
     each batch writes the hours it changed; the newest write of an hour wins.
     """
     deduped = readings.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["reading_id"])
-    labelled = deduped.select("service_id", F.date_trunc("hour", "ts").alias("window_start"),
+    labelled = deduped.select("service_id", load_plan.hour_start("ts").alias("window_start"),
                               load_plan.capacity_demand(F.col("signal")).alias("demand"))
     hourly = labelled.groupBy("service_id", "window_start").agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum("demand").alias("total_demand"))

@@ -45,3 +45,18 @@ def test_fresh_period_scores_only_later_rows(spark, small_dir):
     late = scored.join(load.capacity_label(spark, small_dir).select("reading_id", "ts"), "reading_id")
     assert late.where(F.col("ts") < F.lit("2023-07-01 00:00:00").cast("timestamp")).count() == 0
     assert load.capacity_accuracy(scored).first().accuracy >= 0.99
+
+
+def test_hour_fields_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    ts = dt.datetime(2023, 3, 1, 10, 45, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = df.select(load.hour_of_day("ts").alias("h"), F.unix_micros(load.hour_start("ts")).alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.h == 10
+    assert row.s == int(dt.datetime(2023, 3, 1, 10, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
