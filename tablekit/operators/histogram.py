@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,34 +25,35 @@ def bin_index(x: Column, lo: float, width: float, bins: int) -> Column:
 def density_histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """Rows (bin, lower, upper, count, density) for the non-NULL values of ``column``.
 
-    The range comes from one aggregate (min, max, count) whose single row is
-    read on the driver, so assigning bins is a plain projection followed by one
-    partially aggregated count per bin; every bin is listed, empty ones with 0.
-    Density is count / (n × width), so densities times the width sum to 1.
-    Constant input is widened by 0.5 each way. Without values there are no rows.
+    The range needs one pass (min, max, count) and the bin counts a second, so
+    the single value column is persisted across both instead of computing its
+    upstream twice (it is recomputed from its source if an executor is lost).
+    Both passes are partial aggregations whose results are tiny: one row, and
+    one row per bin. Every bin is listed, empty ones with 0; density is
+    count / (n × width), so densities times the width sum to 1. Constant input
+    is widened by 0.5 each way. Without values there are no rows.
     """
     spark = df.sparkSession
-    values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    n = int(stats["n"])
     schema = "bin int, lower double, upper double, count bigint, density double"
-    if n == 0:
-        return spark.createDataFrame([], schema)
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
-    counts = values.groupBy(bin_index(F.col("x"), lo, width, bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    joined = all_bins.join(counts, "bin", "left")
-    count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
-    return joined.select(
-        "bin",
-        (F.lit(lo) + F.col("bin").cast("double") * F.lit(width)).alias("lower"),
-        (F.lit(lo) + (F.col("bin") + 1).cast("double") * F.lit(width)).alias("upper"),
-        count.alias("count"),
-        (count / (F.lit(float(n)) * F.lit(width))).alias("density"),
-    )
+    values = (df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        n = int(stats["n"])
+        if n == 0:
+            return spark.createDataFrame([], schema)
+        lo, hi = float(stats["lo"]), float(stats["hi"])
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        width = (hi - lo) / bins
+        counted = values.groupBy(bin_index(F.col("x"), lo, width, bins).alias("bin")).agg(
+            F.count(F.lit(1)).alias("count")).collect()
+    finally:
+        values.unpersist()
+    counts = {int(r["bin"]): int(r["count"]) for r in counted}
+    rows = [(b, lo + b * width, lo + (b + 1) * width, counts.get(b, 0), counts.get(b, 0) / (n * width))
+            for b in range(bins)]
+    return spark.createDataFrame(rows, schema)
 
 
 def density_histogram_sql(values_sql: str, bins: int = 30) -> str:
