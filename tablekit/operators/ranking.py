@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.session import work_dir
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_no") -> DataFrame:
     """Number rows 1, 2, 3, ... in ``order`` over the whole table.
@@ -18,6 +20,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     ranged rows are checkpointed so both passes see the same partitions.
     """
     ordered = [F.col(c) if isinstance(c, str) else c for c in order]
+    work_dir(df.sparkSession)
     ranged = df.repartitionByRange(*ordered).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*ordered)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
@@ -51,6 +54,7 @@ def running_total_before(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """
     keys = [*by, *order]
     ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_dir(df.sparkSession)
     ranged = df.repartitionByRange(ranges, *keys).withColumn("_range", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
