@@ -28,7 +28,7 @@ from tablekit.functions.numbers import to_int
 from tablekit.operators.clean import cohort, drop_incomplete
 from tablekit.operators.ml import TreeClassifierJob, accuracy, fit_or_load, hash_split_flag, split, string_indexer
 from tablekit.session import fresh_path
-from tablekit.sources.files import NULL_MARKER, write_csv
+from tablekit.sources.files import NULL_MARKER, write_clustered, write_csv
 from tablekit.sources.tables import read_named
 
 log = logging.getLogger(__name__)
@@ -96,9 +96,7 @@ def stage_inspections(inspections: DataFrame, out_path: str) -> None:
     Hash-partitioning on the three columns sends each group to one writer task;
     sorting within the task keeps the file's row groups prunable by those columns.
     """
-    staged = with_year(inspections.select(*TEXT_COLUMNS))
-    (staged.repartition(*CLUSTER_BY).sortWithinPartitions(*CLUSTER_BY)
-     .write.mode("overwrite").parquet(out_path))
+    write_clustered(with_year(inspections.select(*TEXT_COLUMNS)), out_path, CLUSTER_BY)
 
 
 def inspection_problems(inspections: DataFrame) -> DataFrame:

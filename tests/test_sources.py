@@ -37,3 +37,25 @@ def test_csv_folder_binds_by_header_and_rejects_unknown_layouts(spark, tmp_path)
     write_csv(spark.createDataFrame([("1", "2")], "k string, z string"), str(root / "three"))
     with pytest.raises(ValueError):
         scan_csv_folder(spark, str(root), ["k", "a", "b"])
+
+
+def test_dataset_files_counts_rows_per_file(spark, tmp_path):
+    from tablekit.sources.tables import dataset_files
+
+    root = str(tmp_path / "ds")
+    spark.range(0, 10, numPartitions=2).write.parquet(root)
+    spark.range(0, 0).write.mode("append").parquet(root)
+    out = {r.file_path: r.n_rows for r in dataset_files(spark.read.parquet(root)).collect()}
+    assert sum(out.values()) == 10 and len(out) == len(spark.read.parquet(root).inputFiles())
+
+
+def test_inferred_csv_types(spark, tmp_path):
+    from tablekit.sources.files import read_csv
+
+    path = tmp_path / "r.csv"
+    path.write_text("Date,Country,Value\n1982-01-01,Alpha,0.5\n1982-01-02,Beta,2\n")
+    df = read_csv(spark, str(path), infer=True)
+    types = dict(df.dtypes)
+    assert types["Value"] == "double" and types["Country"] == "string" and types["Date"] == "date"
+    as_text = read_csv(spark, str(path))
+    assert set(dict(as_text.dtypes).values()) == {"string"}
