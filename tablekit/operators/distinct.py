@@ -13,14 +13,15 @@ def apply_per_distinct(df: DataFrame, column: str, fn: Callable[[DataFrame], Dat
     """Add ``results`` computed by ``fn`` once per distinct value of ``column``.
 
     Rows are keyed by a SHA-256 digest of the value, so only the short digest
-    travels with every row, while each distinct value is shuffled once to be
-    evaluated. ``fn`` receives a frame with one row per distinct value (in
+    travels with every row through the join, while each distinct value is
+    shuffled once to be evaluated (a hash aggregation on digest and value,
+    partially applied per task, so repeated texts are dropped before the shuffle). ``fn`` receives a frame with one row per distinct value (in
     ``column``) and must return it with the ``results`` columns added; built-in
     column expressions keep it inside generated code, a pandas UDF works too.
     Rows whose value is NULL get ``fn``'s result for NULL.
     """
     digest = F.sha2(F.col(column).cast("binary"), 256)
     keyed = df.withColumn("_digest", digest)
-    distinct = keyed.groupBy("_digest").agg(F.first(column).alias(column))
+    distinct = keyed.select("_digest", column).distinct()
     evaluated = fn(distinct).select("_digest", *results)
     return keyed.join(evaluated, keyed["_digest"].eqNullSafe(evaluated["_digest"]), "left").drop("_digest")
