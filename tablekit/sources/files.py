@@ -46,37 +46,89 @@ def write_clustered(df: DataFrame, path: str, by: Sequence[str]) -> None:
     df.repartition(*by).sortWithinPartitions(*by).write.mode("overwrite").parquet(path)
 
 
-def csv_layouts(spark: SparkSession, root: str, columns: Sequence[str], glob: str = "*.csv") -> DataFrame:
-    """The header line of every CSV file under ``root``: (file_path, header).
+def _arrow_uri(path: str) -> str:
+    """Hadoop-style 'file:/a' as the 'file:///a' form pyarrow expects; other URIs unchanged."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path
 
-    A header is a line made of exactly the expected column names in some order;
-    the text scan is cheap next to parsing, and only the small per-file result is kept.
+
+def _arrow_can_open(path: str) -> bool:
+    try:
+        from pyarrow import fs as pafs
+
+        pafs.FileSystem.from_uri(_arrow_uri(path))
+        return True
+    except Exception:
+        return False
+
+
+def csv_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """(file_path, header): the first line of every non-empty file under ``root``.
+
+    Each task opens its files and reads only up to the first line break, so
+    finding the layouts costs a few kilobytes per file instead of a pass over
+    the data. Where pyarrow cannot open the folder's file system, the first
+    line is found by a text scan of the folder instead.
     """
-    wanted = sorted(columns)
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+               .load(root).where(F.col("length") > 0).select(F.col("path").alias("file_path")))
+    probe = listing.limit(1).collect()
+    if probe and not _arrow_can_open(probe[0]["file_path"]):
+        return _headers_by_text_scan(spark, root, glob)
+
+    # Runs on the executors; it refers to nothing at module level, so it is
+    # shipped by value and needs no library installed there.
+    def first_lines(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            headers = []
+            for path in batch["file_path"]:
+                uri = path if not path.startswith("file:") or path.startswith("file://") else "file://" + path[5:]
+                filesystem, inner = pafs.FileSystem.from_uri(uri)
+                head = b""
+                with filesystem.open_input_stream(inner) as stream:
+                    while b"\n" not in head and b"\r" not in head:
+                        chunk = stream.read(65536)
+                        if not chunk:
+                            break
+                        head += chunk
+                line = head.replace(b"\r\n", b"\n").replace(b"\r", b"\n").split(b"\n", 1)[0]
+                headers.append(line.decode("utf-8", "replace"))
+            yield pd.DataFrame({"file_path": batch["file_path"], "header": headers})
+
+    return listing.mapInPandas(first_lines, "file_path string, header string")
+
+
+def _headers_by_text_scan(spark: SparkSession, root: str, glob: str) -> DataFrame:
     text = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(root)
-            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    names = F.split(F.col("value"), ",")
-    is_header = F.array_sort(names) == F.array(*[F.lit(c) for c in wanted])
-    return text.where(is_header).groupBy("file_path").agg(F.min("value").alias("header"))
+            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value"),
+                    F.col("_metadata.file_block_start").alias("_start")))
+    first = text.where(F.col("_start") == 0).groupBy("file_path").agg(F.first("value").alias("header"))
+    return first
 
 
 def scan_csv_folder(spark: SparkSession, root: str, columns: Sequence[str], where: Column | None = None,
                     glob: str = "*.csv", null_value: str | None = None) -> DataFrame:
     """Read every CSV file under ``root`` binding columns by header name, with the file of origin.
 
-    Files are grouped by header layout and each group is read with a schema in
-    its own column order, validated against the header, then the groups are
-    combined by name. Files without a recognised header make the scan fail.
+    Each file's header is read on its own (see :func:`csv_headers`), files are
+    grouped by header layout, and each group is read with a schema in its own
+    column order, validated against the header; the groups are then combined
+    by name. Files without a recognised header make the scan fail.
     ``where`` is applied to the combined rows (and pushed into each CSV scan).
     """
-    layouts = csv_layouts(spark, root, columns, glob)
-    per_layout = {r["header"]: [] for r in layouts.select("header").distinct().collect()}
-    for r in layouts.collect():
-        per_layout[r["header"]].append(r["file_path"])
-    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", glob)
-              .load(root).select("path").where(F.col("length") > 0))
-    known = {p for paths in per_layout.values() for p in paths}
-    unknown = [r["path"] for r in listed.collect() if r["path"] not in known]
+    wanted = sorted(columns)
+    per_layout: dict[str, list[str]] = {}
+    unknown = []
+    for row in csv_headers(spark, root, glob).collect():
+        header = row["header"] or ""
+        if sorted(header.split(",")) == wanted:
+            per_layout.setdefault(header, []).append(row["file_path"])
+        else:
+            unknown.append(row["file_path"])
     if unknown:
         raise ValueError(f"CSV files with an unknown layout: {unknown[:5]}")
     frames = []

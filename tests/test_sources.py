@@ -59,3 +59,16 @@ def test_inferred_csv_types(spark, tmp_path):
     assert types["Value"] == "double" and types["Country"] == "string" and types["Date"] == "date"
     as_text = read_csv(spark, str(path))
     assert set(dict(as_text.dtypes).values()) == {"string"}
+
+
+def test_header_probe_and_text_scan_agree(spark, tmp_path):
+    from tablekit.sources.files import _headers_by_text_scan, csv_headers
+
+    root = tmp_path / "h"
+    (root / "a").mkdir(parents=True)
+    (root / "a" / "one.csv").write_text("k,a,b\r\n1,x,y\n")
+    (root / "two.csv").write_text("b,k,a\n2,z,w")
+    (root / "empty.csv").write_text("")
+    probe = sorted((r.file_path.split("/")[-1], r.header) for r in csv_headers(spark, str(root)).collect())
+    scan = sorted((r.file_path.split("/")[-1], r.header) for r in _headers_by_text_scan(spark, str(root), "*.csv").collect())
+    assert probe == scan == [("one.csv", "k,a,b"), ("two.csv", "b,k,a")]
