@@ -10,7 +10,6 @@ into batches or in what order late data arrived.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -32,8 +31,9 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    fs, hpath = _fs(spark, path)
+    if fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
 
 
@@ -155,6 +155,11 @@ def start_rate_feed_stream(feed: DataFrame, sink_root: str, checkpoint: str, ava
     return writer.start()
 
 
+def quarantined_lines(spark: SparkSession, sink_root: str) -> DataFrame:
+    """Feed lines the stream set aside, with their raw text and reason."""
+    return read_epochs(spark, sink_root, "quarantine", RATE_QUARANTINE_SCHEMA)
+
+
 def current_rates(stored: DataFrame, sink_root: str) -> DataFrame:
     """The stored table with every key's winner over all processed batches applied."""
     spark = stored.sparkSession

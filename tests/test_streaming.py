@@ -16,7 +16,7 @@ def test_rate_stream_equals_batch_load_and_survives_restart(spark, small_dir, tm
     assert_same_rows(first, small_dir, sql)
     again = streams.rate_feed_stream_upsert(spark, small_dir, sink_root=sink)
     assert_same_rows(again, small_dir, sql)
-    quarantined = spark.read.parquet(f"{sink}/quarantine").drop("epoch")
+    quarantined = streams.quarantined_lines(spark, sink)
     assert_same_rows(quarantined, small_dir, rates.RATE_FEED_QUARANTINE_SQL)
 
 
