@@ -293,13 +293,21 @@ def prediction_accuracy(spark: SparkSession, data_dir: str, mileage_limit: int =
 def inspection_gbt_train_score(spark: SparkSession, data_dir: str, make: str = DEFAULT_MAKE,
                                model: str = DEFAULT_MODEL, reuse: bool = False,
                                model_path: str | None = None, export_path: str | None = None) -> DataFrame:
-    """Stage the export, train boosted trees on the cohort, score and export held-out tests, log accuracy."""
+    """Stage the export, train boosted trees on the cohort, score and export held-out tests, log accuracy.
+
+    Held-out tests are scored once into a table in the work folder; the CSV
+    export, the accuracy report and the returned rows all read that table.
+    """
     features = _staged_features(spark, data_dir, make, model)
-    run = train_inspection_model(features, model_path or fresh_path(spark, "inspection-model"), reuse,
-                                 export_path or fresh_path(spark, "inspection-predictions"))
-    report = run.report().first()
+    run = train_inspection_model(features, model_path or fresh_path(spark, "inspection-model"), reuse)
+    scored_path = fresh_path(spark, "inspection-scores")
+    run.predictions.write.parquet(scored_path)
+    predictions = spark.read.parquet(scored_path)
+    write_csv(predictions.drop("test_id"), export_path or fresh_path(spark, "inspection-predictions"),
+              header=False, single_file=True)
+    report = accuracy(predictions, "test_result", "predictedTestResult").first()
     log.info("held-out accuracy %s, error %s over %s tests", report["accuracy"], report["error"], report["n"])
-    return run.predictions
+    return predictions
 
 
 def inspection_model_accuracy(spark: SparkSession, data_dir: str, make: str = DEFAULT_MAKE,
