@@ -21,6 +21,8 @@ from tablekit.functions.numbers import PRICE_PER_GB, safe_log, storage_cost, sto
 from tablekit.operators.growth import successive_ratio
 from tablekit.operators.histogram import density_histogram, density_histogram_sql
 from tablekit.operators.merge import latest_per_key
+from tablekit.session import fresh_path
+from tablekit.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
 from tablekit.sources.tables import read_named
 
 DAY_KEY = ["account_id", "usage_day"]
@@ -28,21 +30,6 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def merge_reports(reports: DataFrame) -> DataFrame:
-    """One current row per (account_id, usage_day): the latest report and the number of distinct reports.
-
-    One aggregation with partial steps: the figures of the latest ``reported_at``
-    (never NULL; reports equal in it are copies) and the count of distinct report times.
-    """
-    merged = reports.groupBy(*DAY_KEY).agg(
-        F.max_by("rows", "reported_at").alias("rows"),
-        F.max_by("size_kb", "reported_at").alias("size_kb"),
-        F.max("reported_at").alias("reported_at"),
-        F.countDistinct("reported_at").alias("n_reports"),
-    )
-    return merged.select(*DAY_KEY, "rows", "size_kb", "reported_at", "n_reports")
-
-
 def current_reports(reports: DataFrame) -> DataFrame:
     """The latest report per account and day (rows, size_kb).
 
@@ -74,9 +61,50 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- jobs
 
+MERGED_SCHEMA = ("account_id bigint, usage_day date, rows double, size_kb double, reported_at timestamp, "
+                 "report_times array<timestamp>")
+
+
+def merge_into_usage_table(snapshot_root: str, reports: DataFrame) -> int:
+    """Upsert a batch of reports into the merged usage table and publish it as the next snapshot.
+
+    The table holds one row per (account_id, usage_day): the figures of the
+    latest report and the distinct report times seen so far (a handful per day:
+    the report and its corrections). Keys of the batch are merged with their
+    stored row, keys without new reports are carried over, and merging the same
+    reports again changes nothing. Returns the new snapshot number.
+    """
+    spark = reports.sparkSession
+    batch = reports.groupBy(*DAY_KEY).agg(
+        F.max_by("rows", "reported_at").alias("rows"),
+        F.max_by("size_kb", "reported_at").alias("size_kb"),
+        F.max("reported_at").alias("reported_at"),
+        F.collect_set("reported_at").alias("report_times"),
+    )
+    previous = (read_snapshot(spark, snapshot_root) if latest_snapshot(spark, snapshot_root) is not None
+                else spark.createDataFrame([], MERGED_SCHEMA))
+    both = previous.select(*batch.columns).unionByName(batch)
+    merged = both.groupBy(*DAY_KEY).agg(
+        F.max_by("rows", "reported_at").alias("rows"),
+        F.max_by("size_kb", "reported_at").alias("size_kb"),
+        F.max("reported_at").alias("reported_at"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("report_times")))).alias("report_times"),
+    )
+    return write_snapshot(merged, snapshot_root)
+
+
+def read_merged_usage(spark: SparkSession, snapshot_root: str) -> DataFrame:
+    """The current merged usage table with n_reports, the number of distinct report times per day."""
+    table = read_snapshot(spark, snapshot_root)
+    return table.select(*DAY_KEY, "rows", "size_kb", "reported_at",
+                        F.size("report_times").cast("long").alias("n_reports"))
+
+
 def usage_report_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per account and day; later corrections replace earlier reports."""
-    return merge_reports(read_named(spark, data_dir, "usage_daily"))
+    """One current row per account and day, upserted into the merged usage table; later corrections win."""
+    root = fresh_path(spark, "usage-merged")
+    merge_into_usage_table(root, read_named(spark, data_dir, "usage_daily"))
+    return read_merged_usage(spark, root)
 
 
 def daily_storage_cost(spark: SparkSession, data_dir: str) -> DataFrame:

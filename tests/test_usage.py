@@ -64,3 +64,16 @@ def test_histogram_matches_numpy_edges(spark):
     assert abs(sum(r.density for r in out) * width - 1.0) < 1e-9
     const = density_histogram(spark.createDataFrame([(1.0,), (1.0,)], "x double"), "x", 2).orderBy("bin").collect()
     assert [(r.lower, r.upper, r["count"]) for r in const] == [(0.5, 1.0, 0), (1.0, 1.5, 2)]
+
+
+def test_incremental_merge_equals_merging_at_once(spark, odd_dir, tmp_path):
+    from rowcompare import assert_same_rows
+
+    reports = spark.read.parquet(f"{odd_dir}/usage_daily.parquet")
+    cut = reports.selectExpr("percentile_approx(unix_micros(reported_at), 0.5)").first()[0]
+    root = str(tmp_path / "merged")
+    early = reports.where(F.unix_micros("reported_at") <= cut)
+    usage.merge_into_usage_table(root, early)
+    usage.merge_into_usage_table(root, reports.where(F.unix_micros("reported_at") > cut))
+    usage.merge_into_usage_table(root, early)
+    assert_same_rows(usage.read_merged_usage(spark, root), odd_dir, usage.USAGE_REPORT_MERGE_SQL)
