@@ -118,13 +118,28 @@ def new_keys(winners: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return winners.join(present, on, "left").where(F.col("_present").isNull()).select(*winners.columns)
 
 
+def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``ValueError`` naming a few keys that occur more than once (NULL key parts compare equal).
+
+    One partially aggregated count per key; only up to five offending keys reach the driver.
+    """
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).limit(5).collect()
+    if repeated:
+        shown = [tuple(r[k] for k in keys) for r in repeated]
+        raise ValueError(f"incoming rows repeat keys {shown}; pick one row per key first (latest_per_key)")
+
+
 def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str], values: Sequence[str],
-           action: str | None = "action") -> DataFrame:
+           action: str | None = "action", check_unique: bool = True) -> DataFrame:
     """The stored table after a load: matching keys overwritten, new keys added, nothing deleted.
 
     With ``action`` set, each row says whether it was an 'update', a 'keep' or an 'insert'.
-    Loading the same winners twice leaves every value as it is.
+    Loading the same winners twice leaves every value as it is. ``winners`` must
+    hold one row per key; ``check_unique`` verifies it (one aggregation) and
+    can be turned off where the rows come from :func:`latest_per_key`.
     """
+    if check_unique:
+        require_unique(winners, keys)
     updated = apply_updates(stored, winners, keys, values, action)
     inserted = new_keys(winners, stored, keys).select(*stored.columns)
     if action:

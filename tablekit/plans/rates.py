@@ -87,7 +87,8 @@ def winning_rates(clean: DataFrame) -> DataFrame:
 
 def load_rates(stored: DataFrame, feed: DataFrame, action: str | None = "action") -> DataFrame:
     """The stored table after loading a feed (see the module description)."""
-    return upsert(stored.select(*KEYS, "Value"), winning_rates(clean_rate_lines(feed)), KEYS, ["Value"], action)
+    return upsert(stored.select(*KEYS, "Value"), winning_rates(clean_rate_lines(feed)), KEYS, ["Value"], action,
+                  check_unique=False)
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -165,7 +165,8 @@ def current_rates(stored: DataFrame, sink_root: str) -> DataFrame:
     spark = stored.sparkSession
     best = read_merged(spark, sink_root, "winners", RATE_WINNER_SCHEMA, rate_plan.KEYS, rate_plan.WINNER_ORDER,
                        ["Value"])
-    return upsert(stored.select(*rate_plan.KEYS, "Value"), best, rate_plan.KEYS, ["Value"], action=None)
+    return upsert(stored.select(*rate_plan.KEYS, "Value"), best, rate_plan.KEYS, ["Value"], action=None,
+                  check_unique=False)
 
 
 def rate_feed_stream_upsert(spark: SparkSession, data_dir: str, sink_root: str | None = None,

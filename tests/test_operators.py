@@ -75,3 +75,14 @@ def test_latest_per_key_fast_path_agrees(spark):
     fast = latest_per_key(df, ["key"], ["t"], ["t", "a", "b"], order_is_total=True)
     assert sorted(map(tuple, fast.collect())) == slow == [("j", 2, 5.0, 6.0), ("k", 3, None, 2.0)]
     assert "HashAggregate" in fast._jdf.queryExecution().executedPlan().toString()
+
+
+def test_upsert_rejects_repeated_incoming_keys(spark):
+    import pytest
+
+    from tablekit.operators.merge import upsert
+
+    stored = spark.createDataFrame([("a", 1)], "k string, v int")
+    incoming = spark.createDataFrame([("b", 2), ("b", 3), (None, 4), (None, 5)], "k string, v int")
+    with pytest.raises(ValueError, match="repeat keys"):
+        upsert(stored, incoming, ["k"], ["v"])
