@@ -17,7 +17,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     Instead the rows are range-partitioned on the order, numbered inside each
     range, and shifted by the row count of all earlier ranges. Only the
     per-range counts (one row per partition) are gathered and broadcast. The
-    ranged rows are checkpointed so both passes see the same partitions.
+    ranged rows are checkpointed so both passes see the same partitions. The
+    order should make rows unique: rows equal in it share one range (and get
+    numbers in no particular order among themselves).
     """
     ordered = [F.col(c) if isinstance(c, str) else c for c in order]
     work_dir(df.sparkSession)
