@@ -72,3 +72,11 @@ def test_header_probe_and_text_scan_agree(spark, tmp_path):
     probe = sorted((r.file_path.split("/")[-1], r.header) for r in csv_headers(spark, str(root)).collect())
     scan = sorted((r.file_path.split("/")[-1], r.header) for r in _headers_by_text_scan(spark, str(root), "*.csv").collect())
     assert probe == scan == [("one.csv", "k,a,b"), ("two.csv", "b,k,a")]
+
+
+def test_merge_statement_updates_each_key_from_its_own_row():
+    from tablekit.sources.jdbc import merge_statement
+
+    sql = merge_statement("DAILY_RATES", "DAILY_RATES_STAGING", ["RATEDATE", "COUNTRY"], ["VALUE"])
+    assert sql == ("MERGE INTO DAILY_RATES t USING DAILY_RATES_STAGING s ON t.RATEDATE = s.RATEDATE AND "
+                   "t.COUNTRY = s.COUNTRY WHEN MATCHED THEN UPDATE SET VALUE = s.VALUE")
