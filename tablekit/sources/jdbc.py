@@ -50,8 +50,11 @@ def append_table(df: DataFrame, url: str, table: str, properties: Mapping[str, s
 
 
 def merge_statement(table: str, staging: str, keys: Sequence[str], values: Sequence[str]) -> str:
-    """``MERGE`` that overwrites the values of stored rows whose key is in the staging table."""
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    """``MERGE`` that overwrites the values of stored rows whose key is in the staging table.
+
+    Key parts compare null-safely, as everywhere else in the library: NULL matches NULL.
+    """
+    on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))" for k in keys)
     sets = ", ".join(f"{v} = s.{v}" for v in values)
     return f"MERGE INTO {table} t USING {staging} s ON {on} WHEN MATCHED THEN UPDATE SET {sets}"
 

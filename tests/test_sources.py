@@ -78,5 +78,7 @@ def test_merge_statement_updates_each_key_from_its_own_row():
     from tablekit.sources.jdbc import merge_statement
 
     sql = merge_statement("DAILY_RATES", "DAILY_RATES_STAGING", ["RATEDATE", "COUNTRY"], ["VALUE"])
-    assert sql == ("MERGE INTO DAILY_RATES t USING DAILY_RATES_STAGING s ON t.RATEDATE = s.RATEDATE AND "
-                   "t.COUNTRY = s.COUNTRY WHEN MATCHED THEN UPDATE SET VALUE = s.VALUE")
+    assert sql == ("MERGE INTO DAILY_RATES t USING DAILY_RATES_STAGING s ON "
+                   "(t.RATEDATE = s.RATEDATE OR (t.RATEDATE IS NULL AND s.RATEDATE IS NULL)) AND "
+                   "(t.COUNTRY = s.COUNTRY OR (t.COUNTRY IS NULL AND s.COUNTRY IS NULL)) "
+                   "WHEN MATCHED THEN UPDATE SET VALUE = s.VALUE")
