@@ -40,13 +40,17 @@ def read_table(spark: SparkSession, url: str, table: str, columns: Sequence[Labe
 
 
 def append_table(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None,
-                 batch_size: int = 10_000) -> int:
-    """Bulk-insert the rows of ``df``; nothing is sent when it has no rows. Returns the row count."""
-    count = df.count()
-    if count:
-        (df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
-         .options(**(properties or {})).mode("append").save())
-    return count
+                 batch_size: int = 10_000) -> bool:
+    """Bulk-insert the rows of ``df`` in batches; nothing is sent when it has no rows.
+
+    Emptiness is tested by looking for a first row, not by counting. Returns
+    whether anything was written.
+    """
+    if df.isEmpty():
+        return False
+    (df.write.format("jdbc").option("url", url).option("dbtable", table).option("batchsize", batch_size)
+     .options(**(properties or {})).mode("append").save())
+    return True
 
 
 def merge_statement(table: str, staging: str, keys: Sequence[str], values: Sequence[str]) -> str:
