@@ -218,37 +218,41 @@ def usage_stream_cost_totals(spark: SparkSession, data_dir: str, sink_root: str
 # --------------------------------------------------------------------------- load readings → hourly load
 
 HOURLY_SCHEMA = "service_id bigint, window_start timestamp, n_readings bigint, total_demand double"
-HOURLY_SCHEMA_WITH_EPOCH = HOURLY_SCHEMA + ", _epoch bigint"
 
 
 def start_hourly_load_stream(readings: DataFrame, sink_root: str, checkpoint: str, dedupe_delay: str = "2 days",
                              available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
     """Readings per service and clock hour of ``ts``, late readings in their own hour, repeats once.
 
-    Repeated deliveries of a reading are identical, so they share ``received_at``;
-    deduplicating within a watermark on ``received_at`` keeps state bounded by the
-    delay. The per-hour aggregate is kept in Spark's state store (update mode) and
-    each batch writes the hours it changed; the newest write of an hour wins.
+    Repeated deliveries of a reading are identical, so they share
+    ``received_at``; deduplicating within a watermark on ``received_at`` keeps
+    that state bounded by the delay. Readings must arrive in ``received_at``
+    order up to ``dedupe_delay``: a file delivered later than that behind
+    newer ones would count as late and be dropped. Counts and demand sums are additive, so
+    each micro-batch writes its own per-hour partials and readers add them up:
+    no per-hour state is kept, however late a reading arrives. Demands are
+    whole numbers, so the sums are exact in any order.
     """
     deduped = readings.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["reading_id"])
     labelled = deduped.select("service_id", load_plan.hour_start("ts").alias("window_start"),
                               load_plan.capacity_demand(F.col("signal")).alias("demand"))
-    hourly = labelled.groupBy("service_id", "window_start").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.sum("demand").alias("total_demand"))
     write = epoch_sink(sink_root)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        write("hours", batch.withColumn("_epoch", F.lit(epoch_id).cast("long")), epoch_id)
+        partial = batch.groupBy("service_id", "window_start").agg(
+            F.count(F.lit(1)).alias("n_readings"), F.sum("demand").alias("total_demand"))
+        write("hours", partial, epoch_id)
 
-    writer = hourly.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(per_batch)
+    writer = labelled.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def current_hourly_load(spark: SparkSession, sink_root: str) -> DataFrame:
-    """The newest state of every (service, hour) written so far."""
-    return read_merged(spark, sink_root, "hours", HOURLY_SCHEMA_WITH_EPOCH, ["service_id", "window_start"],
-                       ["_epoch"], ["n_readings", "total_demand"], order_is_total=True)
+    """Readings and total demand per service and hour, summed over every batch written so far."""
+    parts = read_epochs(spark, sink_root, "hours", HOURLY_SCHEMA)
+    return parts.groupBy("service_id", "window_start").agg(
+        F.sum("n_readings").cast("long").alias("n_readings"), F.sum("total_demand").alias("total_demand"))
 
 
 def service_hourly_load(spark: SparkSession, data_dir: str, sink_root: str | None = None,

@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from rowcompare import assert_same_rows
 from tablekit.plans import rates, usage
 from tablekit.streaming import streams
@@ -66,3 +68,25 @@ def test_compaction_keeps_the_merged_result(spark, small_dir, tmp_path):
     sql = "SELECT RateDate, Country, Value FROM (" + rates.RATE_FEED_UPSERT_SQL + ")"
     assert_same_rows(streams.current_rates(stored, sink), small_dir, sql)
     assert streams.compact(spark, sink, "winners", streams.RATE_WINNER_SCHEMA, rates.KEYS, rates.WINNER_ORDER) == upto
+
+
+def test_hourly_load_over_several_batches(spark, odd_dir, tmp_path):
+    # the readings split into several files only so that the stream sees several batches
+    src = _fresh(tmp_path, "readings")
+    readings = spark.read.parquet(f"{odd_dir}/load_readings.parquet")
+    micros = readings.withColumn("_r", F.unix_micros("received_at"))
+    cuts = micros.approxQuantile("_r", [0.25, 0.5, 0.75], 0.0)
+    edges = [None, *cuts, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = micros
+        if lo is not None:
+            part = part.where(F.col("_r") > lo)
+        if hi is not None:
+            part = part.where(F.col("_r") <= hi)
+        # delivered one file after another, in arrival order
+        part.drop("_r").coalesce(1).write.mode("append").parquet(src)
+    sink = _fresh(tmp_path, "sink")
+    stream = streams.stream_parquet(spark, src, max_files_per_trigger=1)
+    streams.run_until_caught_up(streams.start_hourly_load_stream(stream, sink, f"{sink}/_ck"))
+    assert len([d for d in os.listdir(f"{sink}/hours") if d.startswith("epoch=")]) > 1
+    assert_same_rows(streams.current_hourly_load(spark, sink), odd_dir, streams.SERVICE_HOURLY_LOAD_SQL)
