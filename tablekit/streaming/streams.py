@@ -3,9 +3,9 @@
 Micro-batch sinks write each batch's result under ``<sink>/epoch=<id>`` with
 overwrite, so replaying a batch after a restart replaces its own output and
 never doubles it; the checkpoint records which input was processed, so nothing
-is lost either. Readers merge the epochs with the same associative rule the
-batch job uses (latest wins), so results do not depend on how input was cut
-into batches or in what order late data arrived.
+is lost either. Readers merge the epochs with an associative rule (latest
+wins for keyed tables, sums for additive counts), so results do not depend on
+how input was cut into batches or in what order late data arrived.
 """
 
 from __future__ import annotations
