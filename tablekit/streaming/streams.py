@@ -102,6 +102,10 @@ def read_merged(spark: SparkSession, root: str, name: str, schema: str, keys: li
 def compact(spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str]) -> int | None:
     """Merge the base and the epochs written so far into a new base ``<name>_compacted/upto=<epoch>``.
 
+    For keyed sinks whose rows are merged latest-wins (the rate winners and the
+    usage reports); additive sinks such as the hourly partials are summed by
+    their readers instead.
+
     The base keeps every column of ``schema``, one row per key. Readers switch
     to it only once its ``_SUCCESS`` marker exists and then read just the later
     epochs, so a stream may keep writing meanwhile. Nothing is deleted. Returns
