@@ -122,3 +122,14 @@ def test_running_total_spans_ranges(spark):
     assert out[("hot", 0)] == 0 and out[("hot", 499)] == 499
     assert [out[("cold", i)] for i in range(3)] == [0, 2, 4]
     assert len(out) == 503
+
+
+def test_folder_inventory_skips_hidden_and_empty_files(spark, tmp_path):
+    root = tmp_path / "tree"
+    (root / "srv" / "s1" / "pkg").mkdir(parents=True)
+    (root / "srv" / "s1" / "pkg" / "a.py").write_text("print('hello')\n")
+    (root / "srv" / "s1" / "pkg" / "__init__.py").write_text("x = 1\n")
+    (root / "srv" / "s1" / "pkg" / ".h.py").write_text("y = 2\n")
+    (root / "srv" / "s1" / "pkg" / "z.py").write_text("")
+    got = [tuple(r) for r in files.folder_inventory(spark, str(root)).collect()]
+    assert got == [("/srv/s1/pkg/a.py", "/srv/s1/pkg", "a.py", 15)]
