@@ -127,8 +127,10 @@ def rate_feed_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_feed_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming keys delivered on more than one distinct line, with line, file and value counts."""
-    lines = clean_rate_lines(read_named(spark, data_dir, "rate_feed")).dropDuplicates(
-        ["source_file", "line_no", "loaded_at"])
+    # Lines equal in (source_file, line_no, loaded_at) are copies, so a distinct
+    # over the columns used is the per-line deduplication (a hash aggregation).
+    lines = clean_rate_lines(read_named(spark, data_dir, "rate_feed")).select(
+        "source_file", "line_no", "loaded_at", *KEYS, "Value").distinct()
     stats = lines.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("source_file").alias("n_files"),

@@ -291,8 +291,8 @@ def start_inspection_scoring(inspections: DataFrame, model: PipelineModel, sink_
 
 
 def scored_tests(spark: SparkSession, sink_root: str) -> DataFrame:
-    """Every scored test once (a test exported twice is scored alike both times)."""
-    return read_epochs(spark, sink_root, "scored", SCORED_SCHEMA).dropDuplicates(["test_id"])
+    """Every scored test once: a test exported twice is scored alike both times, so its rows are copies."""
+    return read_epochs(spark, sink_root, "scored", SCORED_SCHEMA).distinct()
 
 
 def inspection_stream_scoring(spark: SparkSession, data_dir: str, sink_root: str | None = None,
