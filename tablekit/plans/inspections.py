@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import IndexToString, VectorAssembler, VectorIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -244,16 +244,22 @@ def inspection_train_test_split(spark: SparkSession, data_dir: str, seed: int =
 
 
 def category_string_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes the model's indexers give fuel type and test result, with each value's row count."""
+    """The codes the model's indexers give fuel type and test result, with each value's row count.
+
+    One multi-column indexer fit gives both code lists; the row counts come
+    from one aggregation over (column, value) pairs.
+    """
+    columns = ["fuel_type", "test_result"]
     features = cohort_features(read_named(spark, data_dir, "inspections"))
-    parts = []
-    for column in ("fuel_type", "test_result"):
-        labels = string_indexer(column, "_code").fit(features).labelsArray[0]
-        codes = spark.createDataFrame([(column, v, float(i)) for i, v in enumerate(labels)],
-                                      "column_name string, value string, code double")
-        counts = features.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(codes.join(counts, "value").select("column_name", "value", "code", "n"))
-    return parts[0].unionByName(parts[1])
+    fitted = StringIndexer(inputCols=columns, outputCols=[f"{c}_code" for c in columns],
+                           stringOrderType="frequencyDesc").fit(features)
+    codes = spark.createDataFrame(
+        [(c, v, float(i)) for c, labels in zip(columns, fitted.labelsArray) for i, v in enumerate(labels)],
+        "column_name string, value string, code double")
+    pairs = features.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("p"))
+    counts = pairs.groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    return codes.join(counts, ["column_name", "value"]).select("column_name", "value", "code", "n")
 
 
 def feature_vector_index(spark: SparkSession, data_dir: str, max_categories: int = 4) -> DataFrame:
