@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.numbers import capacity_demand, capacity_size, magnitude
 from tablekit.operators.histogram import density_histogram, density_histogram_sql
 from tablekit.operators.ml import accuracy, forest_pipeline, split
+from tablekit.session import fresh_path
 from tablekit.sources.tables import read_named
 
 log = logging.getLogger(__name__)
@@ -91,11 +92,17 @@ def score_capacity(model, rows: DataFrame) -> DataFrame:
 
 def capacity_forest_train_score(spark: SparkSession, data_dir: str, test_share: float = 0.3,
                                 seed: int = 42) -> DataFrame:
-    """Train the capacity forest on about 70% of readings (by reading_id) and score the rest."""
+    """Train the capacity forest on about 70% of readings (by reading_id) and score the rest.
+
+    The held-out readings are scored once into a table in the work folder; the
+    accuracy report and the returned rows read that table.
+    """
     rows = _labelled(spark, data_dir).where(F.col("signal").isNotNull())
     train, test = split(rows, "reading_id", test_share, seed)
     model = train_capacity_forest(train)
-    scored = score_capacity(model, test)
+    scored_path = fresh_path(spark, "capacity-scores")
+    score_capacity(model, test).write.parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
     report = capacity_accuracy(scored).first()
     log.info("capacity forest held-out accuracy %s over %s readings", report["accuracy"], report["n"])
     return scored
