@@ -195,8 +195,10 @@ def inspection_numeric_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspection_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem of every test, with its reason."""
-    return inspection_problems(read_named(spark, data_dir, "inspections"))
+    """Every problem of every test, with its reason, kept in a quarantine table of its own."""
+    quarantine_path = fresh_path(spark, "inspection-quarantine")
+    inspection_problems(read_named(spark, data_dir, "inspections")).write.parquet(quarantine_path)
+    return spark.read.parquet(quarantine_path)
 
 
 def vehicle_test_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,12 @@ def test_model_round_trip_agrees(spark, small_dir, tmp_path):
     out = insp.model_round_trip(spark, small_dir, model_path=str(tmp_path / "m"))
     assert out.where(F.col("prediction_fitted") != F.col("prediction_loaded")).count() == 0
     assert out.count() > 0
+
+
+def test_quarantine_is_kept_apart_from_clean_tests(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/inspections.parquet")
+    clean, problems = insp.split_quarantine(raw)
+    bad = {r.test_id for r in problems.select("test_id").distinct().collect()}
+    good = {r.test_id for r in clean.select("test_id").distinct().collect()}
+    assert bad and good and not (bad & good)
+    assert bad | good == {r.test_id for r in raw.select("test_id").distinct().collect()}
