@@ -47,3 +47,11 @@ def test_no_python_in_relational_jobs(spark, small_dir, job):
 def test_arrow_mapping_is_the_python_step(spark, small_dir):
     plan = executed(versioned.arrow_batch_map(spark, small_dir))
     assert "PythonMapInArrow" in plan or "MapInArrow" in plan
+
+
+@pytest.mark.parametrize("job", [usage.daily_storage_cost, documents.word_count, inspections.inspection_failure_rates])
+def test_hot_paths_run_in_generated_code(spark, small_dir, job):
+    df = job(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "*(" in plan
