@@ -90,3 +90,14 @@ def test_hourly_load_over_several_batches(spark, odd_dir, tmp_path):
     streams.run_until_caught_up(streams.start_hourly_load_stream(stream, sink, f"{sink}/_ck"))
     assert len([d for d in os.listdir(f"{sink}/hours") if d.startswith("epoch=")]) > 1
     assert_same_rows(streams.current_hourly_load(spark, sink), odd_dir, streams.SERVICE_HOURLY_LOAD_SQL)
+
+
+def test_stream_source_accepts_folders_named_like_files(spark, tmp_path):
+    folder = str(tmp_path / "table.parquet")
+    spark.range(0, 7).write.parquet(folder)
+    stream = streams.stream_parquet(spark, folder)
+    seen = []
+    query = (stream.writeStream.option("checkpointLocation", str(tmp_path / "ck"))
+             .foreachBatch(lambda batch, epoch: seen.append(batch.count())).trigger(availableNow=True).start())
+    streams.run_until_caught_up(query)
+    assert sum(seen) == 7
