@@ -260,12 +260,12 @@ def current_hourly_load(spark: SparkSession, sink_root: str) -> DataFrame:
 
 
 def service_hourly_load(spark: SparkSession, data_dir: str, sink_root: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None, dedupe_delay: str = "2 days") -> DataFrame:
     """Per service and clock hour, distinct readings and total demand, from readings read as a stream."""
     sink_root = sink_root or fresh_path(spark, "load-stream")
     checkpoint = checkpoint or f"{sink_root}/_checkpoint"
     readings = stream_parquet(spark, f"{data_dir.rstrip('/')}/load_readings.parquet")
-    run_until_caught_up(start_hourly_load_stream(readings, sink_root, checkpoint))
+    run_until_caught_up(start_hourly_load_stream(readings, sink_root, checkpoint, dedupe_delay))
     return current_hourly_load(spark, sink_root)
 
 
