@@ -6,3 +6,10 @@ def test_work_dir_is_stable_and_paths_are_fresh(spark):
     assert first and work_dir(spark) == first
     a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
     assert a != b and a.startswith(first.rstrip("/"))
+
+
+def test_sessions_carry_the_settings_jobs_rely_on(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    assert spark.sparkContext.getConf().get("spark.ui.enabled") == "false"
