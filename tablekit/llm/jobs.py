@@ -15,6 +15,7 @@ from tablekit.llm.columns import small_batches
 from tablekit.llm.exact_dedup import exact_duplicates
 from tablekit.llm.fingerprints import compare_with_next
 from tablekit.llm.learning import fold
+from tablekit.llm.line_templates import drop_recurring_lines
 from tablekit.llm.packing import pack_sequences
 from tablekit.llm.quality import fit_quality, quality_score
 from tablekit.llm.secret_scan import secret_spans
@@ -67,6 +68,11 @@ def _scored(docs: DataFrame, held_out: Column, score: Column, threshold: float)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def recurring_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in three or more documents."""
+    return drop_recurring_lines(read_named(spark, data_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by word shingles of similarity 0.8 or more."""
     return near_duplicates(read_named(spark, data_dir, "documents"))

@@ -32,11 +32,13 @@ def _power(n: int) -> np.ndarray:
     return _powers
 
 
-def word_hashes(data: np.ndarray, rows: np.ndarray, between: np.ndarray = WHITE, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, rows: np.ndarray, between: np.ndarray = WHITE, stem: int | None = None,
+                masked: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, A-Z in lower case, and the n + 1 places where rows start and end in them.
 
     ``data`` holds the rows' bytes end to end and ``rows`` the places where they start and end; ``between``
-    says which bytes separate words. With ``stem`` only the first so many bytes of a word count.
+    says which bytes separate words. With ``stem`` only the first so many bytes of a word count. All
+    words that hold a ``masked`` byte get the same hash.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
@@ -57,7 +59,10 @@ def word_hashes(data: np.ndarray, rows: np.ndarray, between: np.ndarray = WHITE,
     if stem:
         values[index >= stem] = 0
         length = np.minimum(length, stem)
-    return mix(np.add.reduceat(values, at) + length.astype(np.uint64)), places
+    hashes = mix(np.add.reduceat(values, at) + length.astype(np.uint64))
+    if masked is not None:
+        hashes[np.logical_or.reduceat(masked[letters], at)] = 0
+    return hashes, places
 
 
 def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
