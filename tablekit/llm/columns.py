@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.session import fresh_path
 
-BATCH_ROWS = 1000
+BATCH_ROWS = 250
 
 
 def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:

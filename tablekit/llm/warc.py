@@ -51,7 +51,7 @@ def write_warc(pages: DataFrame, path: str, shard_bytes: int = 64 << 20, roll_by
     Pages without an id come first and are never referred to by others with an id. An empty table gives
     an empty manifest. Every record is a gzip member of its own and has ``date`` as its WARC-Date.
     """
-    small_batches(pages.sparkSession, 500)
+    small_batches(pages.sparkSession)
     pages = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     sizes = pages.select("page_id", F.octet_length("html").cast("long").alias("size"), F.sha1("html").alias("digest"))
     low, width, shards = _shards(sizes.select("page_id", "size"), shard_bytes)
@@ -178,7 +178,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = False) -> DataFra
     payload_bytes and payload_digest are taken from the stored payload, for revisits from the headers; a
     payload that doesn't match its digest fails the read.
     """
-    small_batches(spark, 500)
+    small_batches(spark)
     manifest = spark.read.parquet(f"{path.rstrip('/')}/manifest")
     files = manifest.count()
 
