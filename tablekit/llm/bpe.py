@@ -34,7 +34,7 @@ SYMBOLS = ("letter", "number", "other", "space", "blank_end", "space_end", "shor
 LETTERS, NUMBERS, OTHERS, SPACES, LEAD, DONE, ONE_MORE, TWO_MORE = range(8)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 BLOCK = 256
-KEPT_PIECES = 500_000
+KEPT_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
