@@ -274,7 +274,7 @@ def family_links(families: DataFrame, percent: int, block: int) -> DataFrame:
         """Links between the ``asked`` sets, in packs of bounded size, and all sets of their family."""
         columns = ["family", "block", "pack", "set_id", "size", "tokens", "asked"]
         asked = asked.withColumn("pack", F.pmod(F.xxhash64("set_id", F.lit(1)), packs).cast("int")).withColumn("asked", F.lit(True))
-        groups = asked.select("family", "pack").distinct()
+        groups = stage(asked.select("family", "pack").distinct(), "packs")  # a table, so that Spark can split the join on a family
         rows = large.join(groups, "family").withColumn("asked", F.lit(False)).select(columns)
         asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         return rows.union(asked.select(columns)).groupBy("family", "block", "pack").applyInArrow(link, "a long, b long")
