@@ -74,18 +74,17 @@ def test_name_search_hides_bare_descendants(spark):
 names = st.text(alphabet="ab.[]!*?-/\\^&\n", max_size=6)
 
 
-@settings(max_examples=150, deadline=None)
-@given(pattern=st.text(alphabet="ab.[]!*?-^&", max_size=6), value=names)
-def test_glob_matches_fnmatch(pattern, value):
-    import re
-
-    java = glob_to_regex(pattern)
-    py = java.replace("\\A", "^").replace("\\z", r"\Z")
-    try:
-        ours = re.search(py, value) is not None
-    except re.error:
-        return
-    assert ours == fnmatch.fnmatchcase(value, pattern), (pattern, value, java)
+globs = st.text(alphabet="ab.[]!*?-^&", max_size=6)
+
+
+@settings(max_examples=8, deadline=None)
+@given(cases=st.lists(st.tuples(globs, names), min_size=300, max_size=600))
+def test_glob_matches_fnmatch(spark, cases):
+    cases += [("[b-a]", "a"), ("[b-a]", ""), ("x[!b-a]", "xa"), ("[]-a]", "^"), ("[a-]", "-"), ("[!]", "[!]"), ("[a-b-]", "-")]
+    rows = [(pattern, value, glob_to_regex(pattern)) for pattern, value in cases]
+    df = spark.createDataFrame(rows, "pattern string, value string, regex string").withColumn("hit", F.expr("value rlike regex"))
+    for r in df.collect():
+        assert r.hit == fnmatch.fnmatchcase(r.value, r.pattern), r
 
 
 def test_glob_cases_on_spark(spark):
