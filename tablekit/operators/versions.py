@@ -46,11 +46,11 @@ def files_at(log: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Returns (table_name, version, file_name) with ``version`` the version read.
     """
-    starts = version_starts(log).join(chosen, ["table_name", "version"])
-    files = log_files(log).withColumnRenamed("version", "_file_version")
-    joined = files.join(starts, "table_name")
-    in_range = (F.col("_file_version") >= F.col("start")) & (F.col("_file_version") <= F.col("version"))
-    return joined.where(in_range).select("table_name", "version", "file_name")
+    # The chosen version need not be in the log itself: a commit without files leaves no row.
+    upto = log.withColumnRenamed("version", "_file_version").join(chosen, "table_name").where("_file_version <= version")
+    start = upto.where("mode = 'overwrite'").groupBy("table_name").agg(F.max("_file_version").alias("_start"))
+    files = upto.join(start, "table_name", "left").where("_file_version >= coalesce(_start, 0)")
+    return files.select("table_name", "version", "file_name").distinct()
 
 
 def current_files(log: DataFrame) -> DataFrame:
@@ -91,10 +91,10 @@ def counts_per_version(log: DataFrame, rows: DataFrame) -> DataFrame:
                      "_files", "_rows")
     before = cum.select("table_name", F.col("version").alias("start"),
                         (F.col("_cf") - F.col("_files")).alias("_bf"), (F.col("_cr") - F.col("_rows")).alias("_br"))
-    with_start = cum.join(version_starts(log), ["table_name", "version"]).join(before, ["table_name", "start"])
+    with_start = cum.join(version_starts(log), ["table_name", "version"]).join(before, ["table_name", "start"], "left")
     return with_start.select("table_name", "version",
-                             (F.col("_cf") - F.col("_bf")).cast("long").alias("n_files"),
-                             (F.col("_cr") - F.col("_br")).cast("long").alias("n_rows"))
+                             (F.col("_cf") - F.coalesce("_bf", F.lit(0))).cast("long").alias("n_files"),
+                             (F.col("_cr") - F.coalesce("_br", F.lit(0))).cast("long").alias("n_rows"))
 
 
 def file_status(log: DataFrame, rows: DataFrame) -> DataFrame:
