@@ -4,7 +4,7 @@ Micro-batch sinks write each batch's result under ``<sink>/epoch=<id>`` with
 overwrite, so replaying a batch after a restart replaces its own output and
 never doubles it; the checkpoint records which input was processed, so nothing
 is lost either. Readers merge the epochs with an associative rule (latest
-wins for keyed tables, sums for additive counts), so results do not depend on
+wins for keyed tables, distinct rows for readings), so results do not depend on
 how input was cut into batches or in what order late data arrived.
 """
 
@@ -102,9 +102,8 @@ def read_merged(spark: SparkSession, root: str, name: str, schema: str, keys: li
 def compact(spark: SparkSession, root: str, name: str, schema: str, keys: list[str], order: list[str]) -> int | None:
     """Merge the base and the epochs written so far into a new base ``<name>_compacted/upto=<epoch>``.
 
-    For keyed sinks whose rows are merged latest-wins (the rate winners and the
-    usage reports); additive sinks such as the hourly partials are summed by
-    their readers instead.
+    For keyed sinks whose rows are merged latest-wins: the rate winners, the usage
+    reports and the load readings.
 
     The base keeps every column of ``schema``, one row per key. Readers switch
     to it only once its ``_SUCCESS`` marker exists and then read just the later
@@ -221,51 +220,48 @@ def usage_stream_cost_totals(spark: SparkSession, data_dir: str, sink_root: str
 
 # --------------------------------------------------------------------------- load readings → hourly load
 
-HOURLY_SCHEMA = "service_id bigint, window_start timestamp, n_readings bigint, total_demand double"
+READING_SCHEMA = "reading_id bigint, service_id bigint, window_start timestamp, demand double"
 
 
-def start_hourly_load_stream(readings: DataFrame, sink_root: str, checkpoint: str, dedupe_delay: str = "2 days",
+def start_hourly_load_stream(readings: DataFrame, sink_root: str, checkpoint: str,
                              available_now: bool = True, processing_time: str = "1 minute") -> StreamingQuery:
-    """Readings per service and clock hour of ``ts``, late readings in their own hour, repeats once.
-
-    Repeated deliveries of a reading are identical, so they share
-    ``received_at``; deduplicating within a watermark on ``received_at`` keeps
-    that state bounded by the delay. Readings must arrive in ``received_at``
-    order up to ``dedupe_delay``: a file delivered later than that behind
-    newer ones would count as late and be dropped. Counts and demand sums are additive, so
-    each micro-batch writes its own per-hour partials and readers add them up:
-    no per-hour state is kept, however late a reading arrives. Demands are
-    whole numbers, so the sums are exact in any order.
+    """Collect each distinct reading with its service, clock hour of ``ts`` and demand.
+
+    A reading may arrive at any time and more than once. Each micro-batch writes
+    its own distinct readings, and readers drop the copies that other batches
+    hold, so nothing counts as too late and no state is kept between batches.
     """
-    deduped = readings.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["reading_id"])
-    labelled = deduped.select("service_id", load_plan.hour_start("ts").alias("window_start"),
-                              load_plan.capacity_demand(F.col("signal")).alias("demand"))
+    labelled = readings.select("reading_id", "service_id", load_plan.hour_start("ts").alias("window_start"),
+                               load_plan.capacity_demand(F.col("signal")).alias("demand"))
     write = epoch_sink(sink_root)
 
     def per_batch(batch: DataFrame, epoch_id: int) -> None:
-        partial = batch.groupBy("service_id", "window_start").agg(
-            F.count(F.lit(1)).alias("n_readings"), F.sum("demand").alias("total_demand"))
-        write("hours", partial, epoch_id)
+        write("readings", batch.distinct(), epoch_id)
 
     writer = labelled.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(per_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
+def compact_readings(spark: SparkSession, sink_root: str) -> int | None:
+    """Fold the readings written so far into one base without copies (see ``compact``)."""
+    return compact(spark, sink_root, "readings", READING_SCHEMA, ["reading_id"], ["window_start"])
+
+
 def current_hourly_load(spark: SparkSession, sink_root: str) -> DataFrame:
-    """Readings and total demand per service and hour, summed over every batch written so far."""
-    parts = read_epochs(spark, sink_root, "hours", HOURLY_SCHEMA)
-    return parts.groupBy("service_id", "window_start").agg(
-        F.sum("n_readings").cast("long").alias("n_readings"), F.sum("total_demand").alias("total_demand"))
+    """Distinct readings and total demand per service and hour, over every batch written so far."""
+    readings = _base_and_epochs(spark, sink_root, "readings", READING_SCHEMA).distinct()
+    return readings.groupBy("service_id", "window_start").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.sum("demand").alias("total_demand"))
 
 
 def service_hourly_load(spark: SparkSession, data_dir: str, sink_root: str | None = None,
-                        checkpoint: str | None = None, dedupe_delay: str = "2 days") -> DataFrame:
+                        checkpoint: str | None = None) -> DataFrame:
     """Per service and clock hour, distinct readings and total demand, from readings read as a stream."""
     sink_root = sink_root or fresh_path(spark, "load-stream")
     checkpoint = checkpoint or f"{sink_root}/_checkpoint"
     readings = stream_parquet(spark, f"{data_dir.rstrip('/')}/load_readings.parquet")
-    run_until_caught_up(start_hourly_load_stream(readings, sink_root, checkpoint, dedupe_delay))
+    run_until_caught_up(start_hourly_load_stream(readings, sink_root, checkpoint))
     return current_hourly_load(spark, sink_root)
 
 

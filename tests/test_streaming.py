@@ -77,18 +77,20 @@ def test_hourly_load_over_several_batches(spark, odd_dir, tmp_path):
     micros = readings.withColumn("_r", F.unix_micros("received_at"))
     cuts = micros.approxQuantile("_r", [0.25, 0.5, 0.75], 0.0)
     edges = [None, *cuts, None]
-    for lo, hi in zip(edges, edges[1:]):
+    ranges = list(zip(edges, edges[1:]))
+    for lo, hi in [ranges[0], *ranges[2:], ranges[1]]:  # the second file is delivered last
         part = micros
         if lo is not None:
             part = part.where(F.col("_r") > lo)
         if hi is not None:
             part = part.where(F.col("_r") <= hi)
-        # delivered one file after another, in arrival order
         part.drop("_r").coalesce(1).write.mode("append").parquet(src)
     sink = _fresh(tmp_path, "sink")
     stream = streams.stream_parquet(spark, src, max_files_per_trigger=1)
     streams.run_until_caught_up(streams.start_hourly_load_stream(stream, sink, f"{sink}/_ck"))
-    assert len([d for d in os.listdir(f"{sink}/hours") if d.startswith("epoch=")]) > 1
+    assert len([d for d in os.listdir(f"{sink}/readings") if d.startswith("epoch=")]) > 1
+    assert_same_rows(streams.current_hourly_load(spark, sink), odd_dir, streams.SERVICE_HOURLY_LOAD_SQL)
+    assert streams.compact_readings(spark, sink) is not None
     assert_same_rows(streams.current_hourly_load(spark, sink), odd_dir, streams.SERVICE_HOURLY_LOAD_SQL)
 
 
