@@ -14,7 +14,9 @@ def to_int(text: Column) -> Column:
 
     '12.7' gives 12 and '1e3' gives 1000; values outside the integer range give NULL.
     """
-    return text.try_cast("decimal(38,10)").try_cast("int")
+    # Casting to a decimal rounds, so digits that would not fit are cut off first.
+    cut = F.regexp_replace(text, r"^(\s*[+-]?\d*\.\d{20})\d+(\s*)$", "$1$2")
+    return cut.try_cast("decimal(38,20)").try_cast("int")
 
 
 def to_decimal(text: Column, precision: int = 18, scale: int = 6) -> Column:

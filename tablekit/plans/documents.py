@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tablekit.functions.globs import glob_match, required_literal
 from tablekit.functions.text import lines, words
 from tablekit.operators.distinct import apply_per_distinct
-from tablekit.operators.partitioning import spread
 from tablekit.sources.tables import read_named
 
 
@@ -40,7 +39,7 @@ def text_word_stats(texts: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_named(spark, data_dir, "documents").select("doc_id", "text"))
+    return read_named(spark, data_dir, "documents").select("doc_id", "text")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

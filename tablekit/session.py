@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,23 +37,19 @@ WORK_DIR_KEY = "spark.tablekit.workDir"
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh folder of its own (registered as the context's checkpoint
-    folder), since a machine-local folder would not be visible to executors on
-    other hosts.
+    It is the cluster's ``spark.checkpoint.dir``. A session without one gets a
+    fresh folder of its own in its warehouse, which all executors share as well,
+    and which is registered as the context's checkpoint folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
-    if configured:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(configured)
-        return configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="tablekit-")
-    sc.setCheckpointDir(local)
-    spark.conf.set(WORK_DIR_KEY, local)
-    return local
+    if not configured:
+        warehouse = re.sub("^file:/+", "file:///", spark.conf.get("spark.sql.warehouse.dir"))
+        configured = f"{warehouse.rstrip('/')}/tablekit-{uuid.uuid4().hex[:12]}"
+        spark.conf.set(WORK_DIR_KEY, configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
