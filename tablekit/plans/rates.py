@@ -18,7 +18,9 @@ Each ``*_SQL`` constant states the same result in SQL over tables named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,8 +45,11 @@ from tablekit.sources.tables import read_named
 KEYS = ["RateDate", "Country"]
 WINNER_ORDER = ["loaded_at", "source_file", "line_no"]
 DELIVERY = ["source_file", "loaded_at"]
+RAW_COLUMNS = ["Date", "Country", "Value"]
 VALUE_TYPE = T.DecimalType(18, 6)
 
+log = logging.getLogger(__name__)
+
 
 # --------------------------------------------------------------------------- cleaning
 
@@ -95,11 +100,80 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_named(spark, data_dir, "daily_rates"), read_named(spark, data_dir, "rate_feed")
 
 
+def load_and_publish(stored: DataFrame, lines: DataFrame, root: str, rejected: DataFrame | None = None) -> DataFrame:
+    """Load delivered lines into the stored rates and publish the table below ``root``.
+
+    Writes ``quarantine`` (unusable lines with their reason, plus ``rejected`` ones of the same columns),
+    stages the winning value of every key, and publishes the loaded table as the next snapshot of ``rates``.
+    Logs how many rows were inserted, updated and kept, and returns the published rows with their action.
+
+    ``stored`` is only read, and a snapshot counts once it is complete, so after a stop half way the same
+    call ends in the same table.
+    """
+    spark = stored.sparkSession
+    quarantine = quarantine_rate_lines(lines)
+    quarantine = quarantine if rejected is None else quarantine.unionByName(rejected)
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    winning_rates(clean_rate_lines(lines)).write.mode("overwrite").parquet(f"{root}/winners")
+    winners = spark.read.parquet(f"{root}/winners")
+    number = write_snapshot(upsert(stored.select(*KEYS, "Value"), winners, KEYS, ["Value"], "action", check_unique=False), f"{root}/rates")
+    loaded = read_snapshot(spark, f"{root}/rates", number)
+    counts = {r["action"]: r["count"] for r in loaded.groupBy("action").count().collect()}
+    log.info("rates snapshot %d: %d inserted, %d updated, %d kept", number, *(counts.get(a, 0) for a in ("insert", "update", "keep")))
+    return loaded
+
+
+# --------------------------------------------------------------------------- delivered files
+
+# A field after its comma: quoted, with doubled quotes inside, or plain.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line; empty ones are NULL."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    plain = lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.transform(raw, lambda f: F.nullif(plain(f), F.lit("")))
+
+
+def parse_rate_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines, rejected) of delivered CSV files, one file per row: path, modification_time, content.
+
+    Columns are found by their names in the file's first line, in any order. Files that are empty, not
+    UTF-8 or lack a column are rejected whole, and so are lines with more or fewer fields than the first
+    line. A leading byte-order mark and empty lines don't count.
+    """
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
+    rows = F.filter(F.split(text, "\r?\n"), lambda line: line != "")
+    opened = files.select(F.col("path").alias("source_file"), F.col("modification_time").alias("loaded_at"), text.alias("text"), rows.alias("rows"))
+    opened = opened.withColumn("names", _fields(F.get("rows", F.lit(0))))
+    lacks = F.lit(False)
+    for name in RAW_COLUMNS:
+        lacks = lacks | F.coalesce(F.array_position("names", name) == 0, F.lit(True))
+    opened = opened.withColumn("reason", F.when(F.col("text").isNull(), "not_utf8").when(F.size("rows") == 0, "empty_file").when(lacks, "missing_column"))
+    lines = opened.where("reason is null").select("source_file", "loaded_at", "names", F.posexplode("rows").alias("at", "line")).where("at > 0")
+    lines = lines.withColumn("fields", _fields(F.col("line"))).withColumn("line_no", F.col("at") + 1)
+    fits = F.size("fields") == F.size("names")
+    values = [F.get("fields", (F.array_position("names", name) - 1).cast("int")).alias(name) for name in RAW_COLUMNS]
+    whole_files = opened.where("reason is not null").select("source_file", F.lit(0).alias("line_no"), "loaded_at", "reason")
+    bad_lines = lines.where(~fits).select("source_file", "line_no", "loaded_at", F.lit("field_count").alias("reason"))
+    rejected = whole_files.union(bad_lines).select("source_file", "line_no", "loaded_at", *(F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS), "reason")
+    return lines.where(fits).select("source_file", "line_no", "loaded_at", *values), rejected
+
+
 # --------------------------------------------------------------------------- jobs
 
+def rate_feed_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rate table after loading the delivered CSV files, each row tagged insert, update or keep."""
+    lines, rejected = parse_rate_files(read_named(spark, data_dir, "rate_files"))
+    return load_and_publish(read_named(spark, data_dir, "daily_rates"), lines, fresh_path(spark, "rate-files-load"), rejected)
+
+
 def rate_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, usable feed lines; repeats kept, unusable lines left to the quarantine."""
-    return clean_rate_lines(read_named(spark, data_dir, "rate_feed"))
+    """Typed, usable feed lines, repeats kept; unusable lines are written to a quarantine table."""
+    feed = read_named(spark, data_dir, "rate_feed")
+    quarantine_rate_lines(feed).write.parquet(fresh_path(spark, "rate-quarantine"))
+    return clean_rate_lines(feed)
 
 
 def rate_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +184,7 @@ def rate_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rate table after loading the feed, each row tagged insert, update or keep."""
     stored, feed = _tables(spark, data_dir)
-    return load_rates(stored, feed)
+    return load_and_publish(stored, feed, fresh_path(spark, "rate-load"))
 
 
 def rate_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,64 @@ def test_hand_made_upsert(spark):
                    ("C", "3.000000", "keep"), ("D", "0.000000", "insert")]
     again = rates.load_rates(rates.load_rates(stored, feed, action=None), feed)
     assert sorted((r.Country or "", str(r.Value)) for r in again.collect()) == [(c, v) for c, v, _ in got]
+
+
+def _feed(spark, rows):
+    import datetime as dt
+
+    made = [(f"{name}.csv", i, day, country, value, dt.datetime(2021, 1, loaded)) for i, (name, loaded, day, country, value) in enumerate(rows)]
+    return spark.createDataFrame(made, "source_file string, line_no int, Date string, Country string, Value string, loaded_at timestamp")
+
+
+def test_load_leaves_a_table_and_a_quarantine(spark, tmp_path, caplog):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tablekit.sources.snapshots import read_snapshot
+
+    stored = spark.createDataFrame([(dt.date(2020, 1, 1), "A", Decimal(1)), (dt.date(2020, 1, 1), "C", None)],
+                                   "RateDate date, Country string, Value decimal(18,6)")
+    # made-up feed lines for the test
+    feed = _feed(spark, [("a", 1, "2020-01-01", "A", "5"), ("b", 2, "2020-01-01", "A", "7"), ("b", 2, "2020-01-02", "B", "NA"), ("b", 2, "2020/01/02", "B", "1"), ("b", 2, "", "B", "1")])
+    root = str(tmp_path / "load")
+    # what a run that stopped half way leaves behind: staged winners and a snapshot without its marker
+    spark.range(3).write.parquet(f"{root}/winners")
+    spark.range(3).write.parquet(f"{root}/rates/snapshot_id=0")
+    (tmp_path / "load" / "rates" / "snapshot_id=0" / "_SUCCESS").unlink()
+    with caplog.at_level("INFO"):
+        loaded = rates.load_and_publish(stored, feed, root)
+    expected = [("2020-01-01", "A", "7.000000", "update"), ("2020-01-01", "C", "None", "keep"), ("2020-01-02", "B", "0.000000", "insert")]
+    assert sorted((str(r.RateDate), r.Country, str(r.Value), r.action) for r in loaded.collect()) == expected
+    assert read_snapshot(spark, f"{root}/rates").count() == 3
+    assert sorted(r.reason for r in spark.read.parquet(f"{root}/quarantine").collect()) == ["bad_date", "missing_date"]
+    assert "1 inserted, 1 updated, 1 kept" in caplog.text
+
+
+def test_delivered_files_by_header_name(spark):
+    import datetime as dt
+
+    # made-up files, some of them damaged on purpose
+    contents = {
+        "a": b"\xef\xbb\xbfDate,Country,Value\r\n2020-01-01,\"A, \"\"b\"\"\",1\r\n\r\n2020-01-02,,\r\n",
+        "b": "Unit,Value,Country,Date\nx,2,É,2020-01-03\nx,2,C\nx,2,C,2020-01-03,".encode(),
+        "c": b"", "d": b"Date,Country,Amount\n2020-01-01,A,1", "e": b"Date,Country,Value\n\xff,A,1", "f": b"Date,Country,Value",
+    }
+    files = spark.createDataFrame([(p, dt.datetime(2021, 1, 1), c) for p, c in contents.items()], "path string, modification_time timestamp, content binary")
+    lines, rejected = rates.parse_rate_files(files)
+    assert sorted((r.source_file, r.Date, r.Country, r.Value) for r in lines.collect()) == [
+        ("a", "2020-01-01", 'A, "b"', "1"), ("a", "2020-01-02", None, None), ("b", "2020-01-03", "É", "2")]
+    assert sorted((r.source_file, r.reason) for r in rejected.collect()) == [
+        ("b", "field_count"), ("b", "field_count"), ("c", "empty_file"), ("d", "missing_column"), ("e", "not_utf8")]
+
+
+def test_delivered_files_load(spark, odd_dir):
+    loaded = rates.rate_feed_csv_upsert(spark, odd_dir)
+    stored = spark.read.parquet(f"{odd_dir}/daily_rates.parquet")
+    assert loaded.where("action <> 'insert'").count() == stored.count()
+    assert loaded.where("action = 'insert'").count() > 0 and loaded.where("action = 'update'").count() > 0
+
+
+def test_deliveries_one_by_one_end_in_the_loaded_table(spark, small_dir):
+    feed, stored = spark.read.parquet(f"{small_dir}/rate_feed.parquet"), spark.read.parquet(f"{small_dir}/daily_rates.parquet")
+    counts = rates.rate_feed_daily_loads(spark, small_dir).agg({"n_inserts": "sum"}).first()[0]
+    assert counts == rates.load_rates(stored, feed).where("action = 'insert'").count()

@@ -43,3 +43,21 @@ def test_overwrite_hides_earlier_versions(spark):
     assert counts == [("t", 0, 1, 1), ("t", 1, 2, 1), ("t", 2, 1, 1), ("t", 3, 2, 2)]
     asof1 = sorted(r.file_name for r in v.files_as_of(log, 1).collect())
     assert asof1 == ["t/a", "t/b"]
+
+
+def test_versions_without_a_log_row(spark):
+    import datetime as dt
+
+    from tablekit.operators import versions
+
+    day = dt.datetime(2022, 1, 1)
+    rows = [("t", 0, "append", "t/a"), ("t", 2, "overwrite", "t/b"), ("t", 5, "append", "t/c"), ("u", 1, "append", "u/a")]
+    log = spark.createDataFrame([(*r, day) for r in rows], "table_name string, version long, mode string, file_name string, committed_at timestamp")
+    at = lambda v: sorted((r.table_name, r.version, r.file_name) for r in versions.files_as_of(log, v).collect())
+    assert at(0) == [("t", 0, "t/a")]
+    assert at(1) == [("t", 1, "t/a"), ("u", 1, "u/a")]
+    assert at(4) == [("t", 4, "t/b"), ("u", 1, "u/a")]
+    assert at(9) == [("t", 5, "t/b"), ("t", 5, "t/c"), ("u", 1, "u/a")]
+    data = spark.createDataFrame([("u/a", 0), ("t/a", 0), ("t/c", 0)], "file_name string, row_no long")
+    counts = {(r.table_name, r.version): (r.n_files, r.n_rows) for r in versions.counts_per_version(log, data).collect()}
+    assert counts == {("t", 0): (1, 1), ("t", 2): (1, 0), ("t", 5): (2, 1), ("u", 1): (1, 1)}
