@@ -20,8 +20,3 @@ def parse_iso_day(text: Column) -> Column:
 def year_of_iso_day(text: Column) -> Column:
     """Calendar year of a ``yyyy-MM-dd`` text, NULL when it is not a real day."""
     return F.year(parse_iso_day(text))
-
-
-def format_compact(day: Column) -> Column:
-    """A date as 8-digit ``yyyyMMdd`` text."""
-    return F.date_format(day, "yyyyMMdd")

@@ -145,9 +145,3 @@ def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str], values: S
     if action:
         inserted = inserted.withColumn(action, F.lit("insert"))
     return updated.unionByName(inserted)
-
-
-def change_counts(upserted: DataFrame, action: str = "action") -> dict[str, int]:
-    """Counts of inserts, updates and kept rows in an upsert result (one small aggregation)."""
-    counts = {r[action]: r["n"] for r in upserted.groupBy(action).agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {k: int(counts.get(k, 0)) for k in ("insert", "update", "keep")}

@@ -95,11 +95,6 @@ class TreeClassifierJob:
         decoder = IndexToString(inputCol="prediction_code", outputCol=self.prediction, labels=list(labels))
         return PipelineModel(stages=[*fitted.stages, decoder])
 
-    @staticmethod
-    def score(model: PipelineModel, df: DataFrame, keep: Sequence[str], prediction: str) -> DataFrame:
-        """The prediction beside the kept input columns."""
-        return model.transform(df).select(*keep[:1], prediction, *keep[1:])
-
 
 def fit_or_load(fit, path: str, reuse: bool = False) -> PipelineModel:
     """Load the model saved at ``path`` when ``reuse`` is set; otherwise fit it and save it, overwriting."""

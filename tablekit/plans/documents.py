@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.globs import glob_match, required_literal
 from tablekit.functions.text import lines, words
 from tablekit.operators.distinct import apply_per_distinct
+from tablekit.session import fresh_path
 from tablekit.sources.tables import read_named
 
 
@@ -69,9 +70,12 @@ def frequent_words_approx(spark: SparkSession, data_dir: str, support: float = 0
 
     Counts are exact (a partially aggregated count per word), so the list has
     no false positives or misses and every estimate has zero error; the total
-    is one scalar aggregate over the per-word counts.
+    is one scalar aggregate over the per-word counts, which are written once
+    and read for both.
     """
-    counts = corpus_word_counts(_docs(spark, data_dir))
+    path = fresh_path(spark, "word-counts")
+    corpus_word_counts(_docs(spark, data_dir)).write.parquet(path)
+    counts = spark.read.parquet(path)
     total = counts.agg(F.sum("n").alias("total")).first()["total"] or 0
     return counts.where(F.col("n") >= F.lit(support * total)).select("word", "n")
 

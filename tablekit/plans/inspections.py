@@ -171,9 +171,20 @@ def train_inspection_model(features: DataFrame, model_path: str, reuse: bool = F
     return InspectionModelRun(model, train, test, predictions, model_path, export_path)
 
 
+def _model_path(spark: SparkSession, reuse: bool) -> str:
+    """Where a job without a ``model_path`` saves its model; with ``reuse`` the path last given out in this session."""
+    key = "spark.tablekit.inspectionModel"
+    path = spark.conf.get(key, None) if reuse else None
+    if path is None:
+        path = fresh_path(spark, "inspection-model")
+        spark.conf.set(key, path)
+    return path
+
+
 def _staged_features(spark: SparkSession, data_dir: str, make: str, model: str) -> DataFrame:
+    # One cohort is read once, so the copy isn't clustered: a model with many tests stays spread over tasks.
     staged_path = fresh_path(spark, "inspection-staging")
-    stage_inspections(read_named(spark, data_dir, "inspections"), staged_path)
+    with_year(read_named(spark, data_dir, "inspections").select(*TEXT_COLUMNS)).write.parquet(staged_path)
     return cohort_features(spark.read.parquet(staged_path), make, model)
 
 
@@ -307,7 +318,7 @@ def inspection_gbt_train_score(spark: SparkSession, data_dir: str, make: str = D
     export, the accuracy report and the returned rows all read that table.
     """
     features = _staged_features(spark, data_dir, make, model)
-    run = train_inspection_model(features, model_path or fresh_path(spark, "inspection-model"), reuse)
+    run = train_inspection_model(features, model_path or _model_path(spark, reuse), reuse)
     scored_path = fresh_path(spark, "inspection-scores")
     run.predictions.write.parquet(scored_path)
     predictions = spark.read.parquet(scored_path)
@@ -330,7 +341,7 @@ def model_round_trip(spark: SparkSession, data_dir: str, reuse: bool = False,
                      model_path: str | None = None) -> DataFrame:
     """Predictions of the fitted model and of the same model saved and loaded back, per held-out test."""
     features = cohort_features(read_named(spark, data_dir, "inspections"))
-    path = model_path or fresh_path(spark, "inspection-model")
+    path = model_path or _model_path(spark, reuse)
     run = train_inspection_model(features, path, reuse)
     loaded = PipelineModel.load(path)
     fitted = run.predictions.select("test_id", *FEATURES, "test_result",

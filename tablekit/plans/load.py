@@ -54,6 +54,14 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_capacity(distinct_readings(read_named(spark, data_dir, "load_readings")))
 
 
+def _staged_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled readings with a signal, written once for the several passes of training and scoring."""
+    readings = distinct_readings(read_named(spark, data_dir, "load_readings").select("reading_id", "ts", "signal"))
+    path = fresh_path(spark, "capacity-labels")
+    label_capacity(readings.where(F.col("signal").isNotNull())).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --------------------------------------------------------------------------- jobs
 
 def capacity_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +105,7 @@ def capacity_forest_train_score(spark: SparkSession, data_dir: str, test_share:
     The held-out readings are scored once into a table in the work folder; the
     accuracy report and the returned rows read that table.
     """
-    rows = _labelled(spark, data_dir).where(F.col("signal").isNotNull())
+    rows = _staged_labels(spark, data_dir)
     train, test = split(rows, "reading_id", test_share, seed)
     model = train_capacity_forest(train)
     scored_path = fresh_path(spark, "capacity-scores")
@@ -110,7 +118,7 @@ def capacity_forest_train_score(spark: SparkSession, data_dir: str, test_share:
 
 def capacity_fresh_score(spark: SparkSession, data_dir: str, cut: dt.datetime = FRESH_CUT) -> DataFrame:
     """Train on readings before ``cut`` and score the later, unseen period."""
-    rows = _labelled(spark, data_dir).where(F.col("signal").isNotNull())
+    rows = _staged_labels(spark, data_dir)
     cut_ts = F.lit(cut).cast("timestamp")
     model = train_capacity_forest(rows.where(F.col("ts") < cut_ts))
     return score_capacity(model, rows.where(F.col("ts") >= cut_ts))

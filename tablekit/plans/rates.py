@@ -231,33 +231,23 @@ def rate_feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_feed_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert and update counts of loading each delivery in turn onto the table the previous one left.
 
-    Deliveries are numbered in (loaded_at, source_file) order. A key of delivery
-    d is an update when the store or any earlier delivery holds it. Treating the
-    store as delivery 0, that is: d is greater than the first delivery holding
-    the key, which one grouped minimum per key decides for all deliveries at once.
+    Deliveries are taken in (loaded_at, source_file) order. A key is an insert of
+    the first delivery that holds it, unless the store has it; every other key of
+    a delivery is an update. So one grouped minimum per key decides for all
+    deliveries at once, and only the result per delivery is numbered.
     """
     stored, feed = _tables(spark, data_dir)
     tagged = tag_rate_lines(feed)
+    valid = F.col("reason").isNull()
     per = tagged.groupBy(*DELIVERY).agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-    )
-    seq = global_row_number(per, ["loaded_at", "source_file"], "load_seq")
-    seq = seq.withColumn("load_seq", F.col("load_seq").cast("int"))
-    keys = tagged.where(F.col("reason").isNull()).select(*DELIVERY, *KEYS).distinct()
-    keyed = keys.join(seq.select(*DELIVERY, "load_seq"), DELIVERY)
-    holders = keyed.select(*KEYS, "load_seq").unionByName(stored.select(*KEYS, F.lit(0).alias("load_seq")))
-    first = holders.groupBy(*KEYS).agg(F.min("load_seq").alias("first_seq"))
-    on = [keyed[k].eqNullSafe(first[k]) for k in KEYS]
-    tagged_keys = keyed.join(first, on[0] & on[1]).select(keyed["load_seq"], "first_seq")
-    counts = tagged_keys.groupBy("load_seq").agg(
-        F.count_if(F.col("load_seq") == F.col("first_seq")).alias("n_inserts"),
-        F.count_if(F.col("load_seq") > F.col("first_seq")).alias("n_updates"),
-    )
-    out = seq.join(counts, "load_seq", "left")
-    return out.select("load_seq", "source_file", "loaded_at", "n_lines", "n_rejected",
-                      F.coalesce("n_inserts", F.lit(0)).alias("n_inserts"),
-                      F.coalesce("n_updates", F.lit(0)).alias("n_updates"))
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(~valid).alias("n_rejected"),
+        F.countDistinct(F.when(valid, F.struct(*KEYS))).alias("n_keys"))
+    first = tagged.where(valid).groupBy(*KEYS).agg(F.min(F.struct("loaded_at", "source_file")).alias("first"))
+    inserts = new_keys(first, stored, KEYS).groupBy("first.loaded_at", "first.source_file").agg(F.count(F.lit(1)).alias("_new"))
+    counted = per.join(inserts, DELIVERY, "left").withColumn("n_inserts", F.coalesce("_new", F.lit(0)))
+    numbered = global_row_number(counted, ["loaded_at", "source_file"], "load_seq")
+    return numbered.select(F.col("load_seq").cast("int").alias("load_seq"), "source_file", "loaded_at", "n_lines", "n_rejected",
+                           "n_inserts", (F.col("n_keys") - F.col("n_inserts")).alias("n_updates"))
 
 
 def delivery_numbers(feed: DataFrame) -> DataFrame:

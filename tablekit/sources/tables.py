@@ -3,30 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of a data folder. Column pruning and filters reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def _same_uri(path):
-    """One spelling for URIs without an authority: 'file:///a' and 'file:/a' both become 'file:/a'."""
-    return F.regexp_replace(path, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
-
-
-def dataset_files(df: DataFrame) -> DataFrame:
-    """(file_path, n_rows) for every data file behind a file-based DataFrame, empty files with 0.
-
-    Rows are counted per file from the scan's ``_metadata`` column (a partial
-    aggregation); files that hold no rows come from the scan's file list, one
-    name per file.
-    """
-    spark = df.sparkSession
-    counted = df.select(_same_uri(F.col("_metadata.file_path")).alias("file_path")).groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_rows"))
-    listed = spark.createDataFrame([(p,) for p in df.inputFiles()], "file_path string")
-    listed = listed.select(_same_uri(F.col("file_path")).alias("file_path"))
-    return listed.join(counted, "file_path", "full").select(
-        "file_path", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))

@@ -39,15 +39,6 @@ def test_csv_folder_binds_by_header_and_rejects_unknown_layouts(spark, tmp_path)
         scan_csv_folder(spark, str(root), ["k", "a", "b"])
 
 
-def test_dataset_files_counts_rows_per_file(spark, tmp_path):
-    from tablekit.sources.tables import dataset_files
-
-    root = str(tmp_path / "ds")
-    spark.range(0, 10, numPartitions=2).write.parquet(root)
-    spark.range(0, 0).write.mode("append").parquet(root)
-    out = {r.file_path: r.n_rows for r in dataset_files(spark.read.parquet(root)).collect()}
-    assert sum(out.values()) == 10 and len(out) == len(spark.read.parquet(root).inputFiles())
-
 
 def test_inferred_csv_types(spark, tmp_path):
     from tablekit.sources.files import read_csv
