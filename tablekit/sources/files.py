@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +62,11 @@ def _arrow_can_open(path: str) -> bool:
         return False
 
 
+def _same_uri(path: Column) -> Column:
+    """One spelling for URIs without an authority: 'file:///a' and 'file:/a' both become 'file:/a'."""
+    return F.regexp_replace(path, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
+
+
 def csv_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """(file_path, header): the first line of every non-empty file under ``root``.
 
@@ -114,33 +118,27 @@ def scan_csv_folder(spark: SparkSession, root: str, columns: Sequence[str], wher
                     glob: str = "*.csv", null_value: str | None = None) -> DataFrame:
     """Read every CSV file under ``root`` binding columns by header name, with the file of origin.
 
-    Each file's header is read on its own (see :func:`csv_headers`), files are
-    grouped by header layout, and each group is read with a schema in its own
-    column order, validated against the header; the groups are then combined
-    by name. Files without a recognised header make the scan fail.
-    ``where`` is applied to the combined rows (and pushed into each CSV scan).
+    The lines of all files are read as text and meet their own file's header
+    (see :func:`csv_headers`), which says in what order their fields stand. The
+    driver only sees the different layouts. Files without a recognised header
+    make the scan fail. ``where`` is applied to the parsed rows. A field must
+    not hold a line break, and lines equal to the header are left out.
     """
-    wanted = sorted(columns)
-    per_layout: dict[str, list[str]] = {}
-    unknown = []
-    for row in csv_headers(spark, root, glob).collect():
-        header = row["header"] or ""
-        if sorted(header.split(",")) == wanted:
-            per_layout.setdefault(header, []).append(row["file_path"])
-        else:
-            unknown.append(row["file_path"])
+    headers = csv_headers(spark, root, glob).select(_same_uri(F.col("file_path")).alias("_file"), F.coalesce("header", F.lit("")).alias("_header"))
+    layouts = {r["_header"]: r["file"] for r in headers.groupBy("_header").agg(F.min("_file").alias("file")).collect()}
+    unknown = [file for header, file in layouts.items() if sorted(header.split(",")) != sorted(columns)]
     if unknown:
         raise ValueError(f"CSV files with an unknown layout: {unknown[:5]}")
-    frames = []
-    for header, paths in sorted(per_layout.items()):
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in header.split(",")])
-        extra = {"nullValue": null_value} if null_value is not None else {}
-        df = (read_csv(spark, paths, schema, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **extra)
-              .withColumn("file_path", F.col("_metadata.file_path"))
-              .withColumn("file_name", F.col("_metadata.file_name")))
-        frames.append(df.select(*columns, "file_path", "file_name"))
-    if not frames:
-        empty = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "file_path", "file_name"]])
-        return spark.createDataFrame([], empty)
-    combined = reduce(lambda a, b: a.unionByName(b), frames)
-    return combined.where(where) if where is not None else combined
+    names = [*columns, "file_path", "file_name"]
+    if not layouts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in names]))
+    text = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(root)
+            .select("value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name")))
+    lines = text.where("value <> ''").join(headers, _same_uri(F.col("file_path")) == F.col("_file")).where("value <> _header")
+    options = {"nullValue": null_value} if null_value is not None else {}
+    parsed = F.lit(None)
+    for header in sorted(layouts):
+        row = F.from_csv("value", ", ".join(f"`{c}` string" for c in header.split(",")), options)
+        parsed = F.when(F.col("_header") == header, F.struct(*(row[c].alias(c) for c in columns))).otherwise(parsed)
+    rows = lines.select(parsed.alias("_row"), "file_path", "file_name").select("_row.*", "file_path", "file_name")
+    return rows.where(where) if where is not None else rows
