@@ -3,7 +3,7 @@
 Bounded-space online best fit. Each task streams its documents once and keeps a fixed number of open
 sequences. Their free space is held in a bitset: bit f is set while some open sequence has f free
 tokens, so the tightest fit is the lowest set bit at or above a piece's length. When too many sequences
-are open, the fullest one closes. Nothing is shuffled, and memory doesn't depend on the input.
+are open, the fullest one closes. The pieces of one batch are placed from long to short. Nothing is shuffled, and memory doesn't depend on the input.
 """
 
 from __future__ import annotations
@@ -91,10 +91,10 @@ def pack_sequences(docs: DataFrame, vocabulary: str, size: int = 1024, end_id: i
                 start, end = 0, (len(ids) - 1) % size + 1
                 piece = 0
                 while start < len(ids):
-                    sequence, offset = bins.place(end - start)
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end]), sequence, offset))
+                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
                     piece, start, end = piece + 1, end, end + size
-            columns = list(zip(*rows)) or [()] * 7
+            rows.sort(key=lambda row: -row[3])  # long pieces first: short ones then fill the gaps
+            columns = list(zip(*(row + bins.place(row[3]) for row in rows))) or [()] * 7
             types = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
