@@ -28,8 +28,11 @@ def successive_ratio(df: DataFrame, value: str, by: Sequence[str], order: Sequen
         *[F.lag(F.col(src)).over(w).alias(alias) for src, alias in previous],
         prev.alias("_prev"), F.row_number().over(w).alias("_pos"),
     )
-    ratio = F.when(F.col("_prev") != 0, F.col("_value").cast("double") / F.col("_prev").cast("double"))
-    out = staged.where(F.col("_pos") > 1).withColumn("ratio", ratio)
-    return out.select(*by, *carry, *[alias for _, alias in previous], "ratio",
-                      round_even(F.col("ratio"), digits).alias(f"ratio_{digits}"),
-                      safe_log(F.col("ratio")).alias("log_ratio"))
+    out = staged.where(F.col("_pos") > 1)
+    return out.select(*by, *carry, *[alias for _, alias in previous], *ratio_columns(F.col("_value"), F.col("_prev"), digits))
+
+
+def ratio_columns(value: Column, previous: Column, digits: int = 4) -> list[Column]:
+    """``ratio``, ``ratio_<digits>`` and ``log_ratio`` of a value and the one before it."""
+    ratio = F.when(previous != 0, value.cast("double") / previous.cast("double"))
+    return [ratio.alias("ratio"), round_even(ratio, digits).alias(f"ratio_{digits}"), safe_log(ratio).alias("log_ratio")]

@@ -65,3 +65,26 @@ def running_total_before(df: DataFrame, by: Sequence[str], order: Sequence[str],
     carry = totals.select("_range", *by, F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_carry"))
     joined = local.join(carry, ["_range", *by])
     return joined.withColumn(name, F.col("_carry") + F.col("_local")).drop("_range", "_local", "_carry")
+
+
+def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "previous",
+                  ranges: int | None = None) -> DataFrame:
+    """Add the ``order`` columns of the row before each row of its ``by`` group, as a struct (NULL for the first).
+
+    Rows are range-partitioned on (by, order), so a group holding most rows spans many tasks. A range's
+    first row of a group takes its predecessor from the last row of the group's previous range; that table
+    has at most one row per range and group. Ascending order, NULL first; a NULL key is a group like any
+    other. ``ranges`` is as in ``running_total_before``.
+    """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_dir(df.sparkSession)
+    ranged = df.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    row = F.struct(*order)
+    local = ranged.withColumn("_before", F.lag(row).over(Window.partitionBy("_range", *by).orderBy(*order)))
+    last = ranged.groupBy("_range", *by).agg(F.max(row).alias("_last"))
+    carry = last.select(F.col("_range").alias("_of"), *[F.col(c).alias(f"_by_{c}") for c in by],
+                        F.lag("_last").over(Window.partitionBy(*by).orderBy("_range")).alias("_carry"))
+    same = F.col("_range") == F.col("_of")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return local.join(carry, same).select(*df.columns, F.coalesce("_before", "_carry").alias(name))

@@ -97,14 +97,21 @@ def counts_per_version(log: DataFrame, rows: DataFrame) -> DataFrame:
                              (F.col("_cr") - F.coalesce("_br", F.lit(0))).cast("long").alias("n_rows"))
 
 
+def committed_files(log: DataFrame) -> DataFrame:
+    """(file_name, current): every committed file, and whether its table's latest version includes it."""
+    start = log.where("mode = 'overwrite'").groupBy("table_name").agg(F.max("version").alias("_start"))
+    included = F.col("table_name").isNotNull() & (F.col("version") >= F.coalesce("_start", F.lit(0)))
+    return log.join(start, "table_name", "left").groupBy("file_name").agg(
+        F.max(F.coalesce(included, F.lit(False))).alias("current"))
+
+
 def file_status(log: DataFrame, rows: DataFrame) -> DataFrame:
-    """Every file named by the log or the rows: (table_name, file_name, committed, current, n_rows)."""
-    named = log.select("file_name").unionByName(rows.select("file_name")).distinct()
-    committed = log_files(log).select("file_name", F.lit(True).alias("committed"))
-    current = current_files(log).select("file_name", F.lit(True).alias("current"))
-    counts = file_row_counts(rows)
-    out = named.join(committed, "file_name", "left").join(current, "file_name", "left").join(counts, "file_name", "left")
-    return out.select(table_of(F.col("file_name")).alias("table_name"), "file_name",
-                      F.coalesce("committed", F.lit(False)).alias("committed"),
-                      F.coalesce("current", F.lit(False)).alias("current"),
-                      F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+    """Every file named by the log or the rows: (table_name, file_name, committed, current, n_rows).
+
+    Log entries and data rows are added up in one aggregation per file, so each is read and shuffled once.
+    """
+    logged = committed_files(log).select("file_name", F.lit(True).alias("committed"), "current", F.lit(0).alias("n"))
+    stored = rows.select("file_name", F.lit(False).alias("committed"), F.lit(False).alias("current"), F.lit(1).alias("n"))
+    return logged.union(stored).groupBy("file_name").agg(
+        F.max("committed").alias("committed"), F.max("current").alias("current"), F.sum("n").alias("n_rows"),
+    ).select(table_of(F.col("file_name")).alias("table_name"), "file_name", "committed", "current", "n_rows")

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tablekit.functions.dates import parse_iso_day
 from tablekit.functions.numbers import to_decimal
 from tablekit.operators.clean import LabeledColumn, fill_missing, rename, select_labeled
-from tablekit.operators.growth import successive_ratio
+from tablekit.operators.growth import ratio_columns
 from tablekit.operators.merge import (
     apply_updates,
     classify_changes,
@@ -36,7 +36,7 @@ from tablekit.operators.merge import (
     new_keys,
     upsert,
 )
-from tablekit.operators.ranking import global_row_number, head
+from tablekit.operators.ranking import global_row_number, head, with_previous
 from tablekit.session import fresh_path
 from tablekit.sources.files import NULL_MARKER, scan_csv_folder
 from tablekit.sources.snapshots import read_history, read_snapshot, write_snapshot
@@ -321,12 +321,12 @@ def latest_rate_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_growth(rates: DataFrame) -> DataFrame:
     """Per country, each stored value over the previous one (by day, then value with NULL first).
 
-    The window is keyed by country and each country holds at most a few rows per
-    calendar day, so a partition is bounded by the length of the series.
+    A country's series is spread over tasks by ranges of days, so a country with most of the rows is no hot spot.
     """
-    order = [F.col("RateDate").asc(), F.col("Value").asc_nulls_first()]
-    return successive_ratio(rates, "Value", ["Country"], order, carry=["RateDate", "Value"],
-                            previous=[("RateDate", "prev_date")])
+    rows = with_previous(rates.select("Country", "RateDate", "Value"), ["Country"], ["RateDate", "Value"])
+    return rows.where("previous is not null").select(
+        "Country", "RateDate", "Value", F.col("previous.RateDate").alias("prev_date"),
+        *ratio_columns(F.col("Value"), F.col("previous.Value")))
 
 
 def country_rate_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,7 @@ def versioned_table_as_of(spark: SparkSession, data_dir: str, version: int = 0)
 def versioned_table_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored data row, marked committed and current as the log says."""
     log, rows = _tables(spark, data_dir)
-    committed = v.log_files(log).select("file_name", F.lit(True).alias("committed"))
-    current = v.current_files(log).select("file_name", F.lit(True).alias("current"))
-    out = rows.join(committed, "file_name", "left").join(current, "file_name", "left")
+    out = rows.join(v.committed_files(log).withColumn("committed", F.lit(True)), "file_name", "left")
     return out.select(v.table_of(F.col("file_name")).alias("table_name"), "file_name", "row_no", "id", "payload",
                       F.coalesce("committed", F.lit(False)).alias("committed"),
                       F.coalesce("current", F.lit(False)).alias("current"))

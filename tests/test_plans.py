@@ -55,3 +55,10 @@ def test_hot_paths_run_in_generated_code(spark, small_dir, job):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in plan and "*(" in plan
+
+
+@pytest.mark.parametrize("job", [versioned.stale_file_report, versioned.versioned_table_raw_scan])
+def test_file_audits_read_data_rows_once(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    relations = [line for line in plan.splitlines() if "Relation [" in line]
+    assert len(relations) == 3  # the log twice, the data rows once

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tablekit.operators.merge import upsert
-from tablekit.operators.ranking import running_total_before
+from tablekit.operators.ranking import running_total_before, with_previous
 from tablekit.plans import rates
 
 
@@ -44,3 +44,32 @@ def test_upsert_generic_hot_winner_side_is_one_row_per_key(spark):
     got = sorted((r.k, r.v, r.action) for r in upsert(stored, winners, ["k"], ["v"]).collect())
     assert got.count(("a", 9, "update")) == 500 and ("b", 2, "keep") in got and ("c", 3, "insert") in got
     assert len(got) == 502
+
+
+def test_previous_row_of_a_dominant_group(spark):
+    rows = [("big", i // 2, i % 3) for i in range(3000)] + [(None, i, None) for i in range(50)] + [("one", 1, 1)]
+    df = spark.createDataFrame(rows, "g string, k int, v int")
+    out = with_previous(df, ["g"], ["k", "v"], ranges=9)
+    by_group = {}
+    for r in sorted(rows, key=lambda r: (r[0] or "", r[1], r[2] or 0)):
+        by_group.setdefault(r[0], []).append(r[1:])
+    expected = [(g, *b, a) for g, series in by_group.items() for a, b in zip([None, *series], series)]
+    got = [(r.g, r.k, r.v, r.previous and tuple(r.previous)) for r in out.collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # these few rows would be put into one task again
+    try:
+        tasks = with_previous(df, ["g"], ["k", "v"], ranges=9).where("g = 'big'").select(F.spark_partition_id().alias("task"))
+        assert tasks.distinct().count() > 2
+    finally:
+        spark.conf.set(coalesce, before)
+
+
+def test_rate_growth_of_a_dominant_country(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [(day + dt.timedelta(days=i), "HOT", Decimal(i + 1)) for i in range(2000)] + [(day, "C", Decimal(1))]
+    rates_table = spark.createDataFrame(rows, "RateDate date, Country string, Value decimal(18,6)")
+    got = {r.RateDate: r for r in rates.rate_growth(rates_table).collect()}
+    assert len(got) == 1999 and day not in got
+    assert all(r.prev_date == d - dt.timedelta(days=1) and r.ratio == (i + 2) / (i + 1) for i, (d, r) in enumerate(sorted(got.items())))
