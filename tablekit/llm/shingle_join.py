@@ -52,19 +52,32 @@ def set_ids(sets: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.where(np.diff(places) > 0, mix(total[places[1:]] - total[places[:-1]]) | np.uint64(1), np.uint64(0)).view(np.int64)
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs: that width, then all lowest bytes, then the next ones."""
+    if not len(numbers):
+        return b""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    """The numbers of ``squeeze``."""
+    if not data:
+        return np.zeros(0, np.uint64)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :data[0]] = planes.T
+    return numbers.view("<u8").ravel()
+
+
 def pack(sorted_numbers: np.ndarray) -> bytes:
-    """Ascending 64-bit numbers as the bytes of their differences, lowest bytes first, then the next ones."""
-    steps = np.diff(sorted_numbers.astype(np.uint64), prepend=np.uint64(0))
-    width = (int(steps.max()).bit_length() + 7) // 8 if len(steps) else 0
-    return steps.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+    """Ascending 64-bit numbers as their differences."""
+    return squeeze(np.diff(sorted_numbers.astype(np.uint64), prepend=np.uint64(0)))
 
 
-def unpack(data: bytes, count: int) -> np.ndarray:
+def unpack(data: bytes) -> np.ndarray:
     """The numbers of ``pack``."""
-    planes = np.zeros((8, count), np.uint8)
-    if count:
-        planes[:len(data) // count] = np.frombuffer(data, np.uint8).reshape(-1, count)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+    return np.cumsum(unsqueeze(data), dtype=np.uint64)
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -91,15 +104,15 @@ def frequent_shingles(docs: DataFrame, size: int, total: int, parts: int) -> tup
         for batch in batches:
             upper, n = np.unique(shingle_sets(batch.column(0), size)[0] >> np.uint64(32), return_counts=True)
             cuts = _by_range(upper, 32, parts)
-            yield _rows([(k, 0, 0, pack(upper[a:b]), np.minimum(n[a:b], 65535).astype("<u2").tobytes(), None)
+            yield _rows([(k, 0, 0, pack(upper[a:b]), squeeze(n[a:b]), None)
                          for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, counts, held = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        seen, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for batch in batches:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                counts.append(np.frombuffer(b, "<u2").astype(np.int64))
-                seen.append(unpack(a, len(counts[-1])))
+                counts.append(unsqueeze(b).astype(np.int64))
+                seen.append(unpack(a))
         values, at = np.unique(np.concatenate(seen), return_inverse=True)
         n = np.bincount(at, np.concatenate(counts), len(values))
         keep = n >= least
@@ -139,10 +152,10 @@ def shared_sets(docs: DataFrame, size: int, percent: int, total: int, parts: int
             number += 1
             # What needs no counting goes through any task: which sets the batch has, and their frequent shingles.
             out = [(number % parts, number, 2, ids.tobytes(), np.diff(places).astype("<i4").tobytes(), None),
-                   (number % parts, number, 1, sets[often].tobytes(), own[often].tobytes(), (n[often] + (1 << 32)).tobytes())]
+                   (number % parts, number, 1, pack(sets[often]), squeeze(own[often]), squeeze(n[often] + (1 << 32)))]
             sets, own = sets[~often], own[~often]
             cuts = _by_range(sets, 64, parts)
-            yield _rows(out + [(k, number, 0, pack(sets[a:b]), own[a:b].tobytes(), None) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
+            yield _rows(out + [(k, number, 0, pack(sets[a:b]), squeeze(own[a:b]), None) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, owners, numbers = [], [], []
@@ -152,8 +165,8 @@ def shared_sets(docs: DataFrame, size: int, percent: int, total: int, parts: int
                 yield _rows(passed)
             for _, number, kind, a, b, _ in rows:
                 if not kind:
-                    owners.append(np.frombuffer(b, "<u2"))
-                    seen.append(unpack(a, len(owners[-1])))
+                    owners.append(unsqueeze(b).astype(np.uint16))
+                    seen.append(unpack(a))
                     numbers.append(number)
         if not seen:
             return
@@ -172,7 +185,7 @@ def shared_sets(docs: DataFrame, size: int, percent: int, total: int, parts: int
         for k, number in enumerate(numbers):
             rows = order[cuts[k]:cuts[k + 1]]
             if len(rows):
-                yield _rows([(number % parts, number, 1, tokens[rows].tobytes(), owner[rows].tobytes(), n[rows].astype("<i8").tobytes())])
+                yield _rows([(number % parts, number, 1, pack(tokens[rows]), squeeze(owner[rows]), squeeze(n[rows]))])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held = None, []
@@ -193,7 +206,8 @@ def shared_sets(docs: DataFrame, size: int, percent: int, total: int, parts: int
 def _alive(rows: list[tuple], percent: int) -> pa.RecordBatch:
     """The sets of one batch that hold enough shared shingles."""
     ids, sizes = next((np.frombuffer(a, np.int64), np.frombuffer(b, "<i4")) for _, kind, a, b, _ in rows if kind == 2)
-    tokens, own, n = (np.concatenate([np.frombuffer(r[k], kind) for r in rows if r[1] == 1]) for k, kind in ((2, np.uint64), (3, "<u2"), (4, "<i8")))
+    tokens, own, n = (np.concatenate([read(r[k]) for r in rows if r[1] == 1]) for k, read in ((2, unpack), (3, unsqueeze), (4, unsqueeze)))
+    own = own.astype(np.int64)
     order = np.lexsort((tokens, n, own))
     count = np.bincount(own, minlength=len(ids))
     ends = np.cumsum(count)

@@ -7,7 +7,7 @@ import pytest
 
 from tablekit.llm.components import connected_components
 from tablekit.llm.exact_dedup import directory, exact_duplicates
-from tablekit.llm.shingle_join import near_duplicates, pack, unpack
+from tablekit.llm.shingle_join import near_duplicates, pack, squeeze, unpack, unsqueeze
 
 ODD = [None, "", " \n\t", "one", "One two three", "one  two\tTHREE", "é x", "word " * 3000, "word " * 3000, "a b c d e", "a b c d e f"]
 
@@ -98,6 +98,8 @@ def test_components_are_the_smallest_reachable(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, 50: 50, 70: 50, 100: 50}
 
 
-def test_packed_numbers_round_trip():
-    for numbers in ([], [0], [5, 5, 1 << 63, (1 << 64) - 1]):
-        assert unpack(pack(np.array(numbers, np.uint64)), len(numbers)).tolist() == numbers
+@pytest.mark.parametrize("numbers", [[], [0], [5, 5, 1 << 63, (1 << 64) - 1], [1, 255, 256, 1 << 32, (1 << 64) - 1]])
+def test_packed_numbers_round_trip(numbers):
+    values = np.array(numbers, np.uint64)
+    assert unpack(pack(values)).tolist() == numbers
+    assert unsqueeze(squeeze(values[::-1])).tolist() == numbers[::-1]
