@@ -1,10 +1,9 @@
 """Dropping lines that recur across documents, also when some of their fields vary.
 
 Lines are parsed as log lines are, by a tree of fixed depth: the number of words, then the leading words.
-Words with a digit count as variable. Below a leaf, the line is cut into a few parts, and a part that
-differs from document to document is a variable field of the template, while one that many documents
-hold belongs to its fixed text. A line is dropped if most of its words are fixed text of a recurring
-template.
+Words with a digit count as variable. Below a leaf, a word that many documents hold at the same place
+belongs to the fixed text of a template, while one that differs from document to document is a variable
+field. A line is dropped if most of its words are fixed text of a recurring template.
 """
 
 from __future__ import annotations
@@ -19,10 +18,10 @@ from pyspark.sql import functions as F
 from tablekit.llm.columns import list_column, small_batches, stage, utf8
 from tablekit.llm.words import mix, word_hashes
 
-LEADING, PARTS = 3, 4
+LEADING = 3
 DIGITS = np.zeros(256, bool)
 DIGITS[48:58] = True
-LINE = "doc_id long, line long, leaf long, new_leaf int, parts array<long>, new_parts array<int>, words array<int>"
+LINE = "doc_id long, line long, leaf long, new_leaf int, words array<long>, new_words array<boolean>"
 
 
 def line_places(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -31,24 +30,18 @@ def line_places(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The lines with words of a batch: row, line hash, leaf, and per line its parts and their word counts."""
+    """The lines with words of a batch: row, line hash, leaf, and the words with the places where lines end in them."""
     data, rows = utf8(texts)
     lines = line_places(data, rows)
     words, places = word_hashes(data, lines, masked=DIGITS)
     count = np.diff(places)
+    full = np.flatnonzero(count)
     own = np.searchsorted(rows, lines[:-1], "right") - 1
-    line = np.repeat(np.arange(len(count)), count)
-    at = np.arange(len(words)) - places[line]
+    at = np.arange(len(words)) - places[np.repeat(np.arange(len(count)), count)]
     placed = mix(words + at.astype(np.uint64))
-    total = lambda values: np.add.reduceat(values, places[:-1][count > 0]) if len(words) else values
-    leaf = mix(total(np.where(at < LEADING, placed, np.uint64(0))) + count[count > 0].astype(np.uint64))
-    part = at * np.minimum(PARTS, count[line]) // np.maximum(count[line], 1)
-    first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (line[1:] != line[:-1])])) if len(words) else np.zeros(0, int)
-    full = np.flatnonzero(count)
-    cut = np.add.reduceat(placed, first) if len(first) else placed
-    leaves = np.repeat(leaf, np.minimum(PARTS, count[full]))
-    return {"row": own[full], "line": mix(total(placed) ^ leaf), "leaf": leaf, "parts": mix(cut ^ leaves),
-            "ends": np.concatenate([[0], np.cumsum(np.minimum(PARTS, count[full]))]), "words": np.diff(np.append(first, len(words)))}
+    total = lambda values: np.add.reduceat(values, places[full]) if len(words) else values
+    leaf = mix(total(np.where(at < LEADING, placed, np.uint64(0))) + count[full].astype(np.uint64))
+    return {"row": own[full], "line": mix(total(placed) ^ leaf), "leaf": leaf, "words": words, "ends": np.concatenate([[0], np.cumsum(count[full])])}
 
 
 def _first_in_row(row: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -61,10 +54,22 @@ def _first_in_row(row: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
+def _new_words(found: dict[str, np.ndarray], new_leaf: np.ndarray) -> np.ndarray:
+    """Whether a word occurs for the first time in its row at its place below its leaf."""
+    row, leaf, words, ends = (found[k] for k in ("row", "leaf", "words", "ends"))
+    line = np.repeat(np.arange(len(row)), np.diff(ends))
+    in_row = mix(leaf + row.astype(np.uint64))
+    again = np.flatnonzero(np.isin(in_row, in_row[~new_leaf])[line])  # only lines that share a leaf can repeat a word
+    line = line[again]
+    new = np.ones(len(words), bool)
+    new[again] = _first_in_row(row[line], mix(words[again] + (again - ends[line]).astype(np.uint64)) ^ leaf[line])
+    return new
+
+
 def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6) -> DataFrame:
     """The documents without the lines whose template recurs in at least ``documents`` documents.
 
-    A template recurs with a line if parts with at least ``share`` of the line's words do. Returns every
+    A template recurs with a line if at least ``share`` of the line's words do at their places. Returns every
     row with its doc_id: text (the other lines, in order), n_lines and n_dropped. Lines without words stay.
     NULL texts stay NULL and have no lines; rows with a NULL or repeated doc_id count as documents of
     their own. An empty table gives no rows. Further columns of ``docs`` are left out.
@@ -75,22 +80,23 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = parse_lines(batch["text"])
-            once = _first_in_row(found["row"], found["line"])
-            new_part = _first_in_row(np.repeat(found["row"], np.diff(found["ends"])), found["parts"]).astype(np.int32)
+            once, new_leaf = _first_in_row(found["row"], found["line"]), _first_in_row(found["row"], found["leaf"])
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].take(pa.array(found["row"])), pa.array(found["line"].view(np.int64)), pa.array(found["leaf"].view(np.int64)),
-                pa.array(_first_in_row(found["row"], found["leaf"]).astype(np.int32)), list_column(found["parts"].view(np.int64), found["ends"]),
-                list_column(new_part, found["ends"]), list_column(found["words"].astype(np.int32), found["ends"]),
-            ], ["doc_id", "line", "leaf", "new_leaf", "parts", "new_parts", "words"]).filter(pa.array(once))
+                pa.array(new_leaf.astype(np.int32)), list_column(found["words"].view(np.int64), found["ends"]),
+                list_column(_new_words(found, new_leaf), found["ends"]),
+            ], ["doc_id", "line", "leaf", "new_leaf", "words", "new_words"]).filter(pa.array(once))
 
     lines = stage(docs.mapInArrow(parse, LINE), "lines")
     leaves = stage(lines.groupBy("leaf").agg(F.sum("new_leaf").alias("n")).where(F.col("n") >= documents).drop("n"), "leaves")
-    often = stage(lines.join(leaves, "leaf").select("doc_id", "line", F.explode(F.arrays_zip("parts", "new_parts", "words")).alias("p"))
-                  .select("doc_id", "line", "p.*"), "line-parts")
-    fixed = stage(often.groupBy("parts").agg(F.sum("new_parts").alias("n")).where(F.col("n") >= documents).drop("n"), "fixed-parts")
+    often = stage(lines.drop("new_leaf").join(leaves, "leaf"), "often-lines")
+    placed = often.select("leaf", F.posexplode(F.arrays_zip("words", "new_words")).alias("place", "w")).where("w.new_words")
+    fixed = placed.groupBy("leaf", "place", F.col("w.words").alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= documents)
+    fixed = stage(fixed.select("leaf", "place", "word", F.lit(1).alias("fixed")), "fixed-words")
     # A line's template is the same wherever it occurs, so each different line is judged once.
-    judged = often.groupBy("line", "parts").agg(F.first("words").alias("words")).join(fixed.withColumn("fixed", F.lit(1)), "parts", "left")
-    dropped = judged.groupBy("line").agg((F.sum(F.col("words") * F.coalesce("fixed", F.lit(0))) >= share * F.sum("words")).alias("drop"))
+    forms = often.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
+    judged = forms.select("line", "leaf", F.posexplode_outer("words").alias("place", "word")).join(fixed, ["leaf", "place", "word"], "left")
+    dropped = judged.groupBy("line").agg((F.count("fixed") >= share * F.count("word")).alias("drop"))
     dropped = stage(dropped.where("drop").select("line"), "dropped-lines")
     by_doc = often.select("doc_id", "line").join(dropped, "line").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     joined = docs.join(by_doc.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "text", "lines")

@@ -85,3 +85,10 @@ def test_recurring_lines_go_and_others_stay(spark):
         assert got[i].text == "\n".join([lines[0], lines[2], ""]) and (got[i].n_lines, got[i].n_dropped) == (4, 1)
     assert (got[50].text, got[51].text, got[52].n_dropped, got[None].n_dropped) == (None, "", 0, 1)
     assert drop_recurring_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_lines_go_with_changed_words_anywhere(spark):
+    fixed = "all texts of this board are free to copy for any use but sale and need a link".split()
+    changed = lambda i: " ".join(f"new{'abcd'[i]}" if k in (4 + i, 8 + i, 12 + i) else word for k, word in enumerate(fixed))
+    docs = spark.createDataFrame([(i, f"own{'abcd'[i]} text\n{changed(i)}") for i in range(4)], "doc_id long, text string")
+    assert sorted(r.text for r in drop_recurring_lines(docs).collect()) == ["owna text", "ownb text", "ownc text", "ownd text"]
