@@ -3,7 +3,8 @@
 Lines are parsed as log lines are, by a tree of fixed depth: the number of words, then the leading words.
 Words with a digit count as variable. Below a leaf, a word that many documents hold at the same place
 belongs to the fixed text of a template, while one that differs from document to document is a variable
-field. A line is dropped if most of its words are fixed text of a recurring template.
+field. A line is dropped if most of its words after the leading ones are fixed text of a recurring template;
+the leading words say nothing, since all lines of a leaf share them.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def line_places(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The lines with words of a batch: row, line hash, leaf, and the words with the places where lines end in them."""
+    """The lines with words of a batch: row, line hash, leaf, and the words after the leading ones with the places where lines end in them."""
     data, rows = utf8(texts)
     lines = line_places(data, rows)
     words, places = word_hashes(data, lines, masked=DIGITS)
@@ -41,7 +42,8 @@ def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
     placed = mix(words + at.astype(np.uint64))
     total = lambda values: np.add.reduceat(values, places[full]) if len(words) else values
     leaf = mix(total(np.where(at < LEADING, placed, np.uint64(0))) + count[full].astype(np.uint64))
-    return {"row": own[full], "line": mix(total(placed) ^ leaf), "leaf": leaf, "words": words, "ends": np.concatenate([[0], np.cumsum(count[full])])}
+    return {"row": own[full], "line": mix(total(placed) ^ leaf), "leaf": leaf, "words": words[at >= LEADING],
+            "ends": np.concatenate([[0], np.cumsum(np.maximum(count[full] - LEADING, 0))])}
 
 
 def _first_in_row(row: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -69,10 +71,11 @@ def _new_words(found: dict[str, np.ndarray], new_leaf: np.ndarray) -> np.ndarray
 def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6) -> DataFrame:
     """The documents without the lines whose template recurs in at least ``documents`` documents.
 
-    A template recurs with a line if at least ``share`` of the line's words do at their places. Returns every
-    row with its doc_id: text (the other lines, in order), n_lines and n_dropped. Lines without words stay.
-    NULL texts stay NULL and have no lines; rows with a NULL or repeated doc_id count as documents of
-    their own. An empty table gives no rows. Further columns of ``docs`` are left out.
+    A template recurs with a line if the line's first three words and its number of words do, and at least
+    ``share`` of its other words at their places. Returns every row with its doc_id: text (the other lines,
+    in order), n_lines and n_dropped. Lines without words stay. NULL texts stay NULL and have no lines; rows
+    with a NULL or repeated doc_id count as documents of their own. An empty table gives no rows. Further
+    columns of ``docs`` are left out.
     """
     small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -92,3 +92,9 @@ def test_lines_go_with_changed_words_anywhere(spark):
     changed = lambda i: " ".join(f"new{'abcd'[i]}" if k in (4 + i, 8 + i, 12 + i) else word for k, word in enumerate(fixed))
     docs = spark.createDataFrame([(i, f"own{'abcd'[i]} text\n{changed(i)}") for i in range(4)], "doc_id long, text string")
     assert sorted(r.text for r in drop_recurring_lines(docs).collect()) == ["owna text", "ownb text", "ownc text", "ownd text"]
+
+
+def test_short_lines_with_a_common_opening_stay(spark):
+    lines = ["i want to sleep", "i want to eat", "i want to sing", "he said that nobody came", "he said that rain helps", "he said that dogs bark"]
+    docs = spark.createDataFrame([(i, f"{line}\nread more here\nshare this page with friends") for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()} == dict(enumerate(lines))
