@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablekit.session import fresh_path
 
@@ -34,6 +35,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a different number for every row in ``row_key``, in the order of doc_id and NULL last.
+
+    That is the doc_id itself if every row has its own. Else the rows are numbered and staged, so that they
+    have the same numbers each time they are read.
+    """
+    ids = docs.select(F.col("doc_id").cast("long").alias("id"))
+    if ids.groupBy("id").count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
+    order = F.col("doc_id").cast("long").asc_nulls_last(), F.col("row_key")
+    numbered = docs.withColumn("row_key", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    return stage(numbered.withColumn("row_key", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column end to end, and the n + 1 places where its rows start and end; nulls are empty."""
     if isinstance(column, pa.ChunkedArray):

@@ -5,10 +5,14 @@ Words with a digit count as variable. Below a leaf, a word that many documents h
 belongs to the fixed text of a template, while one that differs from document to document is a variable
 field. A line is dropped if most of its words after the leading ones are fixed text of a recurring template;
 the leading words say nothing, since all lines of a leaf share them.
+
+Long lines are seldom alike by chance, so two documents with the same one are enough. As they may be copies
+of each other, one of them keeps the line.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.columns import list_column, small_batches, stage, utf8
+from tablekit.llm.columns import list_column, small_batches, stage, utf8, with_row_keys
 from tablekit.llm.words import mix, word_hashes
 
 LEADING = 3
+LONG = 50  # lines with more words than this are long
 DIGITS = np.zeros(256, bool)
 DIGITS[48:58] = True
-LINE = "doc_id long, line long, leaf long, new_leaf int, words array<long>, new_words array<boolean>"
+LINE = "row_key long, line long, long boolean, leaf long, new_leaf int, words array<long>, new_words array<boolean>"
 
 
 def line_places(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -31,7 +36,11 @@ def line_places(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The lines with words of a batch: row, line hash, leaf, and the words after the leading ones with the places where lines end in them."""
+    """The lines with words of a batch: row, line hash, whether it is long, leaf, and the words after the leading ones.
+
+    ``ends`` has the places where lines start and end in the words. The hash of a long line covers all its
+    characters, that of others leaves out case, white space and words with a digit.
+    """
     data, rows = utf8(texts)
     lines = line_places(data, rows)
     words, places = word_hashes(data, lines, masked=DIGITS)
@@ -42,7 +51,11 @@ def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
     placed = mix(words + at.astype(np.uint64))
     total = lambda values: np.add.reduceat(values, places[full]) if len(words) else values
     leaf = mix(total(np.where(at < LEADING, placed, np.uint64(0))) + count[full].astype(np.uint64))
-    return {"row": own[full], "line": mix(total(placed) ^ leaf), "leaf": leaf, "words": words[at >= LEADING],
+    line, long = mix(total(placed) ^ leaf), count[full] > LONG
+    for i in np.flatnonzero(long):
+        text = data[lines[full[i]]:lines[full[i] + 1]].tobytes().strip()
+        line[i] ^= np.uint64(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest()))
+    return {"row": own[full], "line": line, "long": long, "leaf": leaf, "words": words[at >= LEADING],
             "ends": np.concatenate([[0], np.cumsum(np.maximum(count[full] - LEADING, 0))])}
 
 
@@ -72,27 +85,28 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6
     """The documents without the lines whose template recurs in at least ``documents`` documents.
 
     A template recurs with a line if the line's first three words and its number of words do, and at least
-    ``share`` of its other words at their places. Returns every row with its doc_id: text (the other lines,
+    ``share`` of its other words at their places. Other lines of over 50 words that several documents hold
+    stay only in the one with the smallest doc_id. Returns every row with its doc_id: text (the other lines,
     in order), n_lines and n_dropped. Lines without words stay. NULL texts stay NULL and have no lines; rows
     with a NULL or repeated doc_id count as documents of their own. An empty table gives no rows. Further
     columns of ``docs`` are left out.
     """
     small_batches(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = with_row_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = parse_lines(batch["text"])
             once, new_leaf = _first_in_row(found["row"], found["line"]), _first_in_row(found["row"], found["leaf"])
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].take(pa.array(found["row"])), pa.array(found["line"].view(np.int64)), pa.array(found["leaf"].view(np.int64)),
-                pa.array(new_leaf.astype(np.int32)), list_column(found["words"].view(np.int64), found["ends"]),
-                list_column(_new_words(found, new_leaf), found["ends"]),
-            ], ["doc_id", "line", "leaf", "new_leaf", "words", "new_words"]).filter(pa.array(once))
+                batch["row_key"].take(pa.array(found["row"])), pa.array(found["line"].view(np.int64)), pa.array(found["long"]),
+                pa.array(found["leaf"].view(np.int64)), pa.array(new_leaf.astype(np.int32)),
+                list_column(found["words"].view(np.int64), found["ends"]), list_column(_new_words(found, new_leaf), found["ends"]),
+            ], ["row_key", "line", "long", "leaf", "new_leaf", "words", "new_words"]).filter(pa.array(once))
 
     lines = stage(docs.mapInArrow(parse, LINE), "lines")
     leaves = stage(lines.groupBy("leaf").agg(F.sum("new_leaf").alias("n")).where(F.col("n") >= documents).drop("n"), "leaves")
-    often = stage(lines.drop("new_leaf").join(leaves, "leaf"), "often-lines")
+    often = stage(lines.drop("new_leaf", "long").join(leaves, "leaf"), "often-lines")
     placed = often.select("leaf", F.posexplode(F.arrays_zip("words", "new_words")).alias("place", "w")).where("w.new_words")
     fixed = placed.groupBy("leaf", "place", F.col("w.words").alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= documents)
     fixed = stage(fixed.select("leaf", "place", "word", F.lit(1).alias("fixed")), "fixed-words")
@@ -101,8 +115,11 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6
     judged = forms.select("line", "leaf", F.posexplode_outer("words").alias("place", "word")).join(fixed, ["leaf", "place", "word"], "left")
     dropped = judged.groupBy("line").agg((F.count("fixed") >= share * F.count("word")).alias("drop"))
     dropped = stage(dropped.where("drop").select("line"), "dropped-lines")
-    by_doc = often.select("doc_id", "line").join(dropped, "line").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    joined = docs.join(by_doc.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left").select("doc_id", "text", "lines")
+    held = lines.where("long").select("row_key", "line")
+    copies = stage(held.groupBy("line").agg(F.min("row_key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "long-copies")
+    later = held.join(copies, "line").where("row_key > first").drop("first")
+    by_row = often.select("row_key", "line").join(dropped, "line").unionByName(later).groupBy("row_key").agg(F.collect_set("line").alias("lines"))
+    joined = docs.join(by_row, "row_key", "left").select("doc_id", "text", "lines")
 
     def drop(texts: pa.Array, lines: pa.Array) -> pa.Array:
         found = parse_lines(texts)

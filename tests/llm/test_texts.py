@@ -98,3 +98,12 @@ def test_short_lines_with_a_common_opening_stay(spark):
     lines = ["i want to sleep", "i want to eat", "i want to sing", "he said that nobody came", "he said that rain helps", "he said that dogs bark"]
     docs = spark.createDataFrame([(i, f"{line}\nread more here\nshare this page with friends") for i, line in enumerate(lines)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()} == dict(enumerate(lines))
+
+
+def test_long_lines_of_two_documents_stay_in_one(spark):
+    long, numbers = " ".join(f"word{'abcdefgh'[i % 8] * (i // 8 + 1)}" for i in range(60)), lambda k: " ".join(str(i * k) for i in range(60))
+    rows = [(7, f"one\n{long}"), (3, f"two\n{long}"), (8, numbers(3)), (9, numbers(7)), (None, long.upper()), (None, long.upper())]
+    for docs in (rows[:4], rows):  # with ids of their own, and with rows that have none
+        got = drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string"), documents=9).collect()
+        assert sorted((r.doc_id or 99, r.text) for r in got) == sorted(
+            [(7, "one"), (3, rows[1][1]), rows[2], rows[3]] + ([(99, ""), (99, long.upper())] if len(docs) > 4 else []))
