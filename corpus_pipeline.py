@@ -10,12 +10,13 @@ to train on and ``n_chars`` its length.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.bpe import vocabulary_path
-from tablekit.llm.columns import small_batches, stage
+from tablekit.llm.columns import small_batches, stage, with_row_keys
 from tablekit.llm.exact_dedup import exact_duplicates
 from tablekit.llm.packing import pack_sequences
 from tablekit.llm.quality import fit_quality, quality_score
@@ -34,12 +35,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with the same text but for white space."""
-    return _kept(docs, exact_duplicates(docs).select("doc_id", "kept"))
+    return _kept(docs, lambda rows: exact_duplicates(rows).select("doc_id", "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates."""
-    return _kept(docs, near_duplicates(docs).select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    return _kept(docs, lambda rows: near_duplicates(rows).select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,16 +55,15 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_sequences(docs, vocabulary_path(None, "byte_bpe_50k.json"))
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that ``decisions`` (doc_id, kept; a row per document) keeps.
+def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``decide`` keeps. It gets rows of doc_id and text and returns doc_id and kept for each.
 
-    Rows that repeat a doc_id, or have none, can't be told apart by it: if any of them is kept, all stay but
-    for those that are equal in every column.
+    Ids may be missing or repeated in ``docs``, so ``decide`` gets a key of every row as its doc_id.
     """
-    by_id = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1")
-    by_id = stage(by_id.withColumnRenamed("doc_id", "id"), "decisions").select("id", F.col("kept").alias("repeated"))
-    same = F.col("doc_id").eqNullSafe(F.col("id"))
-    return docs.join(by_id, same, "left_anti").union(docs.join(by_id.where("repeated"), same, "left_semi").distinct())
+    keyed = with_row_keys(docs)
+    decisions = decide(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    dropped = stage(decisions.where("not kept").select(F.col("doc_id").alias("row_key")), "decisions")
+    return keyed.join(dropped, "row_key", "left_anti").drop("row_key")
 
 
 STAGES = [

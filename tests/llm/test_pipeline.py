@@ -28,6 +28,16 @@ def test_repeated_rows_leave_one_document(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "d"), (0, "e"), (1, "a b"), (3, "c")]
 
 
+def test_copies_go_also_where_ids_are_missing_or_repeated(spark):
+    long = " ".join(f"word{i}" for i in range(200))
+    rows = [(None, long), (None, long + " end"), (None, "other"), (5, long + " end"), (5, "more"), (5, " other"), (4, long)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = stage(corpus_pipeline.drop_exact_copies(spark, docs, ""), "test-stage")
+    assert sorted((r.doc_id or 0, r.text) for r in exact.collect()) == [(4, long), (5, " other"), (5, "more"), (5, long + " end")]
+    near = corpus_pipeline.drop_near_copies(spark, exact, "")
+    assert sorted((r.doc_id or 0, r.text) for r in near.collect()) == [(4, long), (5, " other"), (5, "more")]
+
+
 def test_folds_are_checksums_of_the_id(spark, odd_dir):
     scored = jobs.quality_scores(spark, odd_dir)
     assert all(r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in scored.collect())
