@@ -19,18 +19,16 @@ from tablekit.llm.bpe import vocabulary_path
 from tablekit.llm.columns import small_batches, stage, with_row_keys
 from tablekit.llm.exact_dedup import exact_duplicates
 from tablekit.llm.packing import pack_sequences
-from tablekit.llm.quality import fit_quality, quality_score
+from tablekit.llm.quality import GOOD, fit_quality, quality_score
 from tablekit.llm.secret_scan import mask_spans, secret_spans
 from tablekit.llm.shingle_join import near_duplicates
 from tablekit.sources.tables import read_named
 
-QUALITY_THRESHOLD = 0.5
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects. It learns from the folder's ``labels``."""
     model = fit_quality(docs, read_named(spark, data_dir, "labels"), F.lit(True))
-    return docs.where(quality_score(F.col("text"), model) >= QUALITY_THRESHOLD)
+    return docs.where(quality_score(F.col("text"), model) >= GOOD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

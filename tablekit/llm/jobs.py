@@ -17,7 +17,7 @@ from tablekit.llm.fingerprints import compare_with_next
 from tablekit.llm.learning import fold
 from tablekit.llm.line_templates import drop_recurring_lines
 from tablekit.llm.packing import pack_sequences
-from tablekit.llm.quality import fit_quality, quality_score
+from tablekit.llm.quality import GOOD, fit_quality, quality_score
 from tablekit.llm.secret_scan import secret_spans
 from tablekit.llm.shingle_join import near_duplicates
 from tablekit.llm.toxicity import fit_toxicity, toxicity_score
@@ -53,7 +53,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, by a model that never saw the labels of fold 2 of 4."""
     docs = read_named(spark, data_dir, "documents")
     model = fit_quality(docs, read_named(spark, data_dir, "labels"), fold(F.col("doc_id"), 4) != 2)
-    return _scored(docs, fold(F.col("doc_id"), 4) == 2, quality_score(F.col("text"), model), 0.7)
+    return _scored(docs, fold(F.col("doc_id"), 4) == 2, quality_score(F.col("text"), model), GOOD)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ for _name, _bytes in (("lower", range(97, 123)), ("upper", range(65, 91)), ("dig
 STATISTICS = len(KINDS) + 5
 FEATURES = STATISTICS * BINS + (1 << WORD_BITS)
 
+GOOD = 0.7  # documents with at least this score are good
+
 
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all texts end to end and where texts start and end; first a text's statistics, then its words."""

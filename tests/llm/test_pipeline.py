@@ -38,6 +38,16 @@ def test_copies_go_also_where_ids_are_missing_or_repeated(spark):
     assert sorted((r.doc_id or 0, r.text) for r in near.collect()) == [(4, long), (5, " other"), (5, "more")]
 
 
+def test_pipeline_and_quality_job_agree_on_good_documents(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "0.4"), (2, "0.6"), (3, "0.8")], "doc_id long, text string")
+    for module in (corpus_pipeline, jobs):
+        monkeypatch.setattr(module, "read_named", lambda *_: docs)
+        monkeypatch.setattr(module, "fit_quality", lambda *_: None)
+        monkeypatch.setattr(module, "quality_score", lambda text, _: text.cast("double"))
+    good = {r.doc_id for r in jobs.quality_scores(spark, "").where("predicted = 1").collect()}
+    assert {r.doc_id for r in corpus_pipeline.keep_good(spark, docs, "").collect()} == good == {3}
+
+
 def test_folds_are_checksums_of_the_id(spark, odd_dir):
     scored = jobs.quality_scores(spark, odd_dir)
     assert all(r.held_out == (r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in scored.collect())
