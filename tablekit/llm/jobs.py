@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from tablekit.llm.bpe import SharedBPE, decode_column, encode_column, vocabulary_path
 from tablekit.llm.columns import small_batches
+from tablekit.llm.divergence import source_divergence
 from tablekit.llm.exact_dedup import exact_duplicates
 from tablekit.llm.fingerprints import compare_with_next
 from tablekit.llm.learning import fold
 from tablekit.llm.line_templates import drop_recurring_lines
+from tablekit.llm.merkle import fold_path, merkle_proofs, row_digest
 from tablekit.llm.packing import pack_sequences
 from tablekit.llm.quality import GOOD, fit_quality, quality_score
 from tablekit.llm.secret_scan import secret_spans
 from tablekit.llm.shingle_join import near_duplicates
+from tablekit.llm.token_counts import token_count
 from tablekit.llm.toxicity import fit_toxicity, toxicity_score
 from tablekit.llm.warc import read_warc, write_warc
 from tablekit.session import fresh_path
@@ -98,3 +101,33 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text but for white space, and the one of each that stays."""
     return exact_duplicates(read_named(spark, data_dir, "documents"))
+
+
+def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the collection's Merkle root, half of them after their line feeds were lost.
+
+    ``folded_root`` is what a document's present state leads to; ``verified`` says whether that is the root.
+    """
+    docs = read_named(spark, data_dir, "documents")
+    lost = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False)) & F.contains("text", F.lit("\n"))
+    digest = lambda text: row_digest("doc_id", "source", "lang", "n_chars", text)
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"),
+                         F.when(lost, digest(F.replace("text", F.lit("\n"), F.lit("")))).alias("changed"))
+    proofs = merkle_proofs(leaves)
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        fold_path(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each one apart."""
+    return source_divergence(read_named(spark, data_dir, "documents"))
+
+
+def token_budget(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    small_batches(spark)
+    tokens = token_count(F.col("text"), spark, vocabulary_path(tokenizer_dir, "word_bpe_49k.json"))
+    counted = read_named(spark, data_dir, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), tokens.alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
