@@ -1,10 +1,11 @@
 """Dropping lines that recur across documents, also when some of their fields vary.
 
 Lines are parsed as log lines are, by a tree of fixed depth: the number of words, then the leading words.
-Words with a digit count as variable. Below a leaf, a word that many documents hold at the same place
-belongs to the fixed text of a template, while one that differs from document to document is a variable
-field. A line is dropped if most of its words after the leading ones are fixed text of a recurring template;
-the leading words say nothing, since all lines of a leaf share them.
+Words with a digit count as variable. A leaf may hold several templates besides ordinary lines, so each line
+goes down two more levels, by the two words that most documents of its leaf hold at the same places. What
+most documents of such a branch share is the fixed text of a template; other words are variable fields.
+Ordinary lines with the same opening are told apart, however many there are: the more of them a leaf holds,
+the less do the lines of a branch agree in their other words.
 
 Long lines are seldom alike by chance, so two documents with the same one are enough. As they may be copies
 of each other, one of them keeps the line.
@@ -24,7 +25,6 @@ from tablekit.llm.columns import list_column, small_batches, stage, utf8, with_r
 from tablekit.llm.words import mix, word_hashes
 
 LEADING = 3
-LONG = 50  # lines with more words than this are long
 DIGITS = np.zeros(256, bool)
 DIGITS[48:58] = True
 LINE = "row_key long, line long, long boolean, leaf long, new_leaf int, words array<long>, new_words array<boolean>"
@@ -35,7 +35,7 @@ def line_places(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate([rows, np.flatnonzero(data == 0x0A) + 1]))
 
 
-def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
+def parse_lines(texts: pa.Array, long_words: int = 50) -> dict[str, np.ndarray]:
     """The lines with words of a batch: row, line hash, whether it is long, leaf, and the words after the leading ones.
 
     ``ends`` has the places where lines start and end in the words. The hash of a long line covers all its
@@ -51,7 +51,7 @@ def parse_lines(texts: pa.Array) -> dict[str, np.ndarray]:
     placed = mix(words + at.astype(np.uint64))
     total = lambda values: np.add.reduceat(values, places[full]) if len(words) else values
     leaf = mix(total(np.where(at < LEADING, placed, np.uint64(0))) + count[full].astype(np.uint64))
-    line, long = mix(total(placed) ^ leaf), count[full] > LONG
+    line, long = mix(total(placed) ^ leaf), count[full] > long_words
     for i in np.flatnonzero(long):
         text = data[lines[full[i]]:lines[full[i] + 1]].tobytes().strip()
         line[i] ^= np.uint64(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest()))
@@ -81,22 +81,41 @@ def _new_words(found: dict[str, np.ndarray], new_leaf: np.ndarray) -> np.ndarray
     return new
 
 
-def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6) -> DataFrame:
+def _template_lines(lines: DataFrame, held: DataFrame, documents: int, share: float) -> DataFrame:
+    """The lines that mostly consist of what their branch shares.
+
+    A document counts once in a branch, with one of its lines; ``held`` says which documents hold which lines.
+    """
+    one = held.groupBy("branch", "row_key").agg(F.min("line").alias("line"))
+    weights = stage(one.groupBy("branch", "line").agg(F.count("*").alias("n")), "branch-lines")
+    branches = weights.groupBy("branch").agg(F.sum("n").alias("documents")).where(F.col("documents") >= documents)
+    words = lines.join(weights.drop("branch"), "line").select("branch", "n", F.explode_outer("common").alias("word"))
+    fixed = words.groupBy("branch", "word").agg(F.sum("n").alias("n")).join(branches, "branch")
+    fixed = fixed.where((F.col("n") >= documents) & (2 * F.col("n") >= F.col("documents")))
+    fixed = fixed.groupBy("branch").agg(F.collect_list("word").alias("fixed"))
+    judged = lines.join(fixed, "branch").withColumn("shared", F.array_intersect("common", "fixed"))
+    beyond = F.size(F.array_except("shared", "top")) >= F.least(F.lit(1), F.col("words") - F.size("top"))
+    return judged.where((F.size("shared") >= share * F.col("words")) & beyond).select("line")
+
+
+def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6, long_words: int = 50) -> DataFrame:
     """The documents without the lines whose template recurs in at least ``documents`` documents.
 
-    A template recurs with a line if the line's first three words and its number of words do, and at least
-    ``share`` of its other words at their places. Other lines of over 50 words that several documents hold
-    stay only in the one with the smallest doc_id. Returns every row with its doc_id: text (the other lines,
-    in order), n_lines and n_dropped. Lines without words stay. NULL texts stay NULL and have no lines; rows
-    with a NULL or repeated doc_id count as documents of their own. An empty table gives no rows. Further
-    columns of ``docs`` are left out.
+    Lines with the same number of words and the same first three words are compared place by place. A word is
+    fixed text if at least ``documents`` documents of its line's branch hold it at its place, and at least half
+    of them all. A line is dropped if ``share`` of the words after its first three are fixed, among them one by
+    which it didn't get into the branch, if it has any. Other lines of over ``long_words`` words that several
+    documents hold stay only in the one with the smallest doc_id. Returns every row with its doc_id: text (the
+    other lines, in order), n_lines and n_dropped. Lines without words stay. NULL texts stay NULL and have no
+    lines; rows with a NULL or repeated doc_id count as documents of their own. An empty table gives no rows.
+    Further columns of ``docs`` are left out.
     """
     small_batches(docs.sparkSession)
     docs = with_row_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = parse_lines(batch["text"])
+            found = parse_lines(batch["text"], long_words)
             once, new_leaf = _first_in_row(found["row"], found["line"]), _first_in_row(found["row"], found["leaf"])
             yield pa.RecordBatch.from_arrays([
                 batch["row_key"].take(pa.array(found["row"])), pa.array(found["line"].view(np.int64)), pa.array(found["long"]),
@@ -108,21 +127,28 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6
     leaves = stage(lines.groupBy("leaf").agg(F.sum("new_leaf").alias("n")).where(F.col("n") >= documents).drop("n"), "leaves")
     often = stage(lines.drop("new_leaf", "long").join(leaves, "leaf"), "often-lines")
     placed = often.select("leaf", F.posexplode(F.arrays_zip("words", "new_words")).alias("place", "w")).where("w.new_words")
-    fixed = placed.groupBy("leaf", "place", F.col("w.words").alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= documents)
-    fixed = stage(fixed.select("leaf", "place", "word", F.lit(1).alias("fixed")), "fixed-words")
+    common = placed.groupBy("leaf", "place", F.col("w.words").alias("word")).agg(F.count("*").alias("n")).where(F.col("n") >= documents)
     # A line's template is the same wherever it occurs, so each different line is judged once.
     forms = often.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
-    judged = forms.select("line", "leaf", F.posexplode_outer("words").alias("place", "word")).join(fixed, ["leaf", "place", "word"], "left")
-    dropped = judged.groupBy("line").agg((F.count("fixed") >= share * F.count("word")).alias("drop"))
-    dropped = stage(dropped.where("drop").select("line"), "dropped-lines")
-    held = lines.where("long").select("row_key", "line")
-    copies = stage(held.groupBy("line").agg(F.min("row_key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "long-copies")
-    later = held.join(copies, "line").where("row_key > first").drop("first")
-    by_row = often.select("row_key", "line").join(dropped, "line").unionByName(later).groupBy("row_key").agg(F.collect_set("line").alias("lines"))
+    counted = forms.select("line", "leaf", F.posexplode_outer("words").alias("place", "word")).join(stage(common, "common-words"), ["leaf", "place", "word"], "left")
+    word = F.struct("n", "place", "word")
+    counted = counted.groupBy("line", "leaf").agg(F.count("word").alias("words"), F.sort_array(F.collect_list(F.when(F.col("n") > 0, word)), False).alias("common"))
+    top = F.slice("common", 1, 2)
+    places = lambda words: F.transform(words, lambda w: F.struct(w["place"], w["word"]))
+    # No other word can be fixed text, so ``common`` is all that the branches have to look at.
+    usable = stage(counted.where(F.size("common") >= share * F.col("words")).select(
+        "line", "words", F.xxhash64("leaf", places(top)).alias("branch"), places(top).alias("top"), places(F.col("common")).alias("common")), "candidate-lines")
+    held = stage(often.select("row_key", "line").join(usable.select("line", "branch"), "line"), "candidate-places")
+    dropped = stage(_template_lines(usable, held, documents, share), "dropped-lines")
+
+    long = lines.where("long").select("row_key", "line")
+    copies = stage(long.groupBy("line").agg(F.min("row_key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "long-copies")
+    later = long.join(copies, "line").where("row_key > first").drop("first")
+    by_row = held.select("row_key", "line").join(dropped, "line").unionByName(later).groupBy("row_key").agg(F.collect_set("line").alias("lines"))
     joined = docs.join(by_row, "row_key", "left").select("doc_id", "text", "lines")
 
     def drop(texts: pa.Array, lines: pa.Array) -> pa.Array:
-        found = parse_lines(texts)
+        found = parse_lines(texts, long_words)
         out: list[dict | None] = []
         cuts = np.searchsorted(found["row"], np.arange(len(texts) + 1))
         hashes = found["line"].view(np.int64)

@@ -107,3 +107,43 @@ def test_long_lines_of_two_documents_stay_in_one(spark):
         got = drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string"), documents=9).collect()
         assert sorted((r.doc_id or 99, r.text) for r in got) == sorted(
             [(7, "one"), (3, rows[1][1]), rows[2], rows[3]] + ([(99, ""), (99, long.upper())] if len(docs) > 4 else []))
+
+
+def plain_template_lines(docs, documents=3, share=0.6):
+    """The lines to drop, by definition: docs is a list of documents, each a list of lines."""
+    leaf = lambda line: (len(line.split()), *line.split()[:3])
+    words = lambda line: [*enumerate(line.split()[3:])]
+    holders = lambda of: {key: len({d for d, k in of if k == key}) for key in {k for _, k in of}}
+    held = {(d, line) for d, lines in enumerate(docs) for line in lines}
+    leaves = holders([(d, leaf(line)) for d, line in held])
+    common = holders([(d, (leaf(line), w)) for d, line in held for w in words(line)])
+    known = {line: sorted(((common[leaf(line), w], *w) for w in words(line) if common[leaf(line), w] >= documents), reverse=True)
+             for _, line in held if leaves[leaf(line)] >= documents}
+    known = {line: [w[1:] for w in found] for line, found in known.items() if len(found) >= share * len(words(line))}
+    branch = {line: (leaf(line), *found[:2]) for line, found in known.items()}
+    in_branch = holders([(d, branch[line]) for d, line in held if line in branch])
+    shared = holders([(d, (branch[line], w)) for d, line in held if line in branch for w in known[line]])
+    dropped = set()
+    for line, found in known.items():
+        n = in_branch[branch[line]]
+        fixed = [w for w in found if shared[branch[line], w] >= max(documents, n / 2)]
+        beyond = [w for w in fixed if w not in found[:2]]
+        if n >= documents and len(fixed) >= share * len(words(line)) and len(beyond) >= min(1, len(words(line)) - len(found[:2])):
+            dropped.add(line)
+    return dropped
+
+
+@pytest.mark.parametrize("n, words", [(300, 12), (3000, 300)])
+def test_template_lines_equal_the_plain_rule(spark, n, words):
+    draw = random.Random(n)
+    name = lambda k: "".join("abcdefghij"[int(c)] for c in str(k))
+    some = lambda k: [name(draw.randrange(words)) for _ in range(k)]
+    docs = [["i want to " + " ".join(some(7))] for _ in range(n)]
+    for i in range(20):  # a template with two varying words in the same leaf
+        docs[i * 7] = ["i want to thank {} and all {} for your".format(*some(2)) + " help"]
+    rows = [(i, "\n".join([f"own{name(i)} text", *lines])) for i, lines in enumerate(docs)]
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    dropped = {docs[r.doc_id][0] for r in got if r.n_dropped}
+    assert dropped == plain_template_lines(docs)
+    assert all(docs[i * 7][0] in dropped for i in range(20))
+    assert words == 12 or len(dropped) <= 20 + n / 100
