@@ -22,7 +22,8 @@ from tablekit.llm.words import LOWER
 IN_TERM = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 SCALE = 1_000_000_000
 PENDING = 2_000_000  # terms that a task holds before it counts them
-CELLS = 1_000_000    # numbers in a block of terms by sources, and pairs of sources that a task adds up
+CELLS = 20_000       # numbers in a block of terms by sources
+PAIRS = 1_000_000    # pairs of sources that a task adds up
 
 
 def find_terms(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,7 +191,7 @@ def source_divergence(docs: DataFrame, least: int = 30, extra: int = 5, top: int
 
     # Terms are cut into blocks and, where a language has very many sources, these into tiles.
     cuts = groups.groupBy("lang").agg(F.count("*").alias("n"), F.max("terms").alias("terms")).select(
-        "lang", F.greatest(F.ceil(F.col("n") * F.col("terms") / CELLS), F.lit(1)).alias("blocks"), F.ceil(F.col("n") * F.col("n") / CELLS).alias("tiles"))
+        "lang", F.greatest(F.ceil(F.col("n") * F.col("terms") / CELLS), F.lit(1)).alias("blocks"), F.ceil(F.col("n") * F.col("n") / PAIRS).alias("tiles"))
     each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     absent = F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms"), extra)).otherwise(0)
     sources = groups.join(cuts, "lang").withColumn("block", each("blocks")).withColumn("tile", each("tiles")).select(

@@ -102,6 +102,7 @@ def plain_divergence(rows, least, extra=5, top=50):
 @pytest.mark.parametrize("cells", [divergence.CELLS, 10])
 def test_divergence_equals_plain_counts(spark, monkeypatch, cells):
     monkeypatch.setattr(divergence, "CELLS", cells)
+    monkeypatch.setattr(divergence, "PAIRS", cells)
     draw = random.Random(2)
     words = ["the", "The", "a", "ä", "É", "x" * 8, "x" * 9, "y" * 16, "y" * 17, "中文" * 9, "z" * 3000, "z9z", "it's"]
     text = lambda: "".join(draw.choice(words) + draw.choice([" ", "", "\n", "1"]) for _ in range(draw.randrange(20)))
