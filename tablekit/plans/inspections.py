@@ -19,11 +19,11 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablekit.functions.dates import year_of_iso_day
+from tablekit.functions.dates import parse_iso_day, year_of_iso_day
 from tablekit.functions.numbers import to_int
 from tablekit.operators.clean import cohort, drop_incomplete
 from tablekit.operators.ml import TreeClassifierJob, accuracy, fit_or_load, hash_split_flag, split, string_indexer
@@ -40,6 +40,7 @@ INSPECTION_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
 FEATURES = ["test_mileage", "fuel_type", "year", "cylinder_capacity"]
 CLUSTER_BY = ["year", "make", "model"]
 DEFAULT_MAKE, DEFAULT_MODEL = "VELLORA", "STRIDE"
+UNREGISTERED = "100000000"  # the vehicle_id that all unregistered vehicles share
 
 
 def distinct_tests(inspections: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -232,6 +233,47 @@ def vehicle_test_history(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("_latest.test_result").alias("last_result"))
 
 
+def inspection_mileage_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tests with a lower mileage than the vehicle's last readable one, and how many miles are missing.
+
+    A vehicle has a few tests; the id that unregistered vehicles share is left out.
+    """
+    tests = read_named(spark, data_dir, "inspections").where(F.col("vehicle_id") != UNREGISTERED)
+    tests = distinct_tests(tests, ["vehicle_id", "test_id", "test_date", "test_mileage"]).withColumn("mileage", to_int(F.col("test_mileage")))
+    order = Window.partitionBy("vehicle_id").orderBy("test_date", F.col("test_id").try_cast("long"))
+    columns = ["test_id", "test_date", "mileage"]
+    read = tests.where("mileage is not null").select("vehicle_id", *columns, *(F.lag(c).over(order).alias(f"prev_{c}") for c in columns))
+    return read.where("mileage < prev_mileage").withColumn("miles_lost", F.col("prev_mileage") - F.col("mileage"))
+
+
+def monthly_vehicle_sketches(inspections: DataFrame) -> DataFrame:
+    """(make, month, vehicles): a mergeable sketch of the vehicles of each make tested in each month.
+
+    Sketches have a relative standard deviation of 0.8 % and are exact while they hold few vehicles.
+    """
+    day = parse_iso_day(F.col("test_date"))
+    tests = inspections.select("make", F.trunc(day, "month").alias("month"), "vehicle_id").where("month is not null")
+    return tests.groupBy("make", "month").agg(F.hll_sketch_agg("vehicle_id", 14).alias("vehicles"))
+
+
+def vehicles_of_periods(sketches: DataFrame, months: int) -> DataFrame:
+    """(make, month, n): different vehicles in the ``months`` months that end with each stored month, from sketches alone."""
+    ends = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda k: F.add_months("month", k))
+    reached = sketches.select("make", F.explode(ends).alias("month"), "vehicles", F.col("month").alias("own"))
+    united = reached.groupBy("make", "month").agg(F.hll_union_agg("vehicles").alias("vehicles"), F.max("own").alias("last"))
+    return united.where("last = month").select("make", "month", F.hll_sketch_estimate("vehicles").alias("n"))
+
+
+def active_vehicles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different vehicles tested per make in each month and in the year that ends with it, from stored monthly sketches."""
+    path = fresh_path(spark, "vehicle-sketches")
+    monthly_vehicle_sketches(read_named(spark, data_dir, "inspections")).write.parquet(path)
+    sketches = spark.read.parquet(path)
+    year = vehicles_of_periods(sketches, 12).select(F.col("make").alias("of"), F.col("month").alias("end"), F.col("n").alias("n_year"))
+    months = sketches.select("make", "month", F.hll_sketch_estimate("vehicles").alias("n_month"))
+    return months.join(year, F.col("make").eqNullSafe(F.col("of")) & (F.col("month") == F.col("end"))).select("make", "month", "n_month", "n_year")
+
+
 def inspection_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rate of first pass/fail inspections per make, model and first-use year."""
     chosen = cohort(read_named(spark, data_dir, "inspections"), {"test_type": "NT", "test_result": ["F", "P"]})
@@ -433,3 +475,13 @@ codes AS (
     FROM f GROUP BY test_result)
 SELECT f.test_id, codes.code, f.test_result AS decoded FROM f JOIN codes USING (test_result)
 """
+
+INSPECTION_MILEAGE_ROLLBACKS_SQL = f"""
+WITH read AS (
+    SELECT vehicle_id, test_id, test_date, {_int_sql('test_mileage')} AS mileage FROM {_TESTS} WHERE vehicle_id <> '{UNREGISTERED}'),
+pairs AS (
+    SELECT *, lag(test_id) OVER w AS prev_test_id, lag(test_date) OVER w AS prev_test_date, lag(mileage) OVER w AS prev_mileage
+    FROM read WHERE mileage IS NOT NULL
+    WINDOW w AS (PARTITION BY vehicle_id ORDER BY test_date, CAST(test_id AS BIGINT)))
+SELECT *, prev_mileage - mileage AS miles_lost FROM pairs WHERE mileage < prev_mileage
+"""

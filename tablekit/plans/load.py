@@ -69,6 +69,30 @@ def capacity_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).select("reading_id", "service_id", "ts", "hour", "demand", "size")
 
 
+def scaling_plan(labelled: DataFrame, percent: float = 95) -> DataFrame:
+    """Per service and hour of day: the size that covers ``percent`` % of its readings, and the step from the hour before.
+
+    Readings are first counted by size, so a service of any weight comes down to a few counts per hour, from
+    which the exact quantile is taken. Hours without readings have no size; hour 23 comes before hour 0.
+    """
+    counts = labelled.groupBy("service_id", "hour", "size").agg(F.count("*").alias("n"))
+    sizes = F.sort_array(F.collect_list(F.when(F.col("size").isNotNull(), F.struct("size", "n"))))
+    total = lambda part: F.aggregate(part, F.lit(0).cast("long"), lambda t, s: t + s["n"])
+    hours = counts.groupBy("service_id", "hour").agg(sizes.alias("sizes")).withColumn("n_readings", total(F.col("sizes")))
+    enough = F.filter(F.sequence(F.lit(1), F.size("sizes")), lambda k: total(F.slice("sizes", 1, k)) * 100 >= F.col("n_readings") * percent)
+    size = F.when(F.size("sizes") > 0, F.get("sizes", F.get(enough, F.lit(0)) - 1)["size"])
+    day = hours.groupBy("service_id").agg(F.map_from_entries(F.collect_list(F.struct("hour", F.struct("n_readings", size.alias("size"))))).alias("day"))
+    day = day.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    now, before = F.try_element_at("day", "hour"), F.try_element_at("day", F.pmod(F.col("hour") - 1, F.lit(24)))
+    return day.select("service_id", "hour", F.coalesce(now["n_readings"], F.lit(0)).alias("n_readings"), now["size"].alias("size"),
+                      (now["size"] - before["size"]).alias("step"))
+
+
+def service_scaling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When to scale each service up or down over the day."""
+    return scaling_plan(_labelled(spark, data_dir))
+
+
 def signal_magnitude(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
     """Absolute signal rounded half to even at ``digits`` places, per distinct reading."""
     readings = distinct_readings(read_named(spark, data_dir, "load_readings").select("reading_id", "signal"))
@@ -151,3 +175,13 @@ SELECT reading_id, round_even(abs(signal) * 100.0, 0) / 100.0 AS magnitude FROM
 """
 
 SIGNAL_HISTOGRAM_SQL = density_histogram_sql(f"SELECT signal AS x FROM ({_DISTINCT})")
+
+SERVICE_SCALING_PLAN_SQL = f"""
+WITH labelled AS ({CAPACITY_LABEL_SQL}),
+hours AS (SELECT service_id, CAST(unnest(range(24)) AS INTEGER) AS hour FROM (SELECT DISTINCT service_id FROM labelled)),
+plan AS (
+    SELECT h.service_id, h.hour, count(l.size) AS n_readings, quantile_disc(l.size, 0.95) AS size
+    FROM hours h LEFT JOIN labelled l ON l.service_id = h.service_id AND l.hour = h.hour GROUP BY ALL)
+SELECT p.service_id, p.hour, p.n_readings, p.size, p.size - b.size AS step
+FROM plan p JOIN plan b ON b.service_id = p.service_id AND b.hour = (p.hour + 23) % 24
+"""

@@ -26,7 +26,9 @@ from pyspark.sql import types as T
 
 from tablekit.functions.dates import parse_iso_day
 from tablekit.functions.numbers import to_decimal
+from tablekit.operators.calendar import fill_days
 from tablekit.operators.clean import LabeledColumn, fill_missing, rename, select_labeled
+from tablekit.operators.csv_files import column_types, csv_lines, open_csv_files
 from tablekit.operators.growth import ratio_columns
 from tablekit.operators.merge import (
     apply_updates,
@@ -39,6 +41,7 @@ from tablekit.operators.merge import (
 from tablekit.operators.ranking import global_row_number, head, with_previous
 from tablekit.session import fresh_path
 from tablekit.sources.files import NULL_MARKER, scan_csv_folder
+from tablekit.sources.partitions import upsert_partitions, write_partitions
 from tablekit.sources.snapshots import read_history, read_snapshot, write_snapshot
 from tablekit.sources.tables import read_named
 
@@ -125,40 +128,35 @@ def load_and_publish(stored: DataFrame, lines: DataFrame, root: str, rejected: D
 
 # --------------------------------------------------------------------------- delivered files
 
-# A field after its comma: quoted, with doubled quotes inside, or plain.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-
-
-def _fields(line: Column) -> Column:
-    """The fields of a CSV line; empty ones are NULL."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
-    plain = lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
-    return F.transform(raw, lambda f: F.nullif(plain(f), F.lit("")))
-
-
 def parse_rate_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines, rejected) of delivered CSV files, one file per row: path, modification_time, content.
 
-    Columns are found by their names in the file's first line, in any order. Files that are empty, not
-    UTF-8 or lack a column are rejected whole, and so are lines with more or fewer fields than the first
-    line. A leading byte-order mark and empty lines don't count.
+    Columns are found by their names in the file's first line, in any order; empty fields are NULL. Files that
+    are empty, not UTF-8 or lack a column are rejected whole. So are lines with more or fewer fields than the
+    first line, and lines with a quote that isn't closed or is closed before the end of its field.
     """
-    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
-    rows = F.filter(F.split(text, "\r?\n"), lambda line: line != "")
-    opened = files.select(F.col("path").alias("source_file"), F.col("modification_time").alias("loaded_at"), text.alias("text"), rows.alias("rows"))
-    opened = opened.withColumn("names", _fields(F.get("rows", F.lit(0))))
+    opened = open_csv_files(files.select(F.col("path").alias("source_file"), F.col("modification_time").alias("loaded_at"), "content"))
     lacks = F.lit(False)
     for name in RAW_COLUMNS:
-        lacks = lacks | F.coalesce(F.array_position("names", name) == 0, F.lit(True))
-    opened = opened.withColumn("reason", F.when(F.col("text").isNull(), "not_utf8").when(F.size("rows") == 0, "empty_file").when(lacks, "missing_column"))
-    lines = opened.where("reason is null").select("source_file", "loaded_at", "names", F.posexplode("rows").alias("at", "line")).where("at > 0")
-    lines = lines.withColumn("fields", _fields(F.col("line"))).withColumn("line_no", F.col("at") + 1)
-    fits = F.size("fields") == F.size("names")
-    values = [F.get("fields", (F.array_position("names", name) - 1).cast("int")).alias(name) for name in RAW_COLUMNS]
+        lacks = lacks | (F.array_position("names", name) == 0)
+    opened = opened.withColumn("reason", F.coalesce("reason", F.when(lacks, "missing_column")))
+    lines = csv_lines(opened)
+    values = [F.nullif(F.get("fields", (F.array_position("names", name) - 1).cast("int")), F.lit("")).alias(name) for name in RAW_COLUMNS]
     whole_files = opened.where("reason is not null").select("source_file", F.lit(0).alias("line_no"), "loaded_at", "reason")
-    bad_lines = lines.where(~fits).select("source_file", "line_no", "loaded_at", F.lit("field_count").alias("reason"))
+    bad_lines = lines.where("reason is not null").select("source_file", "line_no", "loaded_at", "reason")
     rejected = whole_files.union(bad_lines).select("source_file", "line_no", "loaded_at", *(F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS), "reason")
-    return lines.where(fits).select("source_file", "line_no", "loaded_at", *values), rejected
+    return lines.where("reason is null").select("source_file", "line_no", "loaded_at", *values), rejected
+
+
+def load_rate_months(store: str, feed: DataFrame, work: str) -> DataFrame:
+    """Load a feed into rates stored by month; only months that change are rewritten.
+
+    Writes unusable lines to ``quarantine`` below ``work``, a folder for this one load. Returns the months the
+    feed has rates for, with n_inserts and n_changed. See ``upsert_partitions`` for what a restart does.
+    """
+    quarantine_rate_lines(feed).write.mode("overwrite").parquet(f"{work}/quarantine")
+    winners = winning_rates(clean_rate_lines(feed)).withColumn("month", F.trunc("RateDate", "month"))
+    return upsert_partitions(store, winners, KEYS, ["Value"], "month", work)
 
 
 # --------------------------------------------------------------------------- jobs
@@ -169,6 +167,30 @@ def rate_feed_csv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_and_publish(read_named(spark, data_dir, "daily_rates"), lines, fresh_path(spark, "rate-files-load"), rejected)
 
 
+def rate_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of every delivered CSV file, with its counts of values and missing fields."""
+    return column_types(read_named(spark, data_dir, "rate_files"))
+
+
+def rate_feed_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into the rate table kept by month: per month, its rows before and after and what changed."""
+    stored, feed = _tables(spark, data_dir)
+    root = fresh_path(spark, "rate-months")
+    store = f"{root}/rates"
+    by_month = stored.select(*KEYS, "Value", F.trunc("RateDate", "month").alias("month"))
+    write_partitions(by_month, store, "month", KEYS)
+    changes = load_rate_months(store, feed, f"{root}/load")
+    after = spark.read.schema(by_month.schema).parquet(store).groupBy("month").agg(F.count("*").alias("n_after"))
+    return after.join(changes, "month", "left").fillna(0).select(
+        "month", (F.col("n_after") - F.col("n_inserts")).alias("n_before"), "n_after", "n_inserts", "n_changed",
+        (F.col("n_inserts") + F.col("n_changed") > 0).alias("rewritten"))
+
+
+def country_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rate for every country and calendar day; days without one have the last known rate and its date."""
+    return fill_days(read_named(spark, data_dir, "daily_rates"), "Country", "RateDate", "Value")
+
+
 def rate_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, usable feed lines, repeats kept; unusable lines are written to a quarantine table."""
     feed = read_named(spark, data_dir, "rate_feed")
@@ -564,6 +586,29 @@ SELECT Country, RateDate, Value, prev_date, ratio, round_even(ratio * 10000, 0)
 FROM ratios
 """
 
+RATE_FEED_MONTH_LOAD_SQL = "WITH " + _CLEAN_CTE + """,
+changes AS (
+    SELECT date_trunc('month', s.RateDate) AS month, 1 AS before, 0 AS added,
+           CAST(w.RateDate IS NOT NULL AND w.Value IS DISTINCT FROM s.Value AS BIGINT) AS changed
+    FROM daily_rates s LEFT JOIN winners w ON s.RateDate = w.RateDate AND s.Country IS NOT DISTINCT FROM w.Country
+    UNION ALL
+    SELECT date_trunc('month', w.RateDate), 0, 1, 0 FROM winners w
+    WHERE NOT EXISTS (SELECT 1 FROM daily_rates s
+                      WHERE s.RateDate = w.RateDate AND s.Country IS NOT DISTINCT FROM w.Country))
+SELECT CAST(month AS DATE) AS month, CAST(sum(before) AS BIGINT) AS n_before, CAST(sum(before + added) AS BIGINT) AS n_after,
+       CAST(sum(added) AS BIGINT) AS n_inserts, CAST(sum(changed) AS BIGINT) AS n_changed, sum(added + changed) > 0 AS rewritten
+FROM changes GROUP BY month
+"""
+
+COUNTRY_RATE_CALENDAR_SQL = """
+WITH known AS (SELECT Country, RateDate, max(Value) AS Value FROM daily_rates GROUP BY ALL),
+days AS (
+    SELECT Country, CAST(unnest(generate_series(min(RateDate), max(RateDate), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM known GROUP BY Country)
+SELECT d.Country, d.day, k.Value, k.RateDate AS value_date
+FROM days d ASOF LEFT JOIN (SELECT * FROM known WHERE Value IS NOT NULL) k ON d.Country = k.Country AND d.day >= k.RateDate
+"""
+
 SNAPSHOT_PUBLISH_SQL = """
 SELECT 0 AS snapshot_id, RateDate, Country, Value FROM daily_rates
 UNION ALL

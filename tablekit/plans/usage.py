@@ -14,7 +14,7 @@ daily costs and does not depend on the order in which partitions are added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions.numbers import PRICE_PER_GB, safe_log, storage_cost, storage_gb
@@ -146,6 +146,25 @@ def cost_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10
                       F.col("q")[2].alias("p99"))
 
 
+def volume_jumps(daily: DataFrame, factor: float = 3, window: int = 28, least: int = 7) -> DataFrame:
+    """Days whose volume is more than ``factor`` times the account's median over the ``window`` days before.
+
+    The median is exact and counts calendar days, so gaps shorten it; a day with fewer than ``least`` volumes
+    before it is not judged. A window holds at most one value per day of an account.
+    """
+    before = Window.partitionBy("account_id").orderBy(F.unix_date("usage_day")).rangeBetween(-window, -1)
+    known = F.sort_array(F.collect_list("total_size_gb").over(before))
+    middle = lambda k: F.get("known", F.floor((F.size("known") - k) / 2).cast("int"))
+    judged = daily.where("total_size_gb is not null").select(*DAY_KEY, "total_size_gb", known.alias("known")).where(F.size("known") >= least)
+    judged = judged.withColumn("median_gb", (middle(1) + middle(0)) / 2).where(F.col("total_size_gb") > factor * F.col("median_gb"))
+    return judged.select(*DAY_KEY, "total_size_gb", "median_gb", F.try_divide("total_size_gb", "median_gb").alias("ratio"))
+
+
+def usage_account_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and days whose stored volume jumped against the account's own recent median."""
+    return volume_jumps(_daily(spark, data_dir))
+
+
 def usage_growth_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, each day's row count over the previous reported day's, rounded, and its log.
 
@@ -232,3 +251,13 @@ SELECT account_id, count(*) AS n_reports, count(*) FILTER (WHERE delay > 7 * 864
        CAST(floor(max(delay) / 3600000000.0) AS BIGINT) AS max_delay_hours
 FROM delays GROUP BY account_id
 """
+
+USAGE_ACCOUNT_ANOMALIES_SQL = "WITH " + _DAILY_CTE + """,
+known AS (SELECT account_id, usage_day, total_size_gb FROM daily WHERE total_size_gb IS NOT NULL),
+medians AS (
+    SELECT account_id, usage_day, total_size_gb, count(*) OVER w AS n, median(total_size_gb) OVER w AS median_gb FROM known
+    WINDOW w AS (PARTITION BY account_id ORDER BY usage_day
+                 RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT account_id, usage_day, total_size_gb, median_gb, CASE WHEN median_gb <> 0 THEN total_size_gb / median_gb END AS ratio
+FROM medians WHERE n >= 7 AND total_size_gb > 3 * median_gb
+"""

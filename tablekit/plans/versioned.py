@@ -52,6 +52,13 @@ def version_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.counts_per_version(log, rows)
 
 
+def version_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each version of a table added or removed, with their copies before and after."""
+    changes = v.row_changes(*_tables(spark, data_dir))
+    change = F.when(F.col("n_after") > F.col("n_before"), "added").otherwise("removed").alias("change")
+    return changes.select("table_name", "version", "id", "payload", change, "n_before", "n_after")
+
+
 def dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files behind each table's current version, with their row counts (0 for empty files)."""
     log, rows = _tables(spark, data_dir)
@@ -152,3 +159,24 @@ WHERE n.file_name NOT IN (SELECT file_name FROM cur)
 ARROW_BATCH_MAP_SQL = """
 SELECT file_name, row_no, id, CAST(length(payload) AS INTEGER) AS payload_chars FROM version_rows
 """
+
+VERSION_CHANGE_FEED_SQL = """
+WITH logged AS (SELECT DISTINCT table_name, version, mode, file_name FROM commit_log),
+versions AS (
+    SELECT table_name, version, lag(version) OVER (PARTITION BY table_name ORDER BY version) AS lower,
+           coalesce(max(CASE WHEN ow THEN version END) OVER (PARTITION BY table_name ORDER BY version), 0) AS start
+    FROM (SELECT table_name, version, bool_or(mode = 'overwrite') AS ow FROM logged GROUP BY ALL)),
+contents AS (
+    SELECT v.table_name, v.version, r.id, r.payload, count(*) AS n
+    FROM versions v JOIN logged l ON l.table_name = v.table_name AND l.version BETWEEN v.start AND v.version
+    JOIN version_rows r ON r.file_name = l.file_name GROUP BY ALL),
+both_sides AS (
+    SELECT table_name, version, id, payload, 0 AS b, n AS a FROM contents
+    UNION ALL
+    SELECT v.table_name, v.version, c.id, c.payload, c.n, 0 FROM versions v JOIN contents c ON c.table_name = v.table_name AND c.version = v.lower),
+compared AS (
+    SELECT table_name, version, id, payload, CAST(sum(b) AS BIGINT) AS n_before, CAST(sum(a) AS BIGINT) AS n_after
+    FROM both_sides GROUP BY ALL)
+SELECT table_name, version, id, payload, CASE WHEN n_after > n_before THEN 'added' ELSE 'removed' END AS change, n_before, n_after
+FROM compared WHERE n_after <> n_before
+"""

@@ -21,6 +21,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(marker))
+
+
 def list_snapshots(spark: SparkSession, root: str) -> dict[int, bool]:
     """Snapshot numbers found under ``root``, each with whether it is complete."""
     fs, hroot = _fs(spark, root)

@@ -21,6 +21,7 @@ QUERIES = [
     (files.topmost_matching_dirs, files.TOPMOST_MATCHING_DIRS_SQL),
     (files.file_name_search, files.FILE_NAME_SEARCH_SQL),
     (files.directory_line_number, files.DIRECTORY_LINE_NUMBER_SQL),
+    (files.file_word_index, files.FILE_WORD_INDEX_SQL),
 ]
 
 
@@ -132,3 +133,23 @@ def test_folder_inventory_skips_hidden_and_empty_files(spark, tmp_path):
     (root / "srv" / "s1" / "pkg" / "z.py").write_text("")
     got = [tuple(r) for r in files.folder_inventory(spark, str(root)).collect()]
     assert got == [("/srv/s1/pkg/a.py", "/srv/s1/pkg", "a.py", 15)]
+
+
+def test_search_through_the_index_equals_a_scan(spark, odd_dir, tmp_path):
+    from tablekit.functions.text import words
+
+    listing = spark.read.parquet(f"{odd_dir}/file_blobs.parquet").select("path", "content")
+    search.write_word_index(listing, str(tmp_path / "index"))
+    index = spark.read.parquet(str(tmp_path / "index"))
+    held = search.text_lines(listing).select("path", "line_no", words(F.col("line")).alias("words"))
+    common = [r.word for r in index.groupBy("word").count().orderBy(F.desc("count"), "word").limit(2).collect()]
+    for wanted in ([common[0]], common, [common[0], "no such word"], [common[0]] * 2):
+        scanned = held.where(F.size(F.array_intersect("words", F.array(*map(F.lit, wanted)))) == len(set(wanted)))
+        expected = sorted((r.path, r.line_no) for r in scanned.collect())
+        assert sorted(map(tuple, search.search_index(index, *wanted).collect())) == expected
+
+
+def test_word_index_by_hand(spark):
+    listing = spark.createDataFrame([("/a", b"x y x\n \nx"), ("/b", b""), ("/c", b"x \xff"), ("/.d", "X x,".encode())], "path string, content binary")
+    rows = {(r.word, r.path): (r.n, r.line_nos) for r in search.word_index(listing).collect()}
+    assert rows == {("x", "/a"): (3, [1, 3]), ("y", "/a"): (1, [1]), ("X", "/.d"): (1, [1]), ("x,", "/.d"): (1, [1])}

@@ -15,6 +15,7 @@ QUERIES = [
     (insp.prediction_accuracy, insp.PREDICTION_ACCURACY_SQL),
     (insp.category_string_index, insp.CATEGORY_STRING_INDEX_SQL),
     (insp.label_decode, insp.LABEL_DECODE_SQL),
+    (insp.inspection_mileage_rollbacks, insp.INSPECTION_MILEAGE_ROLLBACKS_SQL),
 ]
 
 
@@ -98,3 +99,19 @@ def test_quarantine_is_kept_apart_from_clean_tests(spark, odd_dir):
     good = {r.test_id for r in clean.select("test_id").distinct().collect()}
     assert bad and good and not (bad & good)
     assert bad | good == {r.test_id for r in raw.select("test_id").distinct().collect()}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_vehicle_counts_of_stored_months(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    _, expected = duck_rows(data_dir, """
+        WITH tests AS (SELECT DISTINCT make, CAST(date_trunc('month', try_strptime(test_date, '%Y-%m-%d')) AS DATE) AS month, vehicle_id
+                       FROM inspections WHERE regexp_full_match(test_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(test_date, '%Y-%m-%d') IS NOT NULL),
+        months AS (SELECT make, month, count(*) AS n FROM tests GROUP BY ALL)
+        SELECT m.make, m.month, m.n, count(DISTINCT t.vehicle_id)
+        FROM months m JOIN tests t ON t.make IS NOT DISTINCT FROM m.make AND t.month BETWEEN m.month - INTERVAL 11 MONTHS AND m.month GROUP BY ALL""")
+    exact = {(make, str(month)[:10]): counts for make, month, *counts in expected}
+    got = {(r.make, str(r.month)): (r.n_month, r.n_year) for r in insp.active_vehicles_by_period(spark, data_dir).collect()}
+    assert got.keys() == exact.keys()
+    for key, counts in got.items():
+        assert all(abs(n - true) <= 0.05 * true for n, true in zip(counts, exact[key]))

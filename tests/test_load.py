@@ -8,6 +8,7 @@ QUERIES = [
     (load.capacity_label, load.CAPACITY_LABEL_SQL),
     (load.signal_magnitude, load.SIGNAL_MAGNITUDE_SQL),
     (load.signal_histogram, load.SIGNAL_HISTOGRAM_SQL),
+    (load.service_scaling_plan, load.SERVICE_SCALING_PLAN_SQL),
 ]
 
 
@@ -60,3 +61,12 @@ def test_hour_fields_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.h == 10
     assert row.s == int(dt.datetime(2023, 3, 1, 10, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_scaling_plan_by_hand(spark):
+    rows = [(1, 23, 2.0)] * 19 + [(1, 23, 5.0), (1, 0, 4.0), (1, 0, None), (1, 2, 3.0), (2, 5, None)]
+    plan = {(r.service_id, r.hour): r for r in load.scaling_plan(spark.createDataFrame(rows, "service_id long, hour int, size double")).collect()}
+    assert len(plan) == 48
+    got = lambda *key: (plan[key].n_readings, plan[key].size, plan[key].step)
+    assert [got(1, 23), got(1, 0), got(1, 1), got(1, 2)] == [(20, 2.0, None), (1, 4.0, 2.0), (0, None, None), (1, 3.0, None)]
+    assert got(2, 5) == (0, None, None)

@@ -21,6 +21,8 @@ QUERIES = [
     (rates.latest_rate_per_country, rates.LATEST_RATE_PER_COUNTRY_SQL),
     (rates.country_rate_growth, rates.COUNTRY_RATE_GROWTH_SQL),
     (rates.snapshot_publish, rates.SNAPSHOT_PUBLISH_SQL),
+    (rates.rate_feed_month_load, rates.RATE_FEED_MONTH_LOAD_SQL),
+    (rates.country_rate_calendar, rates.COUNTRY_RATE_CALENDAR_SQL),
 ]
 
 

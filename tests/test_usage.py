@@ -14,6 +14,7 @@ QUERIES = [
     (usage.cost_total_histogram, usage.COST_TOTAL_HISTOGRAM_SQL),
     (usage.usage_growth_ratio, usage.USAGE_GROWTH_RATIO_SQL),
     (usage.usage_late_report_audit, usage.USAGE_LATE_REPORT_AUDIT_SQL),
+    (usage.usage_account_anomalies, usage.USAGE_ACCOUNT_ANOMALIES_SQL),
 ]
 
 
@@ -77,3 +78,14 @@ def test_incremental_merge_equals_merging_at_once(spark, odd_dir, tmp_path):
     usage.merge_into_usage_table(root, reports.where(F.unix_micros("reported_at") > cut))
     usage.merge_into_usage_table(root, early)
     assert_same_rows(usage.read_merged_usage(spark, root), odd_dir, usage.USAGE_REPORT_MERGE_SQL)
+
+
+def test_volume_jumps_by_hand(spark):
+    import datetime as dt
+
+    day = lambda n: dt.date(2022, 1, 1) + dt.timedelta(n)
+    steady = [(1, day(n), float(n)) for n in range(1, 9)]  # the median of eight days is 4.5
+    rows = steady + [(1, day(9), 13.5), (1, day(10), 15.1), (1, day(60), 999.0), (2, day(0), None)]
+    rows += [(2, day(n), 0.0) for n in range(1, 8)] + [(2, day(8), 1.0), (2, day(9), None)]
+    got = usage.volume_jumps(spark.createDataFrame(rows, "account_id long, usage_day date, total_size_gb double"))
+    assert sorted(map(tuple, got.collect())) == [(1, day(10), 15.1, 5.0, 15.1 / 5), (2, day(8), 1.0, 0.0, None)]

@@ -12,6 +12,7 @@ QUERIES = [
     (versioned.dataset_files, versioned.DATASET_FILES_SQL),
     (versioned.stale_file_report, versioned.STALE_FILE_REPORT_SQL),
     (versioned.arrow_batch_map, versioned.ARROW_BATCH_MAP_SQL),
+    (versioned.version_change_feed, versioned.VERSION_CHANGE_FEED_SQL),
 ]
 
 
@@ -61,3 +62,19 @@ def test_versions_without_a_log_row(spark):
     data = spark.createDataFrame([("u/a", 0), ("t/a", 0), ("t/c", 0)], "file_name string, row_no long")
     counts = {(r.table_name, r.version): (r.n_files, r.n_rows) for r in versions.counts_per_version(log, data).collect()}
     assert counts == {("t", 0): (1, 1), ("t", 2): (1, 0), ("t", 5): (2, 1), ("u", 1): (1, 1)}
+
+
+def test_changes_of_each_version_by_hand(spark):
+    from tablekit.operators.versions import row_changes
+
+    log = spark.createDataFrame([
+        ("t", 0, "append", "t/0"), ("t", 2, "append", "t/2"), ("t", 3, "overwrite", "t/3"), ("t", 3, "overwrite", "t/3"), ("t", 4, "overwrite", "t/4"),
+        ("u", 1, "append", "u/1")], "table_name string, version long, mode string, file_name string")
+    rows = spark.createDataFrame([
+        ("t/0", 1, "a"), ("t/0", 1, "a"), ("t/0", 2, None), ("t/2", 1, "a"), ("t/2", 3, "c"),
+        ("t/3", 1, "a"), ("t/3", 2, None), ("t/4", 2, None), ("t/4", 2, ""), ("t/lost", 9, "uncommitted"), ("u/1", 1, "a")],
+        "file_name string, id long, payload string")
+    got = {tuple(r) for r in row_changes(log, rows).collect()}
+    assert got == {
+        ("t", 0, 1, "a", 0, 2), ("t", 0, 2, None, 0, 1), ("t", 2, 1, "a", 2, 3), ("t", 2, 3, "c", 0, 1),
+        ("t", 3, 1, "a", 3, 1), ("t", 3, 3, "c", 1, 0), ("t", 4, 1, "a", 1, 0), ("t", 4, 2, "", 0, 1), ("u", 1, 1, "a", 0, 1)}
