@@ -9,7 +9,8 @@ overlap of every pair. The product is cut down without losing a pair:
 - With the shingles of all documents in one order, rarest first, a pair above the bound must agree in one
   of the first few of each (how many follows from its size). This sorts documents into families, the
   diagonal blocks of the matrix.
-- Each block is multiplied in tasks of bounded size, and pairs below the bound given by their sizes go.
+- Each block is multiplied in tasks of bounded size, and pairs below the bound given by their sizes go. Large
+  families are not multiplied as a whole: see ``family_links``.
 
 Shingles travel between tasks as sorted, packed arrays.
 """
@@ -267,41 +268,66 @@ def _linker(percent: int) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def family_links(families: DataFrame, percent: int, block: int) -> DataFrame:
+def family_links(families: DataFrame, heads: DataFrame, percent: int, block: int) -> DataFrame:
     """Links (a, b) that connect all linked sets of each family: family, set_id, size, tokens.
 
     A family of up to ``block`` sets is one task's product. A larger one is cut into blocks. Each is
     multiplied with itself and with a few sets of its family, which connects most of it. Whatever is then
-    outside the family's largest component is multiplied with every block, so no link between components
-    is missed, while pairs that are connected already cost nothing more.
+    outside the family's largest component still meets all sets that it shares a leading shingle with
+    (``heads``: set_id, token). So no link between components is missed, pairs that are connected already
+    cost nothing more, and sets that only a chain of others connects are never compared.
     """
     link = _linker(percent)
-    counts = stage(families.groupBy("family").agg(F.count("*").alias("n"), F.min("set_id").alias("least")), "family-sizes")
-    laid = families.join(counts, "family").withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
-    laid = stage(laid.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")), "families")
-    whole = laid.withColumn("asked", F.lit(True))
-    small = whole.where("blocks = 1").groupBy("family").applyInArrow(link, "a long, b long")
-    large = laid.where("blocks > 1")
-    own = whole.where("blocks > 1").groupBy("family", "block").applyInArrow(link, "a long, b long")
-
-    def across(asked: DataFrame, packs: Column) -> DataFrame:
-        """Links between the ``asked`` sets, in packs of bounded size, and all sets of their family."""
-        columns = ["family", "block", "pack", "set_id", "size", "tokens", "asked"]
-        asked = asked.withColumn("pack", F.pmod(F.xxhash64("set_id", F.lit(1)), packs).cast("int")).withColumn("asked", F.lit(True))
-        groups = stage(asked.select("family", "pack").distinct(), "packs")  # a table, so that Spark can split the join on a family
-        rows = large.join(groups, "family").withColumn("asked", F.lit(False)).select(columns)
-        asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        return rows.union(asked.select(columns)).groupBy("family", "block", "pack").applyInArrow(link, "a long, b long")
-
+    counts = stage(families.groupBy("family").agg(F.count("*").alias("n")), "family-sizes")
+    small = families.join(counts.where(F.col("n") <= block), "family").withColumn("asked", F.lit(True)).groupBy("family").applyInArrow(link, "a long, b long")
+    if counts.where(F.col("n") > block).isEmpty():
+        return small
+    large = stage(_in_blocks(families.join(counts.where(F.col("n") > block), "family"), block), "families")
+    own = large.withColumn("asked", F.lit(True)).groupBy("family", "block").applyInArrow(link, "a long, b long")
     pivots = large.where(F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("n")) < 32)
-    links = stage(own.union(across(pivots, F.lit(1))), "links")
+    links = stage(own.union(_across(large, pivots, F.lit(1), link)), "links")
     roots = connected_components(links).withColumnRenamed("node", "set_id")
-    placed = large.select("family", "set_id", "n", "blocks").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = large.select("family", "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     main = placed.groupBy("family", "root").agg(F.count("*").alias("m")).groupBy("family").agg(F.max_by("root", F.struct("m", "root")).alias("main"))
-    rest = placed.join(stage(main, "main"), "family").where("root <> main").select("set_id")
-    rest = stage(large.join(rest, "set_id", "left_semi"), "rest")
-    packs = stage(rest.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("packs")), "packs")
-    return small.union(links).union(across(rest.join(packs, "family"), F.col("packs")))
+    rest = stage(placed.join(stage(main, "main"), "family").where("root <> main").select("set_id"), "rest")
+    found = small.union(links)
+    return found if rest.isEmpty() else found.union(_rest_links(large.select("set_id", "size", "tokens"), rest, heads, block, link))
+
+
+def _in_blocks(rows: DataFrame, block: int) -> DataFrame:
+    """Cut each family of ``n`` sets into blocks of about ``block`` sets."""
+    rows = rows.withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
+    return rows.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+
+
+def _across(rows: DataFrame, asked: DataFrame, packs: Column, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links between the ``asked`` sets, in packs of bounded size, and all sets of their family."""
+    columns = ["family", "block", "pack", "set_id", "size", "tokens", "asked"]
+    asked = asked.withColumn("pack", F.pmod(F.xxhash64("set_id", F.lit(1)), packs).cast("int")).withColumn("asked", F.lit(True))
+    groups = stage(asked.select("family", "pack").distinct(), "packs")  # a table, so that Spark can split the join on a family
+    rows = rows.join(groups, "family").withColumn("asked", F.lit(False)).select(columns)
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.union(asked.select(columns)).groupBy("family", "block", "pack").applyInArrow(link, "a long, b long")
+
+
+def _rest_links(sets: DataFrame, rest: DataFrame, heads: DataFrame, block: int, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links between the ``rest`` sets and all sets that share a leading shingle with them.
+
+    Shingles of one passage have the same holders, so each list of holders counts once. Short lists are
+    multiplied many at a time, long ones in blocks.
+    """
+    tokens = heads.join(rest, "set_id", "left_semi").select("token").distinct()
+    held = stage(heads.join(tokens, "token").join(rest.withColumn("asked", F.lit(True)), "set_id", "left").fillna(False, ["asked"]), "holders")
+    lists = held.groupBy("token").agg(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"x{i}") for i in (3, 4)))
+    lists = stage(lists.where("n > 1").groupBy("n", "x3", "x4").agg(F.min("token").alias("token")).select("token", "n"), "holder-lists")
+    bundles = (lists.agg(F.sum("n")).first()[0] or 0) // block + 1
+    short = held.join(lists.where(2 * F.col("n") <= block), "token").groupBy(F.pmod(F.xxhash64("token"), F.lit(bundles)).alias("family"), "set_id")
+    short = short.agg(F.max("asked").alias("asked")).join(sets, "set_id").groupBy("family").applyInArrow(link, "a long, b long")
+    long = held.join(lists.where(2 * F.col("n") > block), "token").withColumnRenamed("token", "family")
+    if long.isEmpty():
+        return short
+    long = stage(_in_blocks(long.join(sets, "set_id"), block), "long-lists")
+    return short.union(_across(long.drop("asked"), long.where("asked").drop("asked"), F.col("blocks"), link))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000) -> DataFrame:
@@ -335,7 +361,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: in
     meeting = stage(heads.groupBy("token").agg(F.min("set_id").alias("b"), F.max("set_id").alias("c")).where("b < c").drop("c"), "meeting-shingles")
     families = connected_components(heads.join(meeting, "token").select(F.col("set_id").alias("a"), "b").distinct())
     families = sets.drop("first").join(families.select(F.col("node").alias("set_id"), F.col("root").alias("family")), "set_id")
-    roots = connected_components(family_links(families, percent, block))
+    roots = connected_components(family_links(families, heads, percent, block))
     # Copies share a set, so they are grouped by it; sets without links are their own group.
     rows = slim.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
     rows = stage(rows.select("doc_id", "n_shingles", "group"), "shingle-groups")

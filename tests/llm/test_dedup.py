@@ -87,6 +87,40 @@ def test_near_duplicates_match_brute_force(spark, block):
     assert got == expected
 
 
+def chained(n):
+    """Made-up texts that each share a passage with the next one, and a few near copies among them."""
+    draw = random.Random(5)
+    passages = [" ".join(f"w{draw.randrange(10 ** 9)}" for _ in range(60)) for _ in range(n + 1)]
+    texts = [f"{a} {b}" for a, b in zip(passages, passages[1:])]
+    return texts + [texts[i].replace(passages[i][:12], "changed", 1) for i in range(0, n, n // 5)]
+
+
+def test_chained_documents_are_only_compared_with_their_neighbours(spark, monkeypatch):
+    from tablekit.llm import shingle_join
+
+    products, linker = spark.sparkContext.accumulator(0), shingle_join._linker
+
+    def counting(percent):
+        link = linker(percent)
+
+        def run(table):
+            products.add(len(table))
+            return link(table)
+
+        return run
+
+    monkeypatch.setattr(shingle_join, "_linker", counting)
+    spent = []
+    for n in (150, 600):
+        texts, before = chained(n), products.value
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(as_docs(spark, texts), block=20).collect()}
+        spent.append(products.value - before)
+        if n == 150:
+            assert got == brute_near(texts)
+        assert len({c for _, c in got.values()}) == n
+    assert spent[1] < 6 * spent[0]
+
+
 def test_near_duplicates_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0
