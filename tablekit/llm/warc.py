@@ -22,23 +22,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.columns import small_batches, stage
+from tablekit.operators.ranking import running_total_before
 
-SLICES = 4096
 MANIFEST = "shard int, part int, file string, records long, bytes long, sha1 string"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def _shards(sizes: DataFrame, shard_bytes: int) -> tuple[int, int, list[int]]:
-    """(lowest id, ids per slice, shard of each slice): equal ranges of ids, joined up to ``shard_bytes`` each."""
-    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return 0, 1, [0]
-    width = (high - low) // SLICES + 1
-    load = np.zeros(SLICES, np.int64)
-    for row in sizes.groupBy(F.expr(f"(page_id - {low}) div {width}").alias("s")).agg(F.sum("size").alias("b")).collect():
-        if row["s"] is not None:
-            load[row["s"]] = row["b"]
-    return low, width, ((np.cumsum(load) - load) // shard_bytes).tolist()
+def _shard_starts(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first page_id of each shard: pages in the order of their ids, cut after every ``shard_bytes``.
+
+    Follows from the pages alone, however their ids are spread. The driver gets one number for each shard.
+    """
+    pages = stage(sizes.where("page_id is not null").groupBy("page_id").agg(F.sum("size").alias("size")), "warc-sizes")
+    placed = running_total_before(pages, [], ["page_id"], "size", "before")
+    starts = placed.groupBy(F.floor(F.col("before") / shard_bytes).alias("shard")).agg(F.min("page_id").alias("first")).toArrow()
+    return np.sort(starts["first"].to_numpy())
+
+
+def _open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and folder of a path; Spark's names for S3 are understood as well."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
 
 
 def write_warc(pages: DataFrame, path: str, shard_bytes: int = 64 << 20, roll_bytes: int = 32 << 20,
@@ -54,21 +57,19 @@ def write_warc(pages: DataFrame, path: str, shard_bytes: int = 64 << 20, roll_by
     small_batches(pages.sparkSession)
     pages = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     sizes = pages.select("page_id", F.octet_length("html").cast("long").alias("size"), F.sha1("html").alias("digest"))
-    low, width, shards = _shards(sizes.select("page_id", "size"), shard_bytes)
+    starts = _shard_starts(sizes.select("page_id", "size"), shard_bytes)
     copies = sizes.where(F.col("size") >= revisit_bytes)
     kept = copies.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     kept = stage(kept, "warc-copies")  # as a table of its own, so that Spark can split the join on a payload with many copies
     # What a page refers to travels as a short row of its own that sorts before the page's record.
     notes = copies.join(kept, "digest").where("page_id is null or page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
     rows = pages.withColumn("digest", F.sha1("html")).withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes, allowMissingColumns=True)
-    count = shards[-1] + 1
-    ends = np.searchsorted(shards, np.arange(count), "right") * width + low  # first id after each shard
 
     def shard(ids: pa.Array) -> pa.Array:
-        ids = ids.fill_null(low).to_numpy()
-        return pa.array(np.minimum(np.searchsorted(ends, ids, "right"), count - 1).astype(np.int32))
+        found = np.searchsorted(starts, ids.fill_null(np.iinfo(np.int64).min).to_numpy(), "right") - 1
+        return pa.array(np.maximum(found, 0).astype(np.int32))
 
-    rows = rows.withColumn("shard", F.arrow_udf(shard, "int")("page_id")).repartitionById(count, F.col("shard"))
+    rows = rows.withColumn("shard", F.arrow_udf(shard, "int")("page_id")).repartitionById(max(1, len(starts)), F.col("shard"))
     rows = rows.sortWithinPartitions("shard", "page_id", "digest", F.col("html").isNotNull(), "url")
     rows = rows.select("shard", "page_id", "url", "html", "digest", "refers_to")
 
@@ -118,7 +119,7 @@ class _Files:
     """The files of one task's shards. Rows of the manifest wait in ``done`` until they are taken."""
 
     def __init__(self, path: str, roll_bytes: int):
-        self.store, self.root = fs.FileSystem.from_uri(path)
+        self.store, self.root = _open_store(path)
         self.roll_bytes, self.attempt = roll_bytes, uuid.uuid4().hex
         self.shard, self.part, self.out, self.done = None, 0, None, []
 
@@ -183,7 +184,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = False) -> DataFra
     files = manifest.count()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(path)
+        store, root = _open_store(path)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 with store.open_input_stream(f"{root}/{name}", compression=None) as stream:

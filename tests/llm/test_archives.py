@@ -43,6 +43,13 @@ def test_archive_round_trip(spark):
         assert file.readline() == b"WARC/1.1\r\n"
 
 
+def test_a_far_off_page_leaves_shards_even(spark):
+    pages = [(i, "u", f"{i}" + "y" * 96) for i in range(1000, 1400)] + [(-(1 << 62), "u", "first"), (1 << 62, "u", "last")]
+    manifest = write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), fresh_path(spark, "test-warc"), shard_bytes=10_000)
+    records = [r.records for r in manifest.orderBy("shard").collect()]
+    assert len(records) == 5 and sum(records) == 402 and max(records) <= 102
+
+
 def test_repeated_pages_and_missing_ids(spark):
     df = spark.createDataFrame([(1, None, LONG), (1, None, LONG), (None, None, LONG), (None, None, "a")], "page_id long, url string, html string")
     path = fresh_path(spark, "test-warc")
