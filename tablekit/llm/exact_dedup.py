@@ -30,7 +30,7 @@ def write_entries(docs: DataFrame, key_bits: int = 63) -> DataFrame:
     """One entry per batch and different text, staged in the work folder. Holds every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry = TaskContext.get().partitionId() << 40
+        entry, sent = TaskContext.get().partitionId() << 40, set()
         for batch in batches:
             found: dict[bytes, tuple[list, list]] = {}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -39,10 +39,12 @@ def write_entries(docs: DataFrame, key_bits: int = 63) -> DataFrame:
                 sizes.append(len(text or ""))
             digests = [hashlib.sha256(body) for body in found]
             keys = [int.from_bytes(d.digest()[:8]) >> 1 >> (63 - key_bits) << (63 - key_bits) for d in digests]
+            bodies = [None if d.digest() in sent else body for d, body in zip(digests, found)]
+            sent.update(d.digest() for d in digests)
             ids, sizes = zip(*found.values()) if found else ((), ())
             yield pa.RecordBatch.from_arrays([
                 pa.array(range(entry, entry + len(found)), pa.int64()), pa.array(keys, pa.int64()),
-                pa.array([d.hexdigest() for d in digests], pa.string()), pa.array(list(found), pa.binary()),
+                pa.array([d.hexdigest() for d in digests], pa.string()), pa.array(bodies, pa.binary()),
                 pa.array(ids, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int32())),
             ], ["entry", "key", "text_sha256", "body", "doc_ids", "n_chars"])
             entry += len(found)
@@ -70,20 +72,27 @@ def directory(slots: np.ndarray, slot_bytes: np.ndarray, capacity: int, max_dept
     return depth, buckets
 
 
-def match_entries(entries: DataFrame, capacity: int) -> DataFrame:
+def owner_tasks(bucket_bytes: np.ndarray, tasks: int, task_bytes: int) -> np.ndarray:
+    """The task that owns each bucket: neighbours together, up to ``task_bytes`` or an equal share for ``tasks`` tasks."""
+    share = max(1, min(task_bytes, int(bucket_bytes.sum()) // tasks))
+    return np.unique((np.cumsum(bucket_bytes) - bucket_bytes) // share, return_inverse=True)[1]
+
+
+def match_entries(entries: DataFrame, capacity: int, task_bytes: int) -> DataFrame:
     """Groups of equal texts: the row that stays (by entry and place in it), its id, and the rows in the group."""
-    slots = entries.groupBy(F.shiftright("key", 63 - MAX_DEPTH).alias("slot")).agg(F.sum(F.octet_length("body") + 64).alias("bytes")).toArrow()
+    slots = entries.groupBy(F.shiftright("key", 63 - MAX_DEPTH).alias("slot")).agg(F.sum(F.coalesce(F.octet_length("body"), F.lit(0)) + 64).alias("bytes")).toArrow()
     depth, buckets = directory(slots["slot"].to_numpy(), slots["bytes"].to_numpy(), capacity)
-    count = int(buckets[-1]) + 1
+    bucket_bytes = np.bincount(buckets[slots["slot"].to_numpy() >> (MAX_DEPTH - depth)], slots["bytes"].to_numpy(), buckets[-1] + 1).astype(np.int64)
+    owners = owner_tasks(bucket_bytes, int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")), task_bytes)
 
-    def bucket(keys: pa.Array) -> pa.Array:
-        return pa.array(buckets[keys.to_numpy() >> (63 - depth)].astype(np.int32))
+    def owner(keys: pa.Array) -> pa.Array:
+        return pa.array(owners[buckets[keys.to_numpy() >> (63 - depth)]].astype(np.int32))
 
-    owned = entries.withColumn("bucket", F.arrow_udf(bucket, "int")("key")).repartitionById(count, F.col("bucket"))
-    owned = owned.sortWithinPartitions("key").drop("bucket")
+    owned = entries.withColumn("owner", F.arrow_udf(owner, "int")("key")).repartitionById(int(owners[-1]) + 1, F.col("owner"))
+    owned = owned.sortWithinPartitions("key", F.col("body").isNull()).drop("owner")  # bytes come before what only names them
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, chain = None, {}
+        key, chain, bodies = None, {}, {}
 
         def close() -> pa.RecordBatch:
             rows = [(sha, entry, place, doc_id, size) for sha, size, (_, _, _, entry, place, doc_id) in chain.values()]
@@ -97,11 +106,12 @@ def match_entries(entries: DataFrame, capacity: int) -> DataFrame:
                 if row["key"] != key:
                     if chain:
                         done.append(close())
-                    key, chain = row["key"], {}
+                    key, chain, bodies = row["key"], {}, {}
                 # Most characters first, then the smallest doc_id (NULL last), then the first of equal rows.
                 best = min((-n, i is None, i or 0, row["entry"], place, i) for place, (i, n) in enumerate(zip(row["doc_ids"], row["n_chars"])))
-                sha, size, kept = chain.get(row["body"], (row["text_sha256"], 0, best))
-                chain[row["body"]] = sha, size + len(row["doc_ids"]), min(kept, best, key=lambda b: b[:5])
+                body = bodies.setdefault(row["text_sha256"], row["body"])
+                sha, size, kept = chain.get(body, (row["text_sha256"], 0, best))
+                chain[body] = sha, size + len(row["doc_ids"]), min(kept, best, key=lambda b: b[:5])
             yield from done
         if chain:
             yield close()
@@ -109,21 +119,21 @@ def match_entries(entries: DataFrame, capacity: int) -> DataFrame:
     return owned.mapInArrow(run, GROUP)
 
 
-def exact_duplicates(docs: DataFrame, capacity: int = 8 << 20, key_bits: int = 63) -> DataFrame:
+def exact_duplicates(docs: DataFrame, capacity: int = 8 << 20, key_bits: int = 63, task_bytes: int = 256 << 20) -> DataFrame:
     """For every row its group of equal texts: doc_id, keep_id, group_size, kept, text_sha256.
 
     Of equal texts the row with the most code points in its original text stays, then the smallest doc_id;
     ``keep_id`` is its doc_id. Exactly one row of a group is ``kept``, also among rows that repeat a
     doc_id. NULL texts count as empty, and empty texts are equal. An empty table gives no rows.
-    ``capacity`` is the bytes of text that a bucket of the index may hold; ``text_sha256`` is of the text
-    without white space.
+    ``capacity`` is the bytes of text that a bucket of the index may hold, ``task_bytes`` those that an owner
+    task takes; ``text_sha256`` is of the text without white space.
 
-    A group of copies reaches its owner as one entry per batch of documents, and its rows get their result
+    A group of copies reaches its owner as one text per task and one short entry per batch of documents, and its rows get their result
     by a join that Spark can split, so no task holds a whole group.
     """
     small_batches(docs.sparkSession)
     entries = write_entries(docs, key_bits)
-    groups = stage(match_entries(entries, capacity), "dedup-groups")
+    groups = stage(match_entries(entries, capacity, task_bytes), "dedup-groups")
     rows = entries.drop("key", "body").join(groups, "text_sha256", "left")
     rows = rows.select("*", F.posexplode(F.arrays_zip("doc_ids", "n_chars")).alias("place", "row"))
     return rows.select(

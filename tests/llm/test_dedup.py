@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tablekit.llm.components import connected_components
-from tablekit.llm.exact_dedup import directory, exact_duplicates
+from tablekit.llm.exact_dedup import directory, exact_duplicates, owner_tasks
 from tablekit.llm.shingle_join import near_duplicates, pack, squeeze, unpack, unsqueeze
 
 ODD = [None, "", " \n\t", "one", "One two three", "one  two\tTHREE", "é x", "word " * 3000, "word " * 3000, "a b c d e", "a b c d e f"]
@@ -46,6 +46,13 @@ def test_directory_splits_only_overfull_buckets():
     assert directory(np.array([0]), np.array([5]), 6, 3) == (0, [0])
 
 
+def test_owner_tasks_take_neighbouring_buckets():
+    sizes = np.array([5, 5, 1, 3, 20, 1])
+    assert owner_tasks(sizes, 1, 10).tolist() == [0, 0, 1, 1, 1, 2]
+    assert owner_tasks(np.full(1000, 8 << 20), 8, 256 << 20).max() + 1 == 1000 * 8 // 256 + 1
+    assert owner_tasks(np.array([0]), 8, 10).tolist() == [0]
+
+
 def shingle_set(text, size=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
