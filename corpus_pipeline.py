@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a table, which is written as Parquet before the next
 stage reads it. All stages but the last return the columns of ``documents``, so ``text`` is always the text
-to train on and ``n_chars`` its length.
+to train on and ``n_chars`` its length. An empty table passes through all stages, and columns that
+``documents`` doesn't have are kept.
 
     python corpus_pipeline.py /data/corpus /data/sequences
 """
@@ -26,30 +27,33 @@ from tablekit.sources.tables import read_named
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects. It learns from the folder's ``labels``."""
+    """Drop documents that the quality classifier rejects. It learns from the folder's ``labels``.
+
+    NULL and empty texts are scored as texts without words.
+    """
     model = fit_quality(docs, read_named(spark, data_dir, "labels"), F.lit(True))
     return docs.where(quality_score(F.col("text"), model) >= GOOD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group with the same text but for white space."""
+    """Keep one document of each group with the same text but for white space; NULL and blank texts are one group."""
     return _kept(docs, lambda rows: exact_duplicates(rows).select("doc_id", "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep the document with the smallest doc_id of each group of near duplicates; those without words all stay."""
     return _kept(docs, lambda rows: near_duplicates(rows).select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put a mark in place of every secret. No document is dropped."""
+    """Put a mark in place of every secret. No document is dropped; NULL texts stay NULL."""
     small_batches(spark)
     masked = mask_spans(F.col("text"), secret_spans(F.col("text")))
     return docs.withColumn("text", masked).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 tokens."""
+    """Pack the documents into sequences of 1024 tokens; NULL and empty texts give the end token alone."""
     return pack_sequences(docs, vocabulary_path(None, "byte_bpe_50k.json"))
 
 
@@ -58,10 +62,10 @@ def _kept(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFram
 
     Ids may be missing or repeated in ``docs``, so ``decide`` gets a key of every row as its doc_id.
     """
-    keyed = with_row_keys(docs)
+    keyed = with_row_keys(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
     decisions = decide(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     dropped = stage(decisions.where("not kept").select(F.col("doc_id").alias("row_key")), "decisions")
-    return keyed.join(dropped, "row_key", "left_anti").drop("row_key")
+    return keyed.join(dropped, "row_key", "left_anti").select("row.*")
 
 
 STAGES = [

@@ -61,3 +61,13 @@ def test_jobs_return_every_row(spark, odd_dir):
         assert job(spark, odd_dir).count() == documents, job.__name__
     assert jobs.warc_archive(spark, odd_dir).count() == pages
     assert jobs.packed_sequences(spark, odd_dir).count() >= documents
+
+
+def test_stages_keep_further_columns_and_take_empty_tables(spark, odd_dir):
+    docs = read_named(spark, odd_dir, "documents").withColumns({"row_key": F.lit("mine"), "kept": F.lit(1), "tokens": F.lit(None).cast("int")})
+    for name, function in corpus_pipeline.STAGES[:-1]:
+        few = function(spark, docs.where("doc_id < 40"), odd_dir)
+        assert few.columns == docs.columns and {r.row_key for r in few.select("row_key").collect()} == {"mine"}, name
+        assert function(spark, docs.limit(0), odd_dir).count() == 0, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs.limit(0), odd_dir).count() == 0
+
