@@ -131,13 +131,14 @@ def drop_recurring_lines(docs: DataFrame, documents: int = 3, share: float = 0.6
     # A line's template is the same wherever it occurs, so each different line is judged once.
     forms = often.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
     counted = forms.select("line", "leaf", F.posexplode_outer("words").alias("place", "word")).join(stage(common, "common-words"), ["leaf", "place", "word"], "left")
-    word = F.struct("n", "place", "word")
-    counted = counted.groupBy("line", "leaf").agg(F.count("word").alias("words"), F.sort_array(F.collect_list(F.when(F.col("n") > 0, word)), False).alias("common"))
-    top = F.slice("common", 1, 2)
-    places = lambda words: F.transform(words, lambda w: F.struct(w["place"], w["word"]))
-    # No other word can be fixed text, so ``common`` is all that the branches have to look at.
+    # No other word can be fixed text, so ``common`` is all that the branches have to look at. A word at its
+    # place is one number, and the two that most documents hold name the branch.
+    word = F.when(F.col("n") > 0, F.struct("n", "place", F.xxhash64("place", "word").alias("at")))
+    counted = counted.groupBy("line", "leaf").agg(F.count("word").alias("words"), F.collect_list(word).alias("common"))
+    numbers = lambda words: F.transform(words, lambda w: w["at"])
     usable = stage(counted.where(F.size("common") >= share * F.col("words")).select(
-        "line", "words", F.xxhash64("leaf", places(top)).alias("branch"), places(top).alias("top"), places(F.col("common")).alias("common")), "candidate-lines")
+        "line", "leaf", "words", numbers(F.slice(F.sort_array("common", False), 1, 2)).alias("top"), numbers("common").alias("common")), "candidate-lines")
+    usable = usable.withColumn("branch", F.xxhash64("leaf", "top")).drop("leaf")
     held = stage(often.select("row_key", "line").join(usable.select("line", "branch"), "line"), "candidate-places")
     dropped = stage(_template_lines(usable, held, documents, share), "dropped-lines")
 
