@@ -273,9 +273,9 @@ def family_links(families: DataFrame, heads: DataFrame, percent: int, block: int
 
     A family of up to ``block`` sets is one task's product. A larger one is cut into blocks. Each is
     multiplied with itself and with a few sets of its family, which connects most of it. Whatever is then
-    outside the family's largest component still meets all sets that it shares a leading shingle with
-    (``heads``: set_id, token). So no link between components is missed, pairs that are connected already
-    cost nothing more, and sets that only a chain of others connects are never compared.
+    outside the family's largest component still meets all sets that it may be linked to, see
+    ``_rest_links``. So no link between components is missed, while pairs that are connected already cost
+    nothing more. ``heads`` has the leading shingles of all sets: set_id, token.
     """
     link = _linker(percent)
     counts = stage(families.groupBy("family").agg(F.count("*").alias("n")), "family-sizes")
@@ -289,9 +289,9 @@ def family_links(families: DataFrame, heads: DataFrame, percent: int, block: int
     roots = connected_components(links).withColumnRenamed("node", "set_id")
     placed = large.select("family", "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     main = placed.groupBy("family", "root").agg(F.count("*").alias("m")).groupBy("family").agg(F.max_by("root", F.struct("m", "root")).alias("main"))
-    rest = stage(placed.join(stage(main, "main"), "family").where("root <> main").select("set_id"), "rest")
+    rest = stage(placed.join(stage(main, "main"), "family").where("root <> main").select("family", "set_id"), "rest")
     found = small.union(links)
-    return found if rest.isEmpty() else found.union(_rest_links(large.select("set_id", "size", "tokens"), rest, heads, block, link))
+    return found if rest.isEmpty() else found.union(_rest_links(large, rest, heads, block, link))
 
 
 def _in_blocks(rows: DataFrame, block: int) -> DataFrame:
@@ -310,24 +310,38 @@ def _across(rows: DataFrame, asked: DataFrame, packs: Column, link: Callable[[pa
     return rows.union(asked.select(columns)).groupBy("family", "block", "pack").applyInArrow(link, "a long, b long")
 
 
-def _rest_links(sets: DataFrame, rest: DataFrame, heads: DataFrame, block: int, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Links between the ``rest`` sets and all sets that share a leading shingle with them.
+def _rest_links(large: DataFrame, rest: DataFrame, heads: DataFrame, block: int, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Links between the ``rest`` sets and all sets of their family that share a leading shingle with them.
 
-    Shingles of one passage have the same holders, so each list of holders counts once. Short lists are
-    multiplied many at a time, long ones in blocks.
+    There are two exact ways, and each family takes the one that moves fewer sets. Where most sets share
+    most shingles, the rest meets all blocks of the family. Where only a chain of others connects the sets,
+    it meets the holders of each of its leading shingles. Shingles of one passage have the same holders, so
+    each list of holders counts once; short lists are multiplied many at a time, long ones in blocks.
     """
     tokens = heads.join(rest, "set_id", "left_semi").select("token").distinct()
-    held = stage(heads.join(tokens, "token").join(rest.withColumn("asked", F.lit(True)), "set_id", "left").fillna(False, ["asked"]), "holders")
-    lists = held.groupBy("token").agg(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"x{i}") for i in (3, 4)))
-    lists = stage(lists.where("n > 1").groupBy("n", "x3", "x4").agg(F.min("token").alias("token")).select("token", "n"), "holder-lists")
-    bundles = (lists.agg(F.sum("n")).first()[0] or 0) // block + 1
+    held = heads.join(tokens, "token").join(large.select("set_id", F.col("family").alias("of")), "set_id")
+    held = stage(held.join(rest.select("set_id", F.lit(True).alias("asked")), "set_id", "left").fillna(False, ["asked"]), "holders")
+    lists = held.groupBy("of", "token").agg(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"x{i}") for i in (3, 4)))
+    lists = stage(lists.where("n > 1").groupBy("of", "n", "x3", "x4").agg(F.min("token").alias("token")).select("of", "token", "n"), "holder-lists")
+
+    packs = F.ceil(F.col("r") / block).cast("int")
+    costs = rest.groupBy("family").agg(F.count("*").alias("r")).join(large.groupBy("family").agg(F.first("n").alias("n"), F.first("blocks").alias("blocks")), "family")
+    costs = costs.join(lists.groupBy(F.col("of").alias("family")).agg(F.sum("n").alias("listed")), "family", "left")
+    chained = F.coalesce("listed", F.lit(0)) < F.col("n") * packs + F.col("r") * F.col("blocks")
+    ways = stage(costs.select("family", packs.alias("packs"), chained.alias("chained")), "family-ways")
+    dense = large.join(rest.select("set_id"), "set_id", "left_semi").join(ways.where("not chained"), "family")
+    dense = _across(large, dense, F.col("packs"), link)
+
+    lists = stage(lists.join(ways.where("chained").select(F.col("family").alias("of")), "of").select("token", "n"), "chained-lists")
+    if lists.isEmpty():
+        return dense
+    sets, held = large.select("set_id", "size", "tokens"), held.drop("of")
+    bundles = lists.agg(F.sum("n")).first()[0] // block + 1
     short = held.join(lists.where(2 * F.col("n") <= block), "token").groupBy(F.pmod(F.xxhash64("token"), F.lit(bundles)).alias("family"), "set_id")
     short = short.agg(F.max("asked").alias("asked")).join(sets, "set_id").groupBy("family").applyInArrow(link, "a long, b long")
     long = held.join(lists.where(2 * F.col("n") > block), "token").withColumnRenamed("token", "family")
-    if long.isEmpty():
-        return short
     long = stage(_in_blocks(long.join(sets, "set_id"), block), "long-lists")
-    return short.union(_across(long.drop("asked"), long.where("asked").drop("asked"), F.col("blocks"), link))
+    return dense.union(short).union(_across(long.drop("asked"), long.where("asked").drop("asked"), F.col("blocks"), link))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 1000) -> DataFrame:
