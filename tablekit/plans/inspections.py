@@ -27,7 +27,7 @@ from tablekit.functions.dates import parse_iso_day, year_of_iso_day
 from tablekit.functions.numbers import to_int
 from tablekit.operators.clean import cohort, drop_incomplete
 from tablekit.operators.ml import TreeClassifierJob, accuracy, fit_or_load, hash_split_flag, split, string_indexer
-from tablekit.session import fresh_path
+from tablekit.session import fresh_path, latest_path
 from tablekit.sources.files import NULL_MARKER, write_clustered, write_csv
 from tablekit.sources.tables import read_named
 
@@ -163,6 +163,8 @@ def train_inspection_model(features: DataFrame, model_path: str, reuse: bool = F
     train, test = split(features, "test_id", test_share, seed)
     if not reuse:
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
+        if train.isEmpty():
+            raise ValueError("no test to learn from: the cohort has no complete first inspections with a result")
     model = fit_or_load(lambda: job.fit(train, FEATURES), model_path, reuse)
     if not reuse:
         train.unpersist()
@@ -173,13 +175,8 @@ def train_inspection_model(features: DataFrame, model_path: str, reuse: bool = F
 
 
 def _model_path(spark: SparkSession, reuse: bool) -> str:
-    """Where a job without a ``model_path`` saves its model; with ``reuse`` the path last given out in this session."""
-    key = "spark.tablekit.inspectionModel"
-    path = spark.conf.get(key, None) if reuse else None
-    if path is None:
-        path = fresh_path(spark, "inspection-model")
-        spark.conf.set(key, path)
-    return path
+    """Where a job without a ``model_path`` saves its model; with ``reuse`` the newest one in the work folder, if any."""
+    return (reuse and latest_path(spark, "inspection-model")) or fresh_path(spark, "inspection-model")
 
 
 def _staged_features(spark: SparkSession, data_dir: str, make: str, model: str) -> DataFrame:
@@ -320,6 +317,9 @@ def category_string_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vector_index(spark: SparkSession, data_dir: str, max_categories: int = 4) -> DataFrame:
     """Which features the vector indexer treats as categorical, and their category order."""
     features = cohort_features(read_named(spark, data_dir, "inspections"))
+    schema = "position int, feature string, n_distinct bigint, categorical boolean, categories array<double>"
+    if features.isEmpty():
+        return spark.createDataFrame([(i, feature, 0, True, []) for i, feature in enumerate(FEATURES)], schema)
     coded = string_indexer("fuel_type", "fuel_type_code").fit(features).transform(features)
     order = ["test_mileage", "fuel_type_code", "year", "cylinder_capacity"]
     vectors = VectorAssembler(inputCols=order, outputCol="v").transform(coded)
@@ -330,8 +330,7 @@ def feature_vector_index(spark: SparkSession, data_dir: str, max_categories: int
         mapping = category_maps.get(position)
         categories = [float(v) for v, _ in sorted(mapping.items(), key=lambda kv: kv[1])] if mapping else []
         rows.append((position, FEATURES[position], int(distinct[column]), mapping is not None, categories))
-    return spark.createDataFrame(
-        rows, "position int, feature string, n_distinct bigint, categorical boolean, categories array<double>")
+    return spark.createDataFrame(rows, schema)
 
 
 def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:

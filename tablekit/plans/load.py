@@ -111,6 +111,8 @@ def train_capacity_forest(train: DataFrame, trees: int = 100, depth: int = 12, s
     Only the three columns the forest needs are persisted during the fit.
     """
     rows = train.select("hour", "demand", "size").persist(StorageLevel.MEMORY_AND_DISK)
+    if rows.isEmpty():
+        raise ValueError("no load reading to learn from")
     model = forest_pipeline(["hour", "demand"], "size", trees, depth, seed).fit(rows)
     rows.unpersist()
     return model

@@ -256,9 +256,12 @@ def rate_feed_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     Deliveries are taken in (loaded_at, source_file) order. A key is an insert of
     the first delivery that holds it, unless the store has it; every other key of
     a delivery is an update. So one grouped minimum per key decides for all
-    deliveries at once, and only the result per delivery is numbered.
+    deliveries at once, and only the result per delivery is numbered. For the same
+    reason the table after the last delivery is that of one load of all of them; it
+    is published as well.
     """
     stored, feed = _tables(spark, data_dir)
+    load_and_publish(stored, feed, fresh_path(spark, "rate-daily-loads"))
     tagged = tag_rate_lines(feed)
     valid = F.col("reason").isNull()
     per = tagged.groupBy(*DELIVERY).agg(

@@ -52,6 +52,13 @@ def work_dir(spark: SparkSession) -> str:
     return configured
 
 
+def latest_path(spark: SparkSession, name: str) -> str | None:
+    """The newest path that ``fresh_path`` gave out for ``name`` and that exists, also from earlier sessions."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark).rstrip('/')}/{name}-*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return max(((s.getModificationTime(), s.getPath().toString()) for s in found), default=(0, None))[1]
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of one job."""
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -115,3 +115,20 @@ def test_vehicle_counts_of_stored_months(spark, small_dir, odd_dir, which):
     assert got.keys() == exact.keys()
     for key, counts in got.items():
         assert all(abs(n - true) <= 0.05 * true for n, true in zip(counts, exact[key]))
+
+
+def test_an_empty_cohort(spark, small_dir, monkeypatch):
+    tests = spark.read.parquet(f"{small_dir}/inspections.parquet").where("make = 'no such make'")
+    monkeypatch.setattr(insp, "read_named", lambda *_: tests)
+    assert [(r.feature, r.n_distinct, r.categories) for r in insp.feature_vector_index(spark, small_dir).collect()] == [(f, 0, []) for f in insp.FEATURES]
+    with pytest.raises(ValueError, match="no test to learn from"):
+        insp.train_inspection_model(insp.cohort_features(tests), "unused")
+
+
+def test_the_newest_saved_model_is_found_again(spark):
+    from tablekit.session import fresh_path, latest_path
+
+    assert latest_path(spark, "test-none") is None
+    path = fresh_path(spark, "test-model")
+    spark.range(1).write.parquet(path)
+    assert latest_path(spark, "test-model").endswith(path.rsplit("/", 1)[1])

@@ -117,3 +117,11 @@ def test_deliveries_one_by_one_end_in_the_loaded_table(spark, small_dir):
     feed, stored = spark.read.parquet(f"{small_dir}/rate_feed.parquet"), spark.read.parquet(f"{small_dir}/daily_rates.parquet")
     counts = rates.rate_feed_daily_loads(spark, small_dir).agg({"n_inserts": "sum"}).first()[0]
     assert counts == rates.load_rates(stored, feed).where("action = 'insert'").count()
+
+
+def test_deliveries_one_by_one_leave_a_table(spark, small_dir):
+    from tablekit.session import latest_path
+    from tablekit.sources.snapshots import read_snapshot
+
+    rates.rate_feed_daily_loads(spark, small_dir)
+    assert_same_rows(read_snapshot(spark, f"{latest_path(spark, 'rate-daily-loads')}/rates"), small_dir, rates.RATE_FEED_UPSERT_SQL)
