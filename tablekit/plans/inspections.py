@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -282,6 +282,54 @@ def inspection_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("fail_rate", F.col("n_fail") / F.col("n_tests"))
 
 
+def _age() -> Column:
+    """Calendar years from a test's first-use date to the test."""
+    return year_of_iso_day(F.col("test_date")) - year_of_iso_day(F.col("first_use_date"))
+
+
+def inspection_model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per make and model against those expected from all vehicles of the same age and mileage.
+
+    Tests are counted by age, mileage band, make and model once; peers and models are both summed up from these counts.
+    """
+    chosen = cohort(read_named(spark, data_dir, "inspections"), {"test_type": "NT", "test_result": ["F", "P"]})
+    tests = distinct_tests(chosen, ["test_id", "make", "model", "test_date", "first_use_date", "test_mileage", "test_result"])
+    band = F.floor(to_int(F.col("test_mileage")) / 10_000)
+    counted = tests.select("make", "model", _age().alias("age"), band.alias("band"), (F.col("test_result") == "F").cast("long").alias("failed"))
+    sums = [F.sum("n").alias("n"), F.sum("f").alias("f")]
+    cells = counted.where("age is not null and band is not null").groupBy("age", "band", "make", "model").agg(
+        F.count("*").alias("n"), F.sum("failed").alias("f"))
+    peers = cells.groupBy("age", "band").agg(*sums).select("age", "band", (F.col("f") / F.col("n")).alias("share"))
+    out = cells.join(peers, ["age", "band"]).groupBy("make", "model").agg(
+        F.sum("n").alias("n_tests"), F.sum("f").alias("n_fail"), F.sum(F.col("n") * F.col("share")).alias("expected_fail"))
+    return out.withColumn("ratio", F.try_divide(F.col("n_fail").cast("double"), "expected_fail"))
+
+
+def estimate_mileage(tests: DataFrame, least: int = 20, test_share: float = 0.3, seed: int = 42) -> DataFrame:
+    """(test_id, mileage, estimate) of the tests held out or without a mileage; ``tests`` has test_id, age and mileage.
+
+    The estimate is the median mileage of the other tests of vehicles of that age. Ages that are unknown or have
+    fewer than ``least`` such tests take the median of all, 0 if there is none.
+    """
+    wanted = F.col("mileage").isNull() | hash_split_flag(F.col("test_id"), test_share, seed)
+    known = tests.where(~wanted)
+    median = F.greatest(F.percentile_approx("mileage", 0.5), F.lit(0)).cast("double")
+    overall = known.agg(median).first()[0] or 0.0
+    by_age = known.groupBy("age").agg(median.alias("typical"), F.count("*").alias("n")).where(F.col("n") >= least)
+    return tests.where(wanted).join(by_age, "age", "left").select("test_id", "mileage", F.coalesce("typical", F.lit(overall)).alias("estimate"))
+
+
+def inspection_mileage_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated mileage of tests without a readable one, and of held-out tests, whose mean absolute error is logged."""
+    tests = distinct_tests(read_named(spark, data_dir, "inspections"), ["test_id", "test_date", "first_use_date", "test_mileage"])
+    path = fresh_path(spark, "mileage-estimates")
+    estimate_mileage(tests.select("test_id", _age().alias("age"), to_int(F.col("test_mileage")).alias("mileage"))).write.parquet(path)
+    estimates = spark.read.parquet(path)
+    report = estimates.agg(F.count("mileage").alias("n"), F.avg(F.abs(F.col("mileage") - F.col("estimate"))).alias("error")).first()
+    log.info("mean absolute error of estimated mileages %s over %s held-out tests", report["error"], report["n"])
+    return estimates
+
+
 def distinct_vehicles_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct vehicles per make (HyperLogLog++, relative standard deviation ``rsd``)."""
     rows = read_named(spark, data_dir, "inspections")
@@ -484,3 +532,15 @@ pairs AS (
     WINDOW w AS (PARTITION BY vehicle_id ORDER BY test_date, CAST(test_id AS BIGINT)))
 SELECT *, prev_mileage - mileage AS miles_lost FROM pairs WHERE mileage < prev_mileage
 """
+
+INSPECTION_MODEL_RELIABILITY_SQL = f"""
+WITH tests AS (
+    SELECT make, model, CAST(test_result = 'F' AS INTEGER) AS failed, {_year_sql('test_date')} - {_year_sql('first_use_date')} AS age,
+           floor({_int_sql('test_mileage')} / 10000) AS band
+    FROM {_TESTS} WHERE test_type = 'NT' AND test_result IN ('F', 'P')),
+expected AS (
+    SELECT *, avg(failed) OVER (PARTITION BY age, band) AS share FROM tests WHERE age IS NOT NULL AND band IS NOT NULL)
+SELECT make, model, count(*) AS n_tests, CAST(sum(failed) AS BIGINT) AS n_fail, sum(share) AS expected_fail,
+       CASE WHEN sum(share) > 0 THEN sum(failed) / sum(share) END AS ratio
+FROM expected GROUP BY make, model
+"""

@@ -93,6 +93,30 @@ def service_scaling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling_plan(_labelled(spark, data_dir))
 
 
+def plan_backtest(labelled: DataFrame, cut: dt.datetime = FRESH_CUT, percent: float = 95) -> DataFrame:
+    """Per service, how the plan made from the readings before ``cut`` fits the later ones.
+
+    Of the readings judged (those with a size), ``n_unplanned`` have no planned size, ``n_short`` need more than was
+    planned, and ``idle`` adds up the capacity planned beyond need. Readings are counted by size before they meet the plan.
+    """
+    late = F.col("ts") >= F.lit(cut).cast("timestamp")
+    plan = scaling_plan(labelled.where(~late), percent).select("service_id", "hour", F.col("size").alias("planned"))
+    judged = labelled.where(late & F.col("size").isNotNull()).groupBy("service_id", "hour", "size").agg(F.count("*").alias("n"))
+    total = lambda which: F.sum(F.when(which, F.col("n")).otherwise(0))
+    spare = F.greatest(F.col("planned") - F.col("size"), F.lit(0.0)) * F.col("n")
+    out = judged.join(plan, ["service_id", "hour"], "left").groupBy("service_id").agg(
+        F.sum("n").alias("n_readings"), total(F.col("planned").isNull()).alias("n_unplanned"),
+        total(F.col("size") > F.col("planned")).alias("n_short"),
+        F.sum(F.when(F.col("planned").isNotNull(), spare).otherwise(0.0)).alias("idle"))
+    share = F.try_divide(F.col("n_short").cast("double"), F.col("n_readings") - F.col("n_unplanned"))
+    return out.select("service_id", "n_readings", "n_unplanned", "n_short", share.alias("short_share"), "idle")
+
+
+def service_plan_backtest(spark: SparkSession, data_dir: str, cut: dt.datetime = FRESH_CUT, percent: float = 95) -> DataFrame:
+    """How often the hourly scaling plan was too small for the load after it, and how much capacity stood idle."""
+    return plan_backtest(_labelled(spark, data_dir), cut, percent)
+
+
 def signal_magnitude(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
     """Absolute signal rounded half to even at ``digits`` places, per distinct reading."""
     readings = distinct_readings(read_named(spark, data_dir, "load_readings").select("reading_id", "signal"))
@@ -187,3 +211,17 @@ plan AS (
 SELECT p.service_id, p.hour, p.n_readings, p.size, p.size - b.size AS step
 FROM plan p JOIN plan b ON b.service_id = p.service_id AND b.hour = (p.hour + 23) % 24
 """
+
+SERVICE_PLAN_BACKTEST_SQL = f"""
+WITH labelled AS ({CAPACITY_LABEL_SQL}),
+plan AS (
+    SELECT service_id, hour, quantile_disc(size, 0.95) AS planned FROM labelled
+    WHERE ts < TIMESTAMPTZ '2023-07-01 00:00:00+00' GROUP BY ALL),
+judged AS (
+    SELECT l.service_id, l.size, p.planned FROM labelled l LEFT JOIN plan p USING (service_id, hour)
+    WHERE l.ts >= TIMESTAMPTZ '2023-07-01 00:00:00+00' AND l.size IS NOT NULL)
+SELECT service_id, count(*) AS n_readings, count(*) FILTER (planned IS NULL) AS n_unplanned, count(*) FILTER (size > planned) AS n_short,
+       CASE WHEN count(planned) > 0 THEN count(*) FILTER (size > planned) / count(planned) END AS short_share,
+       coalesce(sum(planned - size) FILTER (planned > size), 0) AS idle
+FROM judged GROUP BY service_id
+"""

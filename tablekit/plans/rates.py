@@ -191,6 +191,36 @@ def country_rate_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_days(read_named(spark, data_dir, "daily_rates"), "Country", "RateDate", "Value")
 
 
+def monthly_changes(calendar: DataFrame) -> DataFrame:
+    """(Country, day, change): log of each month's last rate over the one of the month before, both above 0.
+
+    ``calendar`` has a row per country and day; ``day`` is the month's last.
+    """
+    ends = calendar.where("day = last_day(day)").select("Country", "day", F.col("Value").cast("double").alias("rate"))
+    before = Window.partitionBy("Country").orderBy("day")
+    steps = ends.withColumn("earlier", F.lag("rate").over(before))
+    return steps.where("rate > 0 and earlier > 0").select("Country", "day", F.log(F.col("rate") / F.col("earlier")).alias("change"))
+
+
+def correlate_countries(changes: DataFrame, least: int = 12) -> DataFrame:
+    """Pearson correlation of the changes of every two countries over their common months, ``least`` or more.
+
+    It is NULL when the changes of either country are all equal there.
+    """
+    a = changes.select("day", F.col("Country").alias("country_a"), F.col("change").alias("a"))
+    b = changes.select("day", F.col("Country").alias("country_b"), F.col("change").alias("b"))
+    pairs = a.join(b, "day").where("country_a < country_b").groupBy("country_a", "country_b").agg(
+        F.count("*").alias("n_months"), F.covar_pop("a", "b").alias("shared"), (F.stddev_pop("a") * F.stddev_pop("b")).alias("own"),
+        ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("vary"))
+    r = F.when(F.col("vary"), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("shared", "own"))))
+    return pairs.where(F.col("n_months") >= least).select("country_a", "country_b", "n_months", r.alias("correlation"))
+
+
+def country_rate_correlation(spark: SparkSession, data_dir: str, least: int = 12) -> DataFrame:
+    """Which countries' rates move together: the correlation of monthly changes for every pair of countries."""
+    return correlate_countries(monthly_changes(country_rate_calendar(spark, data_dir)), least)
+
+
 def rate_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, usable feed lines, repeats kept; unusable lines are written to a quarantine table."""
     feed = read_named(spark, data_dir, "rate_feed")
@@ -612,6 +642,17 @@ SELECT d.Country, d.day, k.Value, k.RateDate AS value_date
 FROM days d ASOF LEFT JOIN (SELECT * FROM known WHERE Value IS NOT NULL) k ON d.Country = k.Country AND d.day >= k.RateDate
 """
 
+COUNTRY_RATE_CORRELATION_SQL = f"""
+WITH ends AS (
+    SELECT Country, day, CAST(Value AS DOUBLE) AS rate, lag(rate) OVER (PARTITION BY Country ORDER BY day) AS earlier
+    FROM ({COUNTRY_RATE_CALENDAR_SQL}) WHERE day = last_day(day)),
+changes AS (SELECT Country, day, ln(rate / earlier) AS change FROM ends WHERE rate > 0 AND earlier > 0)
+SELECT a.Country AS country_a, b.Country AS country_b, count(*) AS n_months,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM changes a JOIN changes b ON a.day = b.day AND a.Country < b.Country
+GROUP BY ALL HAVING count(*) >= 12
+"""
+
 SNAPSHOT_PUBLISH_SQL = """
 SELECT 0 AS snapshot_id, RateDate, Country, Value FROM daily_rates
 UNION ALL

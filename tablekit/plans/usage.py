@@ -14,6 +14,8 @@ daily costs and does not depend on the order in which partitions are added.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -165,6 +167,35 @@ def usage_account_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_jumps(_daily(spark, data_dir))
 
 
+def year_cost_forecast(daily: DataFrame, days: int = 365, years: int = 10_000, price_per_gb: float = PRICE_PER_GB) -> DataFrame:
+    """Per account: the mean and the 5, 50 and 95 % quantiles of the cost of ``days`` days drawn from its known ones.
+
+    The mean is exact. Quantiles come from ``years`` simulated totals, whose seed is the account, so a run can be
+    repeated. With 10,000 of them, a quantile's share is off by 0.005 (one standard error) at most. Volumes are whole
+    GB and are added up before they are priced, so equal days give equal figures. One account has a volume per day.
+    """
+
+    def draw(batches):
+        for batch in batches:
+            rows = []
+            for account, volumes in zip(batch["account_id"], batch["volumes"]):
+                picks = np.random.default_rng(account % 2**64).integers(0, len(volumes), (years, days), dtype=np.uint32)
+                low, middle, high = np.quantile(volumes[picks].sum(axis=1), [0.05, 0.5, 0.95], method="inverted_cdf") * price_per_gb
+                rows.append((account, len(volumes), volumes.sum() / len(volumes) * days * price_per_gb, low, middle, high))
+            yield pd.DataFrame(rows, columns=["account_id", "n_days", "expected_cost", "p05", "p50", "p95"])
+
+    # A fixed number of partitions: accounts are small rows but take long, so they must not be merged into few tasks.
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = daily.where("total_size_gb is not null").select("account_id", "total_size_gb").repartition(tasks, "account_id")
+    volumes = known.groupBy("account_id").agg(F.sort_array(F.collect_list("total_size_gb")).alias("volumes"))
+    return volumes.mapInPandas(draw, "account_id bigint, n_days bigint, expected_cost double, p05 double, p50 double, p95 double")
+
+
+def account_year_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's storage will cost over a year, and the range the total will likely stay in."""
+    return year_cost_forecast(_daily(spark, data_dir))
+
+
 def usage_growth_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, each day's row count over the previous reported day's, rounded, and its log.
 

@@ -22,6 +22,8 @@ QUERIES = [
     (files.file_name_search, files.FILE_NAME_SEARCH_SQL),
     (files.directory_line_number, files.DIRECTORY_LINE_NUMBER_SQL),
     (files.file_word_index, files.FILE_WORD_INDEX_SQL),
+    (files.copied_row_text_search, files.COPIED_ROW_TEXT_SEARCH_SQL),
+    (files.directory_space_report, files.DIRECTORY_SPACE_REPORT_SQL),
 ]
 
 
@@ -153,3 +155,9 @@ def test_word_index_by_hand(spark):
     listing = spark.createDataFrame([("/a", b"x y x\n \nx"), ("/b", b""), ("/c", b"x \xff"), ("/.d", "X x,".encode())], "path string, content binary")
     rows = {(r.word, r.path): (r.n, r.line_nos) for r in search.word_index(listing).collect()}
     assert rows == {("x", "/a"): (3, [1, 3]), ("y", "/a"): (1, [1]), ("X", "/.d"): (1, [1]), ("x,", "/.d"): (1, [1])}
+
+
+def test_copies_are_spare_from_their_common_directory_up(spark):
+    listing = _blobs(spark, [("/srv/s1/a/x", b"12345"), ("/srv/s1/b/y", b"12345"), ("/srv/s1/b/.z", b"12345"), ("/srv/s1/bc/e", b""), ("/srv/s1/bc/f", b"\xff")])
+    got = {r.dir: (r.n_files, r.total_bytes, r.spare_bytes) for r in search.space_by_directory(listing).collect()}
+    assert got == {"/srv/s1": (5, 16, 10), "/srv/s1/a": (1, 5, 0), "/srv/s1/b": (2, 10, 5), "/srv/s1/bc": (2, 1, 0)}

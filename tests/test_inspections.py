@@ -16,6 +16,7 @@ QUERIES = [
     (insp.category_string_index, insp.CATEGORY_STRING_INDEX_SQL),
     (insp.label_decode, insp.LABEL_DECODE_SQL),
     (insp.inspection_mileage_rollbacks, insp.INSPECTION_MILEAGE_ROLLBACKS_SQL),
+    (insp.inspection_model_reliability, insp.INSPECTION_MODEL_RELIABILITY_SQL),
 ]
 
 
@@ -132,3 +133,25 @@ def test_the_newest_saved_model_is_found_again(spark):
     path = fresh_path(spark, "test-model")
     spark.range(1).write.parquet(path)
     assert latest_path(spark, "test-model").endswith(path.rsplit("/", 1)[1])
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_mileage_estimates_cover_the_right_tests_and_beat_the_median(spark, small_dir, odd_dir, which):
+    from statistics import median
+
+    from tablekit.operators.ml import hash_split_flag
+
+    data_dir = small_dir if which == "small" else odd_dir
+    tests = insp.inspection_numeric_cast(spark, data_dir)
+    expected = {r.test_id: r.mileage for r in tests.where(F.col("mileage").isNull() | hash_split_flag(F.col("test_id"))).collect()}
+    rows = insp.inspection_mileage_estimate(spark, data_dir).collect()
+    assert len(rows) == len(expected) and {r.test_id: r.mileage for r in rows} == expected
+    assert all(r.estimate >= 0 for r in rows)
+    held_out = [r for r in rows if r.mileage is not None]
+    middle = median(r.mileage for r in held_out)
+    assert sum(abs(r.mileage - r.estimate) for r in held_out) <= 0.6 * sum(abs(r.mileage - middle) for r in held_out)
+
+
+def test_mileage_estimates_without_anything_to_learn_from(spark):
+    tests = spark.createDataFrame([("1", None, None), ("2", 3, None)], "test_id string, age int, mileage int")
+    assert [r.estimate for r in insp.estimate_mileage(tests).collect()] == [0.0, 0.0]

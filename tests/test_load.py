@@ -9,6 +9,7 @@ QUERIES = [
     (load.signal_magnitude, load.SIGNAL_MAGNITUDE_SQL),
     (load.signal_histogram, load.SIGNAL_HISTOGRAM_SQL),
     (load.service_scaling_plan, load.SERVICE_SCALING_PLAN_SQL),
+    (load.service_plan_backtest, load.SERVICE_PLAN_BACKTEST_SQL),
 ]
 
 
@@ -70,3 +71,11 @@ def test_scaling_plan_by_hand(spark):
     got = lambda *key: (plan[key].n_readings, plan[key].size, plan[key].step)
     assert [got(1, 23), got(1, 0), got(1, 1), got(1, 2)] == [(20, 2.0, None), (1, 4.0, 2.0), (0, None, None), (1, 3.0, None)]
     assert got(2, 5) == (0, None, None)
+
+
+def test_a_higher_percent_is_never_short_more_often(spark, small_dir):
+    runs = [{r.service_id: r for r in load.service_plan_backtest(spark, small_dir, percent=p).collect()} for p in (50, 80, 95, 100)]
+    assert runs[0]
+    for low, high in zip(runs, runs[1:]):
+        assert low.keys() == high.keys()
+        assert all(high[s].n_short <= low[s].n_short and high[s].idle >= low[s].idle for s in low)

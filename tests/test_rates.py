@@ -23,6 +23,7 @@ QUERIES = [
     (rates.snapshot_publish, rates.SNAPSHOT_PUBLISH_SQL),
     (rates.rate_feed_month_load, rates.RATE_FEED_MONTH_LOAD_SQL),
     (rates.country_rate_calendar, rates.COUNTRY_RATE_CALENDAR_SQL),
+    (rates.country_rate_correlation, rates.COUNTRY_RATE_CORRELATION_SQL),
 ]
 
 
@@ -125,3 +126,17 @@ def test_deliveries_one_by_one_leave_a_table(spark, small_dir):
 
     rates.rate_feed_daily_loads(spark, small_dir)
     assert_same_rows(read_snapshot(spark, f"{latest_path(spark, 'rate-daily-loads')}/rates"), small_dir, rates.RATE_FEED_UPSERT_SQL)
+
+
+def test_correlation_of_countries_by_hand(spark):
+    import calendar
+    import datetime as dt
+
+    days = [dt.date(2010 + m // 12, m % 12 + 1, calendar.monthrange(2010 + m // 12, m % 12 + 1)[1]) for m in range(14)]
+    up_and_down = [1.0 + m % 3 for m in range(14)]
+    series = {"a": up_and_down, "b": [7 * v for v in up_and_down], "c": [1 / v for v in up_and_down], "d": [2.0] * 14, "e": [0.0, 0.0] + up_and_down[2:]}
+    rows = [(c, day, v) for c, values in series.items() for day, v in zip(days, values)]
+    changes = rates.monthly_changes(spark.createDataFrame(rows, "Country string, day date, Value double"))
+    got = {(r.country_a, r.country_b): (r.n_months, r.correlation) for r in rates.correlate_countries(changes).collect()}
+    assert got.keys() == {(x, y) for x in "abcd" for y in "abcd" if x < y}
+    assert got["a", "b"] == (13, pytest.approx(1)) and got["a", "c"] == (13, pytest.approx(-1)) and got["a", "d"] == (13, None)

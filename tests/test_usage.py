@@ -89,3 +89,32 @@ def test_volume_jumps_by_hand(spark):
     rows += [(2, day(n), 0.0) for n in range(1, 8)] + [(2, day(8), 1.0), (2, day(9), None)]
     got = usage.volume_jumps(spark.createDataFrame(rows, "account_id long, usage_day date, total_size_gb double"))
     assert sorted(map(tuple, got.collect())) == [(1, day(10), 15.1, 5.0, 15.1 / 5), (2, day(8), 1.0, 0.0, None)]
+
+
+def test_year_forecast_quantiles_against_the_exact_distribution(spark):
+    import numpy as np
+
+    accounts = {1: [0, 1], 2: [5] * 9, 3: [0] * 199 + [40], 4: [0], 5: list(range(30)), -6: [3, 8, 8]}
+    rows = [(a, float(v)) for a, values in accounts.items() for v in values] + [(1, None), (7, None)]
+    got = {r.account_id: r for r in usage.year_cost_forecast(spark.createDataFrame(rows, "account_id long, total_size_gb double"), price_per_gb=0.5).collect()}
+    assert got.keys() == accounts.keys()
+    for account, values in accounts.items():
+        year, power, left = np.ones(1), np.bincount(values) / len(values), 365
+        while left:
+            year = np.convolve(year, power) if left % 2 else year
+            power, left = np.convolve(power, power), left // 2
+        below = np.concatenate([[0], np.cumsum(year)])
+        r = got[account]
+        assert r.n_days == len(values) and r.expected_cost == pytest.approx(365 * np.mean(values) * 0.5)
+        assert r.p05 <= r.p50 <= r.p95
+        for q, x in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            total = round(x / 0.5)
+            assert below[total] <= q + 0.03 and below[total + 1] >= q - 0.03
+    assert got[2].expected_cost == got[2].p05 == got[2].p95 == 365 * 5 * 0.5
+
+
+def test_year_forecast_covers_accounts_with_a_cost(spark, odd_dir):
+    known = {r.account_id: r for r in usage.account_cost_totals(spark, odd_dir).where("n_days > 0").collect()}
+    forecast = {r.account_id: r for r in usage.account_year_cost_forecast(spark, odd_dir).collect()}
+    assert forecast.keys() == known.keys()
+    assert all(r.n_days == known[a].n_days and r.expected_cost == pytest.approx(known[a].total_cost / r.n_days * 365) for a, r in forecast.items())
