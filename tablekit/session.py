@@ -39,12 +39,15 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``. A session without one gets a
     fresh folder of its own in its warehouse, which all executors share as well,
-    and which is registered as the context's checkpoint folder.
+    and which is registered as the context's checkpoint folder. On a cluster, a
+    warehouse on the machines' own disks is refused, since they don't share it.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
     if not configured:
         warehouse = re.sub("^file:/+", "file:///", spark.conf.get("spark.sql.warehouse.dir"))
+        if not sc.master.startswith("local") and re.match("file:|/", warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = f"{warehouse.rstrip('/')}/tablekit-{uuid.uuid4().hex[:12]}"
         spark.conf.set(WORK_DIR_KEY, configured)
     if not sc.getCheckpointDir():

@@ -155,3 +155,8 @@ def test_mileage_estimates_cover_the_right_tests_and_beat_the_median(spark, smal
 def test_mileage_estimates_without_anything_to_learn_from(spark):
     tests = spark.createDataFrame([("1", None, None), ("2", 3, None)], "test_id string, age int, mileage int")
     assert [r.estimate for r in insp.estimate_mileage(tests).collect()] == [0.0, 0.0]
+
+
+def test_model_accuracy_report(spark):
+    report = insp.inspection_model_accuracy(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).first()
+    assert report.n > 0 and report.accuracy >= 0.85 and report.accuracy == report.n_correct / report.n

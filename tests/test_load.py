@@ -42,10 +42,10 @@ def test_forest_holds_out_by_id_and_scores(spark, small_dir):
     assert acc.accuracy >= 0.99
 
 
-def test_fresh_period_scores_only_later_rows(spark, small_dir):
+def test_fresh_period_scores_all_later_rows_and_no_others(spark, small_dir):
     scored = load.capacity_fresh_score(spark, small_dir)
-    late = scored.join(load.capacity_label(spark, small_dir).select("reading_id", "ts"), "reading_id")
-    assert late.where(F.col("ts") < F.lit("2023-07-01 00:00:00").cast("timestamp")).count() == 0
+    later = load.capacity_label(spark, small_dir).where(F.col("size").isNotNull() & (F.col("ts") >= F.lit("2023-07-01 00:00:00").cast("timestamp")))
+    assert sorted(r.reading_id for r in scored.collect()) == sorted(r.reading_id for r in later.collect())
     assert load.capacity_accuracy(scored).first().accuracy >= 0.99
 
 
@@ -79,3 +79,8 @@ def test_a_higher_percent_is_never_short_more_often(spark, small_dir):
     for low, high in zip(runs, runs[1:]):
         assert low.keys() == high.keys()
         assert all(high[s].n_short <= low[s].n_short and high[s].idle >= low[s].idle for s in low)
+
+
+def test_forest_accuracy_report(spark, small_dir):
+    report = load.capacity_forest_accuracy(spark, small_dir).first()
+    assert report.n > 0 and report.accuracy >= 0.99 and report.accuracy == report.n_correct / report.n

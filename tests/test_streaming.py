@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowcompare import assert_same_rows
@@ -103,3 +104,32 @@ def test_stream_source_accepts_folders_named_like_files(spark, tmp_path):
              .foreachBatch(lambda batch, epoch: seen.append(batch.count())).trigger(availableNow=True).start())
     streams.run_until_caught_up(query)
     assert sum(seen) == 7
+
+
+def test_a_stream_that_fails_within_a_batch_goes_on_without_loss_or_doubles(spark, odd_dir, tmp_path, monkeypatch):
+    # the feed split into several files only so that the stream sees several batches
+    src, sink = _fresh(tmp_path, "feed"), _fresh(tmp_path, "sink")
+    spark.read.parquet(f"{odd_dir}/rate_feed.parquet").repartition(4, "source_file").write.parquet(src)
+    run = lambda: streams.run_until_caught_up(streams.start_rate_feed_stream(streams.stream_parquet(spark, src, 1), sink, f"{sink}/_ck"))
+    clean, calls = rates.clean_rate_lines, []
+
+    def fail_once(batch):
+        calls.append(1)
+        if len(calls) == 2:  # the batch's quarantine is written by now, its winners are not
+            raise RuntimeError("made up for the test")
+        return clean(batch)
+
+    monkeypatch.setattr(rates, "clean_rate_lines", fail_once)
+    with pytest.raises(Exception, match="made up for the test"):
+        run()
+    run()
+    assert len(calls) > 3
+    stored = spark.read.parquet(f"{odd_dir}/daily_rates.parquet")
+    assert_same_rows(streams.current_rates(stored, sink), odd_dir, "SELECT RateDate, Country, Value FROM (" + rates.RATE_FEED_UPSERT_SQL + ")")
+    assert_same_rows(streams.quarantined_lines(spark, sink), odd_dir, rates.RATE_FEED_QUARANTINE_SQL)
+
+
+def test_streamed_scores_are_accurate(spark, tmp_path):
+    scored = streams.inspection_stream_scoring(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), sink_root=_fresh(tmp_path, "scores"))
+    share = scored.agg(F.avg((F.col("predictedTestResult") == F.col("test_result")).cast("int"))).first()[0]
+    assert share >= 0.85
