@@ -133,6 +133,28 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(docs).count() == 0
 
 
+def brute_components(edges):
+    root = {n: n for edge in edges for n in edge}
+    while low := [(root[a], root[b]) for a, b in edges if root[a] != root[b]]:
+        for one, other in low:
+            root = {n: min(one, other) if r in (one, other) else r for n, r in root.items()}
+    return root
+
+
+@pytest.mark.parametrize("at_once", [1 << 20, 3])
+def test_components_of_chains_stars_and_random_graphs(spark, monkeypatch, at_once):
+    monkeypatch.setattr("tablekit.llm.components.EDGES_AT_ONCE", at_once)
+    draw = random.Random(at_once)
+    chain = [(i, i + 1) for i in range(-30, 30)]
+    star = [(500, i) for i in range(100, 160)] + [(501, i) for i in range(600, 660)]
+    edges = chain + star + star[:9] + [(draw.randrange(1000, 1200), draw.randrange(1000, 1200)) for _ in range(90)]
+    edges = [(a, b) for a, b in edges if a != b]
+    draw.shuffle(edges)
+    rows = connected_components(spark.createDataFrame(edges + [(7000, 7000)], "a long, b long").repartition(7)).collect()
+    assert len(rows) == len({r.node for r in rows})
+    assert {r.node: r.root for r in rows} == brute_components(edges)
+
+
 def test_components_are_the_smallest_reachable(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 50), (50, 70), (70, 70), (100, 50), (None, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
