@@ -157,6 +157,18 @@ def test_word_index_by_hand(spark):
     assert rows == {("x", "/a"): (3, [1, 3]), ("y", "/a"): (1, [1]), ("X", "/.d"): (1, [1]), ("x,", "/.d"): (1, [1])}
 
 
+def test_word_index_of_a_path_listed_twice(spark):
+    listing = spark.createDataFrame([("/a", b"x\ny x"), ("/a", b"x x\n\nx"), ("/a", b"x\ny x")], "path string, content binary")
+    rows = {(r.word, r.path): (r.n, r.line_nos) for r in search.word_index(listing).collect()}
+    assert rows == {("x", "/a"): (7, [1, 2, 3]), ("y", "/a"): (2, [2])}
+
+
+def test_word_index_is_shuffled_once_by_ranges(spark, small_dir):
+    index = search.word_index(spark.read.parquet(f"{small_dir}/file_blobs.parquet")).sortWithinPartitions("word", "path")
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
+
+
 def test_copies_are_spare_from_their_common_directory_up(spark):
     listing = _blobs(spark, [("/srv/s1/a/x", b"12345"), ("/srv/s1/b/y", b"12345"), ("/srv/s1/b/.z", b"12345"), ("/srv/s1/bc/e", b""), ("/srv/s1/bc/f", b"\xff")])
     got = {r.dir: (r.n_files, r.total_bytes, r.spare_bytes) for r in search.space_by_directory(listing).collect()}
