version_change_feed: bring each row's changes together once

Symptom: version_change_feed shuffled the data rows three times: to count copies per file, to add up changes per version, and to keep the running total.
Evidence: Over ten copies of the versioned tables (0.01 GB), 87 MB were written to the shuffle and 87 MB read. The largest task held 77 MB for its aggregation.
Fix: After copies are counted per file, send all counts of a row content to one place before they are split into added and removed ones. One sort there gives both the change of each version and the running total.
Effect: at 1 GB of input CPU 268 -> 291 s, shuffle 1.01 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 344 -> 210 MB; at 6 GB of input CPU 973 -> 739 s, shuffle 7.81 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 706 -> 503 MB; with hot keys, at 1 GB of input CPU 275 -> 229 s, shuffle 1.03 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 344 -> 210 MB.

@@ -122,17 +122,21 @@ def row_changes(log: DataFrame, rows: DataFrame) -> DataFrame:
 
     A file's rows come with its own version and go with the table's next overwrite. So every row gives at most
     two signed counts, and these are added up: versions are never compared in full. Rows that an overwrite
-    writes again cancel out. The running total is kept per row content, over the versions that touched it.
+    writes again cancel out. Copies are counted per file first, so a common row doesn't weigh on one task. Then each
+    row content is sent to one place, where its changes per version and its running total need a single sort.
     """
     versions = log.groupBy("table_name", "version").agg(F.max(F.when(F.col("mode") == "overwrite", F.col("version"))).alias("_ow"))
     later = Window.partitionBy("table_name").orderBy("version").rowsBetween(1, Window.unboundedFollowing)
     ends = versions.select("table_name", "version", F.min("_ow").over(later).alias("_end"))
     files = log_files(log).join(ends, ["table_name", "version"])
     counted = rows.groupBy("file_name", "id", "payload").agg(F.count("*").alias("_n")).join(files, "file_name")
-    signed = counted.select("table_name", "id", "payload", F.inline(F.array(
-        F.struct(F.col("version"), F.col("_n").alias("_by")), F.struct(F.col("_end").alias("version"), (-F.col("_n")).alias("_by")))))
     keys = ["table_name", "id", "payload"]
-    net = signed.where("version is not null").groupBy(*keys, "version").agg(F.sum("_by").alias("_by")).where("_by <> 0")
-    upto = Window.partitionBy(*keys).orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    after = F.sum("_by").over(upto)
-    return net.select("table_name", "version", "id", "payload", (after - F.col("_by")).alias("n_before"), after.alias("n_after"))
+    signed = counted.repartition(*keys).select(*keys, F.inline(F.array(
+        F.struct(F.col("version"), F.col("_n").alias("_by")), F.struct(F.col("_end").alias("version"), (-F.col("_n")).alias("_by")))))
+    upto = Window.partitionBy(*keys).orderBy("version")
+    totals = signed.where("version is not null").select(
+        "*", F.sum("_by").over(Window.partitionBy(*keys, "version")).alias("_net"),
+        F.sum("_by").over(upto).alias("n_after"), F.lead("version").over(upto).alias("_next"))
+    # Rows of one version have equal totals; the last of them stands for all.
+    changed = totals.where("_net <> 0 and not (_next <=> version)")
+    return changed.select("table_name", "version", "id", "payload", (F.col("n_after") - F.col("_net")).alias("n_before"), "n_after")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcompare import assert_same_rows
+from tablekit.operators.versions import row_changes
 from tablekit.plans import versioned
 
 QUERIES = [
@@ -78,3 +79,21 @@ def test_changes_of_each_version_by_hand(spark):
     assert got == {
         ("t", 0, 1, "a", 0, 2), ("t", 0, 2, None, 0, 1), ("t", 2, 1, "a", 2, 3), ("t", 2, 3, "c", 0, 1),
         ("t", 3, 1, "a", 3, 1), ("t", 3, 3, "c", 1, 0), ("t", 4, 1, "a", 1, 0), ("t", 4, 2, "", 0, 1), ("u", 1, 1, "a", 0, 1)}
+
+
+def test_changes_of_rows_spread_over_files(spark):
+    log = spark.createDataFrame(
+        [("t", 0, "append", "a"), ("t", 0, "append", "b"), ("t", 0, "append", "b"), ("t", 2, "overwrite", "c"),
+         ("t", 2, "overwrite", "d"), ("t", 5, "append", "e")], "table_name string, version long, mode string, file_name string")
+    rows = spark.createDataFrame(
+        [("a", 1, None), ("a", 1, None), ("b", 1, None), ("a", 2, "x"), ("b", 2, "x"), ("b", 3, "y"), ("c", 1, None),
+         ("c", 2, "x"), ("d", 2, "x"), ("e", 3, "y"), ("e", 1, None), ("lost", 9, "z"), (None, 9, "z")],
+        "file_name string, id long, payload string")
+    got = sorted((r.version, r.id, r.payload, r.n_before, r.n_after) for r in row_changes(log, rows).collect())
+    assert got == [(0, 1, None, 0, 3), (0, 2, "x", 0, 2), (0, 3, "y", 0, 1), (2, 1, None, 3, 1), (2, 3, "y", 1, 0),
+                   (5, 1, None, 1, 2), (5, 3, "y", 0, 1)]
+
+
+def test_change_feed_shuffles_data_rows_twice(spark, small_dir):
+    plan = versioned.version_change_feed(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "payload" in line]) == 2
